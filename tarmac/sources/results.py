@@ -29,6 +29,7 @@ def write_tsv(df: DataFrame, path: str, keys: list[str], n_files: int | None = N
         .write.mode("errorifexists")
         .option("sep", "\t")
         .option("header", "false")
+        .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
         .csv(path)
@@ -42,6 +43,7 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         spark.read.schema(schema)
         .option("sep", "\t")
         .option("header", "false")
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("pathGlobFilter", PART_FILE_GLOB)
         .csv(path)
