@@ -95,23 +95,23 @@ def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn("fields", fields).withColumn("width", F.size("fields"))
 
 
-def named_on_time_columns(fields: Column, offset: int = 0) -> list[Column]:
-    """The used on-time positions as named text columns.  ``offset`` shifts
-    every position, for layouts with extra leading fields."""
-    return [field(fields, pos + offset).alias(name) for name, pos in ON_TIME_POSITIONS.items()]
+def named_on_time_columns(fields: Column, offset: int = 0, names=None) -> list[Column]:
+    """The used on-time positions (or only ``names``) as named text columns.
+    ``offset`` shifts every position, for layouts with extra leading fields."""
+    wanted = ON_TIME_POSITIONS if names is None else {n: ON_TIME_POSITIONS[n] for n in names}
+    return [field(fields, pos + offset).alias(name) for name, pos in wanted.items()]
 
 
-def split_records(lines: DataFrame, keep: list[str], offset: int = 0, extra: dict | None = None) -> DataFrame:
+def split_records(lines: DataFrame, keep: list[str], offset: int = 0, names=None) -> DataFrame:
     """Split each line once into ``width`` and the named on-time columns.
 
     The split runs in a projection below a one-row generator, so every field
     is extracted exactly once per line: the optimizer cannot copy the regular
-    expression into each rule that later filters on a field.  ``extra`` maps
-    more output names to column expressions over the raw ``fields`` array.
+    expression into each rule that later filters on a field.  ``names``
+    limits the extracted positions.
     """
     fields = F.col("fields")
-    cols = [F.size(fields).alias("width"), *named_on_time_columns(fields, offset)]
-    cols += [expr(fields).alias(name) for name, expr in (extra or {}).items()]
+    cols = [F.size(fields).alias("width"), *named_on_time_columns(fields, offset, names)]
     return lines.select(*keep, csv_fields("line").alias("fields")).select(
         *keep, F.inline(F.array(F.struct(*cols)))
     )
