@@ -14,11 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field per match: a quoted field (doubled quotes allowed, possibly
-# unterminated at the end of the line) or an unquoted run without commas.
-# Possessive quantifiers keep the Java regex engine from recursing per
-# character on long quoted texts.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+(?:"|$)|[^,]*+)'
+# One CSV field per match, applied to the line with a comma put in front so
+# that every field starts with a separator and no match is empty: a quoted
+# field (doubled quotes allowed, possibly unterminated at the end of the
+# line) or an unquoted run without commas.  Possessive quantifiers keep the
+# Java regex engine from recursing per character on long quoted texts.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"|$)|[^,]*+)'
 
 # Number of fields in a well-formed on-time record.
 ON_TIME_WIDTH = 110
@@ -73,7 +74,7 @@ HEADER_FIRST_FIELD = "Year"
 def csv_fields(line) -> Column:
     """Array of the raw field tokens of a CSV line, quotes still in place."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def unquote(token: Column) -> Column:
