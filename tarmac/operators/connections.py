@@ -113,7 +113,7 @@ _LEG_COLUMNS = ["file", "line_no", "year", "airport_code", "scheduled", "actual"
 
 def _bucketed(
     movements: DataFrame, keys: list[str], first_kind: str, second_kind: str,
-    min_gap: int, max_gap: int, bucket_minutes: int,
+    min_gap: int, max_gap: int, bucket_minutes: int, leg_columns: list[str],
 ) -> DataFrame:
     """Movements of both roles tagged with their join bucket(s) and shuffled
     once on the join key.
@@ -127,7 +127,7 @@ def _bucketed(
         F.floor((F.col("scheduled") + max_gap) / bucket_minutes).cast("bigint"),
     )
     second_bucket = F.array(F.floor(F.col("scheduled") / bucket_minutes).cast("bigint"))
-    cols = ["kind", "carrier", "airport", "bucket"] + [c for c in _LEG_COLUMNS if c != "airport"]
+    cols = ["kind", "carrier", "airport", "bucket"] + [c for c in leg_columns if c != "airport"]
     shuffled = (
         movements.filter(F.col("kind").isin(first_kind, second_kind) & F.col("scheduled").isNotNull())
         .withColumn(
@@ -147,6 +147,7 @@ def connection_pairs(
     reverse: bool = False,
     bucket_minutes: int = MAX_GAP,
     with_carrier_years: bool = False,
+    extra_leg_columns: list[str] | None = None,
 ):
     """Every connecting pair of movements.
 
@@ -157,15 +158,17 @@ def connection_pairs(
 
     With ``with_carrier_years`` the distinct (carrier, year) of the flights
     are returned too, read from the same shuffle as the pairs.
+    ``extra_leg_columns`` carries more movement columns into both legs.
     """
     first_kind, second_kind = ("dep", "arr") if reverse else ("arr", "dep")
     keys = ["carrier", "airport"] + (["year"] if same_year else [])
-    tagged = _bucketed(movements, keys, first_kind, second_kind, min_gap, max_gap, bucket_minutes)
+    legs = _LEG_COLUMNS + list(extra_leg_columns or [])
+    tagged = _bucketed(movements, keys, first_kind, second_kind, min_gap, max_gap, bucket_minutes, legs)
     first = tagged.filter(F.col("kind") == first_kind).select(
-        *keys, "bucket", *[F.col(c).alias(f"first_{c}") for c in _LEG_COLUMNS if c not in keys]
+        *keys, "bucket", *[F.col(c).alias(f"first_{c}") for c in legs if c not in keys]
     )
     second = tagged.filter(F.col("kind") == second_kind).select(
-        *keys, "bucket", *[F.col(c).alias(f"second_{c}") for c in _LEG_COLUMNS if c not in keys]
+        *keys, "bucket", *[F.col(c).alias(f"second_{c}") for c in legs if c not in keys]
     )
     gap = F.col("second_scheduled") - F.col("first_scheduled")
     pairs = first.join(second, keys + ["bucket"]).filter(gap.between(min_gap, max_gap))
