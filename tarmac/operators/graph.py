@@ -40,30 +40,39 @@ def parse_edges(adjacency_lines: DataFrame) -> DataFrame:
 def hop_distances(edges: DataFrame, source: str, max_rounds: int | None = None) -> DataFrame:
     """Fewest hops from ``source`` to every reachable node, with the smallest
     predecessor among the nodes one hop closer; the source has distance 0
-    and no predecessor.  ``max_rounds`` optionally bounds the search depth."""
+    and no predecessor.  ``max_rounds`` optionally bounds the search depth.
+
+    Each round checkpoints its new frontier (node, dist, prev) and the
+    narrow set of reached node names; the answer is the union of the
+    frontiers."""
     spark = edges.sparkSession
-    edges = checkpointed(edges.select("src", "dst"))
-    reached = spark.createDataFrame([(source, 0, None)], "node string, dist int, prev string")
-    frontier = reached.select("node")
-    reached = checkpointed(reached)
+    # Partitioned by source node once: each round then shuffles only the
+    # frontier to meet the edges, never the edge list itself.
+    edges = checkpointed(edges.select("src", "dst").repartition("src"))
+    seed = checkpointed(spark.createDataFrame([(source, 0, None)], "node string, dist int, prev string"))
+    layers = [seed]
+    reached = seed.select("node")
     dist = 0
     while max_rounds is None or dist < max_rounds:
+        frontier = layers[-1].select("node")
         offers = frontier.join(edges, frontier["node"] == edges["src"]).select(
             F.col("dst").alias("node"), F.col("src").alias("prev")
         )
-        fresh = (
-            offers.join(reached.select("node"), "node", "left_anti")
+        fresh = checkpointed(
+            offers.join(reached, "node", "left_anti")
             .groupBy("node")
             .agg(F.min("prev").alias("prev"))
             .select("node", F.lit(dist + 1).alias("dist"), "prev")
         )
-        fresh = checkpointed(fresh)
         if fresh.isEmpty():
             break
-        reached = checkpointed(reached.unionByName(fresh))
-        frontier = fresh.select("node")
+        layers.append(fresh)
+        reached = checkpointed(reached.unionByName(fresh.select("node")))
         dist += 1
-    return reached
+    result = layers[0]
+    for layer in layers[1:]:
+        result = result.unionByName(layer)
+    return result
 
 
 def shortest_path(distances: DataFrame, source: str, target: str) -> DataFrame:

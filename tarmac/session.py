@@ -42,9 +42,20 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tarmac/{job}/run-{uuid.uuid4().hex}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from a folder of tables."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read the Parquet table ``name`` from a folder of tables.
+
+    A table stored in fewer scan splits than the cluster has cores (a small
+    file, or one huge row group) would leave most cores idle while its rows
+    are parsed; with ``spread`` such a table is redistributed round-robin
+    over the cores.  Tables with at least as many splits are left as they
+    are, so large inputs never pay for an extra shuffle."""
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
