@@ -183,11 +183,12 @@ def score(staged: DataFrame, unscorable: DataFrame, models: DataFrame) -> DataFr
     of the staged rows; rows that cannot be scored or have no model are kept
     with status ``'error'`` and a NULL prediction."""
     spark = staged.sparkSession
-    stored = [(r[KEY], r["model_path"]) for r in models.select(KEY, "model_path").collect()]
+    stored = sorted((r[KEY], r["model_path"]) for r in models.select(KEY, "model_path").collect())
+    loaded = load_models(stored)
     out_cols = ["file", "line_no", "flight_key", "prediction", "status"]
     parts = []
-    for key, path in sorted(stored):
-        model = PipelineModel.load(path)
+    for key, _ in stored:
+        model = loaded[key]
         rows = staged.filter(F.col(KEY) == key)
         parts.append(
             model.transform(rows).select(
@@ -207,6 +208,13 @@ def score(staged: DataFrame, unscorable: DataFrame, models: DataFrame) -> DataFr
     return result.select(*out_cols)
 
 
+def load_models(stored: list[tuple[int, str]], parallelism: int = 8) -> dict[int, PipelineModel]:
+    """Load stored models by key, several at a time."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        models = list(pool.map(lambda kp: PipelineModel.load(kp[1]), stored))
+    return {key: model for (key, _), model in zip(stored, models)}
+
+
 def latest_labels(labels: DataFrame) -> DataFrame:
     """One label per flight key: the ``delayed`` text of the largest
     ``label_seq``; only the exact text 'TRUE' means delayed."""
@@ -283,11 +291,12 @@ def holdout_quality(staged_train: DataFrame, staged_test: DataFrame, models: Dat
     majority = staged_train.groupBy(KEY).agg(
         F.when(F.sum("label") * 2 > F.count(F.lit(1)), 1).otherwise(0).alias("majority")
     )
-    stored = [(r[KEY], r["model_path"]) for r in models.select(KEY, "model_path").collect()]
+    stored = sorted((r[KEY], r["model_path"]) for r in models.select(KEY, "model_path").collect())
+    loaded = load_models(stored)
     parts = None
-    for key, path in sorted(stored):
+    for key, _ in stored:
         rows = staged_test.filter(F.col(KEY) == key)
-        scored = PipelineModel.load(path).transform(rows).select(KEY, "label", "prediction")
+        scored = loaded[key].transform(rows).select(KEY, "label", "prediction")
         parts = scored if parts is None else parts.unionByName(scored)
     if parts is None:
         return staged_test.sparkSession.createDataFrame(

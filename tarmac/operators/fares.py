@@ -48,27 +48,40 @@ def _in_active_year(active_year: int) -> Column:
     return F.coalesce(F.col("year") == active_year, F.lit(False))
 
 
-def _carrier_totals(groups: DataFrame) -> DataFrame:
-    """Active carriers and their fare-row totals from a grouped table that
-    has ``carrier``, ``month`` (NULL for rows that are not fare rows),
-    ``cnt`` and ``act`` (any row in the active year)."""
+def with_carrier_totals(groups: DataFrame) -> DataFrame:
+    """Keep the fare months of active carriers and add ``total_flights``.
+
+    ``groups`` has one row per (carrier, month) with ``cnt`` rows and the
+    flag ``act``; ``month`` is NULL for the carrier's rows that are not fare
+    rows.  A window over the carrier sees at most 13 rows per carrier, so
+    the totals come from the same pass, with no second branch over the
+    input."""
+    per_carrier = Window.partitionBy("carrier")
     return (
-        groups.groupBy("carrier")
-        .agg(
-            F.max("act").alias("active"),
-            F.sum(F.when(F.col("month").isNotNull(), F.col("cnt")).otherwise(0)).alias("total_flights"),
+        groups.withColumn("active", F.max("act").over(per_carrier))
+        .withColumn(
+            "total_flights",
+            F.sum(F.when(F.col("month").isNotNull(), F.col("cnt")).otherwise(0)).over(per_carrier).cast("bigint"),
         )
-        .filter("active")
-        .select("carrier", F.col("total_flights").cast("bigint").alias("total_flights"))
+        .filter(F.col("active") & F.col("month").isNotNull())
+    )
+
+
+def _month_groups(valid: DataFrame, active_year: int, *aggs: Column) -> DataFrame:
+    return valid.groupBy("carrier", _fare_month().alias("month")).agg(
+        *aggs,
+        F.count(F.lit(1)).alias("cnt"),
+        F.max(_in_active_year(active_year)).alias("act"),
     )
 
 
 def carrier_summary(valid: DataFrame, active_year: int = ACTIVE_YEAR) -> DataFrame:
     """Per active carrier: ``total_flights``, the number of its fare rows."""
-    groups = valid.groupBy("carrier", _fare_month().alias("month")).agg(
-        F.count(F.lit(1)).alias("cnt"), F.max(_in_active_year(active_year)).alias("act")
+    return (
+        with_carrier_totals(_month_groups(valid, active_year))
+        .select("carrier", "total_flights")
+        .distinct()
     )
-    return _carrier_totals(groups)
 
 
 def active_carriers(valid: DataFrame, active_year: int = ACTIVE_YEAR) -> DataFrame:
@@ -79,30 +92,11 @@ def active_carriers(valid: DataFrame, active_year: int = ACTIVE_YEAR) -> DataFra
 def monthly_mean_fares(valid: DataFrame, active_year: int = ACTIVE_YEAR) -> DataFrame:
     """Mean price per active carrier and month of year, all years pooled.
 
-    One scan: the monthly sums, the fare-row counts and the active-year flag
-    come from one partially aggregated ``groupBy``; the carrier totals are
-    re-aggregated from that small result (its shuffle is reused)."""
-    groups = valid.groupBy("carrier", _fare_month().alias("month")).agg(
-        F.sum(_fare_price()).alias("price_sum"),
-        F.count(F.lit(1)).alias("cnt"),
-        F.max(_in_active_year(active_year)).alias("act"),
-    )
-    return (
-        groups.filter(F.col("month").isNotNull())
-        .join(_carrier_totals(groups), "carrier")
-        .select(
-            "carrier",
-            "month",
-            (F.col("price_sum") / F.col("cnt")).alias("mean_price"),
-            "total_flights",
-        )
-    )
-
-
-def _price_counts(valid: DataFrame, active_year: int) -> DataFrame:
-    """Rows per (carrier, fare month, fare price), with the active flag."""
-    return valid.groupBy("carrier", _fare_month().alias("month"), _fare_price().alias("price")).agg(
-        F.count(F.lit(1)).alias("cnt"), F.max(_in_active_year(active_year)).alias("act")
+    One scan and one partially aggregated ``groupBy`` give the monthly
+    sums, the fare-row counts and the active-year flag together."""
+    groups = _month_groups(valid, active_year, F.sum(_fare_price()).alias("price_sum"))
+    return with_carrier_totals(groups).select(
+        "carrier", "month", (F.col("price_sum") / F.col("cnt")).alias("mean_price"), "total_flights"
     )
 
 
@@ -115,27 +109,38 @@ def _value_at_rank(rank: Column) -> Column:
 def _monthly_ranks(valid: DataFrame, active_year: int) -> DataFrame:
     """Lower and upper middle price per active carrier and month.
 
-    Distinct prices are ranked with a running count per (carrier, month);
-    only the rows covering the two middle ranks survive the filter."""
-    counts = _price_counts(valid, active_year)
+    Rows are first counted per (carrier, month, price), fully distributed.
+    The distinct prices of a group are then ranked with a running count (a
+    window the engine can spill); only the rows covering the two middle
+    ranks, plus the carrier's non-fare group that carries its active flag,
+    reach the final per-month aggregate."""
+    counts = valid.groupBy("carrier", _fare_month().alias("month"), _fare_price().alias("price")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.max(_in_active_year(active_year)).alias("act")
+    )
     group = Window.partitionBy("carrier", "month")
     running = group.orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        counts.filter(F.col("month").isNotNull())
-        .withColumn("n", F.sum("cnt").over(group))
+        counts.withColumn("n", F.sum("cnt").over(group))
+        .withColumn("group_act", F.max("act").over(group))
         .withColumn("cum", F.sum("cnt").over(running))
     )
     lower = F.floor((F.col("n") + 1) / 2)
     upper = F.floor(F.col("n") / 2) + 1
+
+    def covers(rank: Column) -> Column:
+        return (F.col("cum") - F.col("cnt") < rank) & (F.col("cum") >= rank)
+
     mids = (
-        ranked.filter(
-            ((F.col("cum") - F.col("cnt") < lower) & (F.col("cum") >= lower))
-            | ((F.col("cum") - F.col("cnt") < upper) & (F.col("cum") >= upper))
-        )
+        ranked.filter(covers(lower) | covers(upper))
         .groupBy("carrier", "month")
-        .agg(_value_at_rank(lower).alias("lower_mid"), _value_at_rank(upper).alias("upper_mid"))
+        .agg(
+            _value_at_rank(lower).alias("lower_mid"),
+            _value_at_rank(upper).alias("upper_mid"),
+            F.max("n").alias("cnt"),
+            F.max("group_act").alias("act"),
+        )
     )
-    return mids.join(_carrier_totals(counts), "carrier")
+    return with_carrier_totals(mids)
 
 
 def monthly_median_fares(valid: DataFrame, active_year: int = ACTIVE_YEAR) -> DataFrame:
@@ -163,16 +168,10 @@ def approx_monthly_median_fares(
     """Approximate median per active carrier and month with a mergeable
     quantile sketch; the rank error is at most ``n / accuracy`` and the
     result is always one of the group's prices."""
-    groups = valid.groupBy("carrier", _fare_month().alias("month")).agg(
-        F.percentile_approx(_fare_price(), 0.5, accuracy).alias("approx_median_price"),
-        F.count(F.lit(1)).alias("cnt"),
-        F.max(_in_active_year(active_year)).alias("act"),
-    )
-    return (
-        groups.filter(F.col("month").isNotNull())
-        .join(_carrier_totals(groups), "carrier")
-        .select("carrier", "month", "approx_median_price", "total_flights")
+    groups = _month_groups(
+        valid, active_year, F.percentile_approx(_fare_price(), 0.5, accuracy).alias("approx_median_price")
     )
+    return with_carrier_totals(groups).select("carrier", "month", "approx_median_price", "total_flights")
 
 
 def busiest_carriers(valid: DataFrame, k: int = 10, active_year: int = ACTIVE_YEAR) -> DataFrame:
@@ -211,30 +210,40 @@ def complete_rows(history: DataFrame) -> DataFrame:
     )
 
 
-def _moments(x: str, tag: str) -> list[Column]:
-    xc = F.col(x).cast("double")
+def _moments(x: Column, y: Column, tag: str) -> list[Column]:
     return [
-        F.avg(xc).alias(f"{tag}_mean"),
-        (F.var_pop(xc) * F.count(F.lit(1))).alias(f"{tag}_sxx"),
-        (F.covar_pop(xc, F.col("price")) * F.count(F.lit(1))).alias(f"{tag}_sxy"),
+        F.avg(x).alias(f"{tag}_mean"),
+        (F.var_pop(x) * F.count(x)).alias(f"{tag}_sxx"),
+        (F.covar_pop(x, y) * F.count(x)).alias(f"{tag}_sxy"),
     ]
 
 
-def fit_statistics(history: DataFrame) -> DataFrame:
-    """Per carrier and predictor: ``n``, means, centred sums of squares and
-    cross-products, from one aggregation over the complete rows.
+def _fit_aggregates(use: Column) -> list[Column]:
+    """Moments of the complete rows selected by ``use``: a row outside is
+    turned into NULLs, which every aggregate below ignores."""
+    price = F.when(use, F.col("price").cast("double"))
+    dist = F.when(use, F.col("distance").cast("double"))
+    elapsed = F.when(use, F.col("elapsed").cast("double"))
+    return [
+        F.count(price).alias("n"),
+        F.avg(price).alias("y_mean"),
+        (F.var_pop(price) * F.count(price)).alias("syy"),
+        *_moments(dist, price, "distance"),
+        *_moments(elapsed, price, "elapsed"),
+    ]
 
-    Both predictors are aggregated in the same pass (no row is duplicated);
-    the tiny per-carrier result is then unpivoted.  Spark's variance and
-    covariance aggregates are numerically stable and merge partial states.
-    """
-    stats = complete_rows(history).groupBy("carrier").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("price").alias("y_mean"),
-        (F.var_pop("price") * F.count(F.lit(1))).alias("syy"),
-        *_moments("distance", "distance"),
-        *_moments("elapsed", "elapsed"),
+
+def _is_complete() -> Column:
+    return F.coalesce(
+        F.col("price").isNotNull()
+        & F.col("elapsed").isNotNull()
+        & F.col("distance").isNotNull()
+        & (F.col("price") >= 0),
+        F.lit(False),
     )
+
+
+def _unpivot_predictors(stats: DataFrame) -> DataFrame:
     rows = [
         F.struct(
             F.lit(p).alias("predictor"),
@@ -247,6 +256,36 @@ def fit_statistics(history: DataFrame) -> DataFrame:
     return stats.select("carrier", "n", "y_mean", "syy", F.inline(F.array(*rows)))
 
 
+def fit_statistics(history: DataFrame) -> DataFrame:
+    """Per carrier and predictor: ``n``, means, centred sums of squares and
+    cross-products over the complete rows of a fare history.
+
+    Both predictors are aggregated in the same pass (no row is duplicated);
+    the tiny per-carrier result is then unpivoted.  Spark's variance and
+    covariance aggregates are numerically stable and merge partial states."""
+    stats = history.groupBy("carrier").agg(*_fit_aggregates(_is_complete()))
+    return _unpivot_predictors(stats.filter(F.col("n") > 0))
+
+
+def fit_statistics_from_valid(valid: DataFrame, active_year: int = ACTIVE_YEAR) -> DataFrame:
+    """:func:`fit_statistics` of :func:`fare_history` in one aggregation over
+    the valid flights: the active-year flag and the moments of the other
+    years' complete rows are aggregated together, so the flights are read
+    once and no join is needed."""
+    rows = valid.select(
+        "carrier",
+        "year",
+        F.col("avg_ticket_price").alias("price"),
+        F.col("actual_elapsed_time").alias("elapsed"),
+        "distance",
+    )
+    in_year = F.coalesce(F.col("year") == active_year, F.lit(False))
+    stats = rows.groupBy("carrier").agg(
+        F.max(in_year).alias("active"), *_fit_aggregates(~in_year & _is_complete())
+    )
+    return _unpivot_predictors(stats.filter(F.col("active") & (F.col("n") > 0)).drop("active"))
+
+
 def fits_from_statistics(stats: DataFrame) -> DataFrame:
     """Least-squares line ``price = intercept + slope * x`` and its r2.
 
@@ -269,16 +308,24 @@ def fits_from_statistics(stats: DataFrame) -> DataFrame:
 
 def fare_model_fits(history: DataFrame) -> DataFrame:
     """Two simple least-squares fits per carrier (distance and elapsed)."""
-    return fits_from_statistics(fit_statistics(history)).select(
-        "carrier", "predictor", "n", "slope", "intercept", "r2"
-    )
+    return model_fits(fit_statistics(history))
+
+
+def model_fits(stats: DataFrame) -> DataFrame:
+    """Fits from :func:`fit_statistics` output."""
+    return fits_from_statistics(stats).select("carrier", "predictor", "n", "slope", "intercept", "r2")
 
 
 def fare_predictions(history: DataFrame, predictor: str = "distance", points=PREDICTION_POINTS) -> DataFrame:
     """Fitted price and 95% prediction interval per carrier at each point."""
+    return predictions(fit_statistics(history), predictor, points)
+
+
+def predictions(stats: DataFrame, predictor: str = "distance", points=PREDICTION_POINTS) -> DataFrame:
+    """Predictions with intervals from :func:`fit_statistics` output."""
     from tarmac.functions.stats import student_t_quantile
 
-    fits = fits_from_statistics(fit_statistics(history)).filter(F.col("predictor") == predictor)
+    fits = fits_from_statistics(stats).filter(F.col("predictor") == predictor)
     df = F.col("n") - 2
     t = student_t_quantile(F.lit(0.975), df.cast("double"))
     x = F.col("x")

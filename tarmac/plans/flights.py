@@ -157,11 +157,11 @@ def fare_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_model_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fares.fare_model_fits(fares.fare_history(valid(spark, data_dir)))
+    return fares.model_fits(fares.fit_statistics_from_valid(valid(spark, data_dir)))
 
 
 def fare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fares.fare_predictions(fares.fare_history(valid(spark, data_dir)))
+    return fares.predictions(fares.fit_statistics_from_valid(valid(spark, data_dir)))
 
 
 def cheapest_carrier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Result files: writing and re-reading the outputs of earlier jobs.
 
-* :func:`write_tsv` writes headerless tab-separated part files, range
-  partitioned and sorted by key so that each part holds a key range in order.
+* :func:`write_tsv` writes headerless tab-separated part files, hash
+  partitioned and sorted by key within each file.
 * :func:`read_tsv` reads every part file of such a folder back as one typed
   table, ignoring marker files.
 * :func:`write_routed` splits output into one folder per routing value.
@@ -18,14 +18,16 @@ PART_FILE_GLOB = "part-*"
 
 
 def write_tsv(df: DataFrame, path: str, keys: list[str], n_files: int | None = None) -> str:
-    """Write ``df`` as headerless tab-separated part files sorted by ``keys``.
+    """Write ``df`` as headerless tab-separated part files, each sorted by
+    ``keys``; a key's rows all land in one file (hash partitioning, no
+    sampling pass over the input).
 
     NULL values are written as empty fields.  ``n_files`` fixes the number of
     part files; by default Spark's shuffle partitioning (coalesced by
     adaptive execution) decides."""
-    ranged = df.repartitionByRange(n_files, *keys) if n_files else df.repartitionByRange(*keys)
+    hashed = df.repartition(n_files, *keys) if n_files else df.repartition(*keys)
     (
-        ranged.sortWithinPartitions(*keys)
+        hashed.sortWithinPartitions(*keys)
         .write.mode("errorifexists")
         .option("sep", "\t")
         .option("header", "false")

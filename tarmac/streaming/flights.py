@@ -91,11 +91,8 @@ def monthly_fares_result(spark: SparkSession, out_dir: str) -> DataFrame:
     groups = partials.groupBy("carrier", "month").agg(
         F.sum("price_sum").alias("price_sum"), F.sum("cnt").alias("cnt"), F.max("act").alias("act")
     )
-    totals = fares._carrier_totals(groups)
-    return (
-        groups.filter(F.col("month").isNotNull())
-        .join(totals, "carrier")
-        .select("carrier", "month", (F.col("price_sum") / F.col("cnt")).alias("mean_price"), "total_flights")
+    return fares.with_carrier_totals(groups).select(
+        "carrier", "month", (F.col("price_sum") / F.col("cnt")).alias("mean_price"), "total_flights"
     )
 
 
@@ -159,7 +156,7 @@ def load_files(flight_lines: DataFrame, files: list[str], target: str) -> list[s
     if not todo:
         return []
     wanted = spark.createDataFrame([(f,) for f in todo], "file string")
-    lines = flight_lines.join(F.broadcast(wanted), "file", "left_semi")
+    lines = flight_lines.join(wanted, "file", "left_semi")
     out = _classified_typed(lines).withColumn(
         "status", F.when(F.col("rule") == "valid", "valid").otherwise("rejected")
     )

@@ -45,27 +45,33 @@ def duck(sql: str, data_dir: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+def _plain(v):
+    if isinstance(v, (list, tuple)) or hasattr(v, "asDict"):
+        return tuple(_plain(x) for x in v)
     return v
 
 
-def normalized(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=repr)
+def _sort_key(row):
+    # Non-float values first (exact), then floats rounded coarsely.
+    exact = tuple(repr(v) for v in row if not isinstance(v, float))
+    approx = tuple(round(v, 4) if v == v else "nan" for v in row if isinstance(v, float))
+    return exact + approx
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return (a != a and b != b) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(df, expected_rows, columns=None):
     """The DataFrame's rows equal the expected rows as a multiset (floats
-    compared to nine significant digits)."""
+    compared with a relative tolerance of 1e-9)."""
     got = df.select(*columns).collect() if columns else df.collect()
-    a, b = normalized(got), normalized(expected_rows)
+    a = sorted((tuple(_plain(v) for v in r) for r in got), key=_sort_key)
+    b = sorted((tuple(_plain(v) for v in r) for r in expected_rows), key=_sort_key)
     assert len(a) == len(b), f"{len(a)} rows != {len(b)} expected"
-    assert a == b
+    for x, y in zip(a, b):
+        assert _close(x, y), f"{x} != {y}"
