@@ -246,6 +246,118 @@ FROM mv a JOIN mv d ON a.kind = 'arr' AND d.kind = 'dep' AND a.carrier = d.carri
 WHERE (d.actual - a.actual) < 30
 GROUP BY 1, 2, 3"""
 
+_NAMED_COLS = ", ".join(_POSITIONS)
+
+INGEST_FLIGHT_RECORDS = f"""WITH {SPLIT_LINES_CTE}
+SELECT file, line_no, {_NAMED_COLS} FROM named WHERE width = 110 AND year IS DISTINCT FROM 'Year'"""
+
+CONNECTABLE_FLIGHTS = f"WITH {_CONNECTABLE_CTE} SELECT * FROM connectable"
+
+FLIGHT_CLOCK_OFFSETS = f"""WITH {SPLIT_LINES_CTE}
+SELECT file, line_no,
+  {_clock_diff('crs_arr_time', 'crs_dep_time')} AS crs_diff,
+  {_clock_diff('arr_time', 'dep_time')} AS actual_diff,
+  ({_clock_diff('crs_arr_time', 'crs_dep_time')}) - ({_int('crs_elapsed_time')}) AS crs_tz,
+  ({_clock_diff('arr_time', 'dep_time')}) - ({_int('actual_elapsed_time')}) AS actual_tz
+FROM named WHERE width = 110 AND year IS DISTINCT FROM 'Year'"""
+
+_MODEL_READY_CTE = f"""{SPLIT_LINES_CTE}, ready AS (
+  SELECT file, line_no, {_int('year')} AS year, {_int('month')} AS month, {_int('day_of_month')} AS day_of_month,
+    {_int('day_of_week')} AS day_of_week, carrier, {_int('origin_airport_id')} AS origin_airport_id,
+    {_int('dest_airport_id')} AS dest_airport_id, crs_dep_time, {_int('distance_group')} AS distance_group,
+    {_dbl('arr_delay')} AS arr_delay
+  FROM named
+  WHERE width = 110 AND year IS DISTINCT FROM 'Year'
+    AND ({_int('year')}) IS NOT NULL AND ({_int('day_of_month')}) IS NOT NULL
+    AND ({_int('month')}) BETWEEN 1 AND 12 AND ({_int('day_of_week')}) BETWEEN 1 AND 7
+    AND length(carrier) = 2 AND ({_int('origin_airport_id')}) > 0 AND ({_int('dest_airport_id')}) > 0
+    AND length(crs_dep_time) > 0 AND crs_dep_time <> '0' AND ({_int('distance_group')}) >= 0
+    AND ({_dbl('arr_delay')}) IS NOT NULL
+)"""
+
+MODEL_READY_FLIGHTS = f"WITH {_MODEL_READY_CTE} SELECT * FROM ready"
+
+_HOUR = "CASE WHEN length(crs_dep_time) >= 4 THEN crs_dep_time ELSE lpad(crs_dep_time, 4, '0') END"
+
+DELAY_FEATURES = f"""WITH {_MODEL_READY_CTE}
+SELECT day_of_month, month, day_of_week,
+  (31 * unicode(substr(carrier, 1, 1)) + unicode(substr(carrier, 2, 1)))::INTEGER AS carrier_code,
+  origin_airport_id, dest_airport_id, {_int(f'substr({_HOUR}, 1, 2)')} AS dep_hour, distance_group,
+  file, line_no, CASE WHEN arr_delay > 0 THEN 1 ELSE 0 END AS label
+FROM ready WHERE ({_int(f'substr({_HOUR}, 1, 2)')}) IS NOT NULL"""
+
+FLIGHT_MOVEMENTS = f"""WITH {_CONNECTABLE_CTE}
+SELECT file, line_no, kind, carrier, year, airport, airport_code, scheduled, actual FROM mv"""
+
+FLIGHT_CONNECTIONS = f"""WITH {_CONNECTABLE_CTE}
+SELECT a.carrier, a.year, a.airport, a.file AS arr_file, a.line_no AS arr_line_no,
+  d.file AS dep_file, d.line_no AS dep_line_no, a.scheduled AS arr_scheduled,
+  d.scheduled AS dep_scheduled, (d.actual - a.actual) < 30 AS missed
+FROM mv a JOIN mv d ON a.kind = 'arr' AND d.kind = 'dep' AND a.carrier = d.carrier
+  AND a.airport = d.airport AND a.year = d.year AND d.scheduled - a.scheduled BETWEEN 30 AND 360"""
+
+MISSED_CONNECTIONS_REVERSED = f"""WITH {_CONNECTABLE_CTE}, pairs AS (
+  SELECT d.carrier, d.year, (a.actual - d.actual) < 30 AS missed
+  FROM mv d JOIN mv a ON d.kind = 'dep' AND a.kind = 'arr' AND a.carrier = d.carrier
+    AND a.airport = d.airport AND a.year = d.year
+    AND a.scheduled - d.scheduled BETWEEN 30 AND 360
+), cy AS (SELECT DISTINCT carrier, year FROM connectable)
+SELECT cy.carrier, cy.year,
+  coalesce(sum(CASE WHEN p.missed THEN 1 ELSE 0 END), 0)::BIGINT AS missed,
+  count(p.carrier)::BIGINT AS connections
+FROM cy LEFT JOIN pairs p ON cy.carrier = p.carrier AND cy.year IS NOT DISTINCT FROM p.year
+GROUP BY cy.carrier, cy.year"""
+
+CARRIER_YEAR_SCORECARD = f"""WITH {_CONNECTABLE_CTE}, pairs AS (
+  SELECT a.carrier, a.year, (d.actual - a.actual) < 30 AS missed
+  FROM mv a JOIN mv d ON a.kind = 'arr' AND d.kind = 'dep' AND a.carrier = d.carrier
+    AND a.airport = d.airport AND a.year = d.year
+    AND d.scheduled - a.scheduled BETWEEN 30 AND 360
+), conn AS (
+  SELECT carrier, year, count(*) FILTER (missed) AS missed, count(*) AS connections FROM pairs GROUP BY 1, 2
+), stats AS (
+  SELECT carrier, year, count(*) AS flights,
+    count(*) FILTER (coalesce(cancelled = 1, false)) AS cancelled,
+    count(*) FILTER (NOT coalesce(cancelled = 1, false) AND coalesce(arr_delay > 0, false)) AS delayed,
+    avg(avg_ticket_price) FILTER (avg_ticket_price >= 0 AND month BETWEEN 1 AND 12) AS mean_price
+  FROM valid GROUP BY 1, 2
+)
+SELECT s.carrier, s.year, s.flights::BIGINT, s.cancelled::BIGINT, s.delayed::BIGINT, s.mean_price,
+  coalesce(c.connections, 0)::BIGINT AS connections, coalesce(c.missed, 0)::BIGINT AS missed
+FROM stats s LEFT JOIN conn c ON s.carrier = c.carrier AND s.year IS NOT DISTINCT FROM c.year"""
+
+def _cheapest(predictor: str) -> str:
+    return f"""WITH {_HISTORY_CTE}, complete AS (
+  SELECT carrier, price, elapsed::DOUBLE AS elapsed, distance FROM history
+  WHERE price IS NOT NULL AND elapsed IS NOT NULL AND distance IS NOT NULL AND price >= 0
+), pts AS (
+  SELECT carrier, 'distance' AS predictor, distance AS x, price AS y FROM complete
+  UNION ALL SELECT carrier, 'elapsed', elapsed, price FROM complete
+), agg AS (
+  SELECT carrier, predictor, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+    var_pop(x) AS vx
+  FROM pts GROUP BY carrier, predictor
+), scored AS (
+  SELECT carrier, CASE WHEN n >= 2 AND vx > 0 THEN 3 * intercept + slope * 1600 END AS score
+  FROM agg WHERE predictor = '{predictor}'
+)
+SELECT carrier, score FROM scored ORDER BY score ASC NULLS LAST, carrier LIMIT 1"""
+
+
+CHEAPEST_CARRIER = _cheapest("distance")
+CHEAPEST_CARRIER_BY_ELAPSED = _cheapest("elapsed")
+
+COMPARE_FARE_PREDICTORS = f"""WITH fits AS ({FARE_MODEL_FITS}), per AS (
+  SELECT predictor, avg(slope) AS mean_slope, sum(1 - r2) AS unexplained FROM fits GROUP BY predictor
+)
+SELECT predictor, mean_slope, unexplained,
+  CASE WHEN (SELECT count(unexplained) FROM per) = 0 THEN predictor = 'distance'
+       WHEN unexplained IS NULL THEN false
+       WHEN predictor = 'distance' THEN unexplained <= coalesce((SELECT unexplained FROM per WHERE predictor = 'elapsed'), unexplained)
+       ELSE unexplained < coalesce((SELECT unexplained FROM per WHERE predictor = 'distance'), unexplained + 1)
+  END AS is_best
+FROM per"""
+
 # Query name to reference SQL.
 FLIGHT_REFERENCE_SQL = {
     "validate_flights": VALIDATE_FLIGHTS,
@@ -262,4 +374,20 @@ FLIGHT_REFERENCE_SQL = {
     "flight_timeline": FLIGHT_TIMELINE,
     "missed_connections_by_carrier": MISSED_CONNECTIONS_BY_CARRIER,
     "missed_connections_by_airport": MISSED_CONNECTIONS_BY_AIRPORT,
+    "ingest_flight_records": INGEST_FLIGHT_RECORDS,
+    "connectable_flights": CONNECTABLE_FLIGHTS,
+    "flight_clock_offsets": FLIGHT_CLOCK_OFFSETS,
+    "model_ready_flights": MODEL_READY_FLIGHTS,
+    "delay_features": DELAY_FEATURES,
+    "flight_movements": FLIGHT_MOVEMENTS,
+    "flight_connections": FLIGHT_CONNECTIONS,
+    "missed_connections_reversed": MISSED_CONNECTIONS_REVERSED,
+    "carrier_year_scorecard": CARRIER_YEAR_SCORECARD,
+    "cheapest_carrier": CHEAPEST_CARRIER,
+    "cheapest_carrier_by_elapsed": CHEAPEST_CARRIER_BY_ELAPSED,
+    "compare_fare_predictors": COMPARE_FARE_PREDICTORS,
+    "streaming_flight_validation": VALIDATE_FLIGHTS,
+    "incremental_flight_load": VALIDATE_FLIGHTS,
+    "streaming_monthly_fares": MONTHLY_MEAN_FARES,
+    "streaming_missed_connections": MISSED_CONNECTIONS_BY_CARRIER,
 }
