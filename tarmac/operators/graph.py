@@ -19,6 +19,8 @@ from tarmac.session import checkpointed
 
 # Runs of spaces and tabs separate the node names of an adjacency line.
 NAME_PATTERN = r"[^ \t]+"
+# Frontiers up to this many nodes (a few tens of MB of names) are broadcast.
+BROADCAST_FRONTIER_ROWS = 1_000_000
 
 
 def parse_edges(adjacency_lines: DataFrame) -> DataFrame:
@@ -37,34 +39,44 @@ def parse_edges(adjacency_lines: DataFrame) -> DataFrame:
     )
 
 
-def hop_distances(edges: DataFrame, source: str, max_rounds: int | None = None) -> DataFrame:
+def hop_distances(
+    edges: DataFrame,
+    source: str,
+    max_rounds: int | None = None,
+    broadcast_limit: int = BROADCAST_FRONTIER_ROWS,
+) -> DataFrame:
     """Fewest hops from ``source`` to every reachable node, with the smallest
     predecessor among the nodes one hop closer; the source has distance 0
     and no predecessor.  ``max_rounds`` optionally bounds the search depth.
 
-    Each round checkpoints its new frontier (node, dist, prev) and the
-    narrow set of reached node names; the answer is the union of the
-    frontiers."""
+    Each round joins the frontier with the edge list.  The frontier's row
+    count is known from the previous round; up to ``broadcast_limit`` rows it
+    is broadcast, so the edge list is only scanned (a hub's many out-edges
+    stay spread over all scan tasks); a larger frontier is joined with a
+    shuffle, where adaptive execution splits skewed partitions.  Offers are
+    reduced to one (node, smallest predecessor) per task before the shuffle,
+    so a node with many in-edges is no hot key, and only then are nodes
+    already reached removed.  Each round's new frontier and the narrow set
+    of reached names are checkpointed."""
     spark = edges.sparkSession
-    # Partitioned by source node once: each round then shuffles only the
-    # frontier to meet the edges, never the edge list itself.
-    edges = checkpointed(edges.select("src", "dst").repartition("src"))
+    edges = checkpointed(edges.select("src", "dst"))
     seed = checkpointed(spark.createDataFrame([(source, 0, None)], "node string, dist int, prev string"))
     layers = [seed]
     reached = seed.select("node")
-    dist = 0
+    size, dist = 1, 0
     while max_rounds is None or dist < max_rounds:
-        frontier = layers[-1].select("node")
-        offers = frontier.join(edges, frontier["node"] == edges["src"]).select(
-            F.col("dst").alias("node"), F.col("src").alias("prev")
-        )
+        frontier = layers[-1].select(F.col("node").alias("src"))
+        if size <= broadcast_limit:
+            frontier = F.broadcast(frontier)
+        offers = edges.join(frontier, "src").select(F.col("dst").alias("node"), F.col("src").alias("prev"))
         fresh = checkpointed(
-            offers.join(reached, "node", "left_anti")
-            .groupBy("node")
+            offers.groupBy("node")
             .agg(F.min("prev").alias("prev"))
+            .join(reached, "node", "left_anti")
             .select("node", F.lit(dist + 1).alias("dist"), "prev")
         )
-        if fresh.isEmpty():
+        size = fresh.count()
+        if size == 0:
             break
         layers.append(fresh)
         reached = checkpointed(reached.unionByName(fresh.select("node")))

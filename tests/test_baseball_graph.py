@@ -80,3 +80,44 @@ def test_hop_distances_cycle_and_paths(spark):
     assert sorted(tuple(r) for r in g.shortest_path(d, "a", "d").collect()) == [(0, "a"), (1, "b"), (2, "c"), (3, "d")]
     assert g.shortest_path(d, "a", "x").count() == 0
     assert [tuple(r) for r in g.shortest_path(d, "a", "a").collect()] == [(0, "a")]
+
+
+def _python_bfs(lines, source):
+    adj = {}
+    for line in lines:
+        names = line.replace("\t", " ").split()
+        if len(names) > 1:
+            adj.setdefault(names[0], set()).update(names[1:])
+    dist, prev, frontier = {source: 0}, {source: None}, [source]
+    while frontier:
+        offers = {}
+        for u in frontier:
+            for v in adj.get(u, ()):
+                if v not in dist and (v not in offers or u < offers[v]):
+                    offers[v] = u
+        for v, u in offers.items():
+            dist[v], prev[v] = dist[u] + 1, u
+        frontier = list(offers)
+    return adj, {n: (dist[n], prev[n]) for n in dist}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_edges_and_distances_match_python(spark, which):
+    import pyarrow.parquet as pq
+
+    from conftest import ODD, SMALL
+    from tarmac.plans import graph as plans
+
+    data_dir = SMALL if which == "small" else ODD
+    lines = pq.read_table(f"{data_dir}/adjacency_lines.parquet").column("line").to_pylist()
+    adj, expected = _python_bfs(lines, "hub00")
+    edges = {(u, v) for u, vs in adj.items() for v in vs}
+    assert {tuple(r) for r in plans.graph_edges(spark, data_dir).collect()} == edges
+    got = {r["node"]: (r["dist"], r["prev"]) for r in plans.hop_distances(spark, data_dir).collect()}
+    assert got == expected
+    path = sorted(tuple(r) for r in plans.shortest_path(spark, data_dir).collect())
+    if "hub05" in expected:
+        assert path[0] == (0, "hub00") and path[-1] == (expected["hub05"][0], "hub05")
+        assert all((a[1], b[1]) in edges for a, b in zip(path, path[1:]))
+    else:
+        assert path == []
