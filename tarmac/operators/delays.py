@@ -85,6 +85,13 @@ def delay_features(model_ready: DataFrame, keep_year: bool = False) -> DataFrame
     return out.filter(F.col("dep_hour").isNotNull())
 
 
+def binary_label(c: str) -> Column:
+    """The label as a double column declared as a two-valued class, so the
+    learner needs no pass over the data to count classes and always models
+    both classes."""
+    return F.col(c).cast("double").alias(c + "_d", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+
+
 def _pipeline(trees: int, max_depth: int, max_bins: int, seed: int) -> Pipeline:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
     forest = RandomForestClassifier(
@@ -121,7 +128,7 @@ def train_models(
     keys = [r[0] for r in staged.select(KEY).distinct().collect() if r[0] is not None]
 
     def fit(key: int):
-        rows = staged.filter(F.col(KEY) == key).withColumn("label_d", F.col("label").cast("double"))
+        rows = staged.filter(F.col(KEY) == key).withColumn("label_d", binary_label("label"))
         try:
             model = _pipeline(trees, max_depth, max_bins, seed).fit(rows)
             path = model_path(model_dir, key)

@@ -110,3 +110,16 @@ def test_validation_stream_and_file_load_equal_batch(spark, tmp_path):
     sf.load_files(lines, files[::-1], target)  # rerun offering everything, in another order
     assert sf.load_files(lines, files, target) == []  # offering again changes nothing
     assert_same_rows(sf.loaded_valid(spark, target), batch)
+
+
+def test_holdout_accuracy_not_below_majority(spark):
+    import os
+
+    from conftest import DATA_ROOT
+
+    q = plans.delay_model_holdout_quality(spark, os.path.join(DATA_ROOT, "sf0.01"))
+    r = q.agg(
+        F.sum(F.col("accuracy") * F.col("n_test")).alias("correct"),
+        F.sum(F.col("majority_accuracy") * F.col("n_test")).alias("majority"),
+    ).first()
+    assert r["correct"] >= r["majority"]
