@@ -41,12 +41,6 @@ def strict_int(c) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("int"))
 
 
-def strict_long(c) -> Column:
-    """Long value of a strict integer literal, else NULL."""
-    c = _col(c)
-    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
-
-
 def strict_double(c) -> Column:
     """Double value of a plain decimal literal, else NULL."""
     c = _col(c)

@@ -199,11 +199,6 @@ def flight_connections(movements: DataFrame, min_gap: int = MIN_GAP, max_gap: in
     )
 
 
-def carrier_years(movements: DataFrame) -> DataFrame:
-    """Distinct (carrier, year) of the flights behind the movements."""
-    return movements.filter(F.col("kind") == "dep").select("carrier", "year").distinct()
-
-
 def missed_by_carrier(
     movements: DataFrame,
     min_gap: int = MIN_GAP,

@@ -200,16 +200,6 @@ def fare_history(valid: DataFrame, active_year: int = ACTIVE_YEAR) -> DataFrame:
     )
 
 
-def complete_rows(history: DataFrame) -> DataFrame:
-    """History rows usable by both fits: all three values present, price >= 0."""
-    return history.filter(
-        F.col("price").isNotNull()
-        & F.col("elapsed").isNotNull()
-        & F.col("distance").isNotNull()
-        & (F.col("price") >= 0)
-    )
-
-
 def _moments(x: Column, y: Column, tag: str) -> list[Column]:
     return [
         F.avg(x).alias(f"{tag}_mean"),

@@ -27,7 +27,7 @@ from tarmac.functions.parsing import (
     strict_double,
     strict_int,
 )
-from tarmac.sources.flights import ON_TIME_WIDTH, field, split_records
+from tarmac.sources.flights import ON_TIME_WIDTH, split_records
 
 # Rule names, in the order they are checked.
 RULES = ["schedule", "airport_ids", "locations", "actual_times", "delays"]
@@ -280,8 +280,3 @@ def clock_offsets(records: DataFrame) -> DataFrame:
         (crs_diff - strict_int("crs_elapsed_time")).alias("crs_tz"),
         (actual_diff - strict_int("actual_elapsed_time")).alias("actual_tz"),
     )
-
-
-def header_field(fields: Column) -> Column:
-    """First field of a raw record (used to spot file headers)."""
-    return field(fields, 0)

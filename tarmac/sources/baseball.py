@@ -34,6 +34,16 @@ TEXT_COLUMNS = {
 DOUBLE_COLUMNS = {"salaries": ["salary"], "pitching": ["BAOpp", "ERA"]}
 
 
+def scan_csv_table(spark, path: str, columns: list[str]) -> DataFrame:
+    """Read plain CSV files (with or without header lines, anywhere) as text
+    columns named ``columns``; header lines are removed by
+    :func:`drop_header_rows` like any stray header row."""
+    schema = ", ".join(f"`{c}` STRING" for c in columns)
+    return drop_header_rows(
+        spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE").csv(path)
+    )
+
+
 def first_column(df: DataFrame) -> str:
     return df.columns[0]
 

@@ -90,12 +90,6 @@ def field(fields: Column, position: int) -> Column:
     return unquote(F.get(fields, position))
 
 
-def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``fields`` (raw tokens) and ``width`` (field count) to line rows."""
-    fields = csv_fields(line_col)
-    return lines.withColumn("fields", fields).withColumn("width", F.size("fields"))
-
-
 def named_on_time_columns(fields: Column, offset: int = 0, names=None) -> list[Column]:
     """The used on-time positions (or only ``names``) as named text columns.
     ``offset`` shifts every position, for layouts with extra leading fields."""
@@ -137,3 +131,11 @@ def width_counts(flight_lines: DataFrame, width: int = ON_TIME_WIDTH) -> DataFra
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("width") != width).alias("rejected_width"),
     )
+
+
+def scan_flight_files(spark, path: str, width: int = ON_TIME_WIDTH) -> DataFrame:
+    """On-time records straight from raw CSV files (plain or gzip): every
+    line numbered within its file, then :func:`ingest_flight_records`."""
+    from tarmac.sources.text_files import scan_lines
+
+    return ingest_flight_records(scan_lines(spark, path), width)

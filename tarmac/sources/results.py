@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PART_FILE_GLOB = "part-*"
@@ -52,6 +53,30 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     )
 
 
+def write_records(df: DataFrame, path: str, style: str = "tuple", split: int = 1) -> str:
+    """Write one text line per row.
+
+    ``style='tuple'`` writes ``(k,v)`` with the first ``split`` columns as the
+    key, nested as ``((k1,k2),(v1,v2))`` when either side has several
+    columns; ``style='pair'`` writes ``left,… :: right,…`` with the first
+    ``split`` columns on the left.  NULL values are written as empty text so
+    that positions are kept."""
+    cols = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    left, right = cols[:split], cols[split:]
+
+    def group(parts):
+        return parts[0] if len(parts) == 1 else F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
+
+    if style == "tuple":
+        text = F.concat(F.lit("("), group(left), F.lit(","), group(right), F.lit(")"))
+    elif style == "pair":
+        text = F.concat(F.concat_ws(",", *left), F.lit(" :: "), F.concat_ws(",", *right))
+    else:
+        raise ValueError(f"unknown record style {style!r}")
+    df.select(text.alias("value")).write.mode("errorifexists").text(path)
+    return path
+
+
 def write_routed(df: DataFrame, path: str, route: Column, route_name: str = "route", fmt: str = "parquet") -> str:
     """Write ``df`` split into one sub-folder per value of ``route``."""
     df.withColumn(route_name, route).write.mode("errorifexists").partitionBy(route_name).format(fmt).save(path)

@@ -74,3 +74,40 @@ def test_token_modes(spark):
         (["x"], ["", "x"], ["\tx"]),
         (["a\x0bb"], ["a", "b"], ["a\x0bb"]),
     ]
+
+
+def test_scan_lines_numbers_every_file(spark, tmp_path):
+    import gzip
+
+    from tarmac.sources.text_files import scan_lines, strip_prefix
+
+    # Made-up files for the test: a gzip file, a plain file with an empty line.
+    (tmp_path / "in").mkdir()
+    with gzip.open(tmp_path / "in" / "a.csv.gz", "wt") as f:
+        f.write("h1\nx1\nx2\n")
+    (tmp_path / "in" / "b.txt").write_text("one\n\nthree\n")
+    df = strip_prefix(scan_lines(spark, str(tmp_path / "in")), "file:" + str(tmp_path / "in"))
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == [("a.csv.gz", 1, "h1"), ("a.csv.gz", 2, "x1"), ("a.csv.gz", 3, "x2"),
+                   ("b.txt", 1, "one"), ("b.txt", 2, ""), ("b.txt", 3, "three")]
+
+
+def test_write_records_round_trip(spark, tmp_path):
+    from tarmac.sources.results import write_records
+
+    df = spark.createDataFrame([("AA", 2015, 3, 10), ("BB", None, 0, 0)], "c string, y int, m bigint, n bigint")
+    write_records(df, str(tmp_path / "t"), "tuple", split=2)
+    write_records(df.select("c", "y"), str(tmp_path / "p"), "pair", split=1)
+    t = sorted(r[0] for r in spark.read.text(str(tmp_path / "t")).collect())
+    p = sorted(r[0] for r in spark.read.text(str(tmp_path / "p")).collect())
+    assert t == ["((AA,2015),(3,10))", "((BB,),(0,0))"]
+    assert p == ["AA :: 2015", "BB :: "]
+
+
+def test_scan_csv_table_drops_headers(spark, tmp_path):
+    from tarmac.sources.baseball import scan_csv_table
+
+    (tmp_path / "c").mkdir()
+    (tmp_path / "c" / "1.csv").write_text("playerID,yearID\na,1990\nplayerID,yearID\nb,1991\n")
+    got = sorted(tuple(r) for r in scan_csv_table(spark, str(tmp_path / "c"), ["playerID", "yearID"]).collect())
+    assert got == [("a", "1990"), ("b", "1991")]
