@@ -243,6 +243,22 @@ def missed_by_airport(movements: DataFrame, min_gap: int = MIN_GAP, max_gap: int
     )
 
 
+MOVEMENT_ORDER = ["carrier", "year", "airport", "kind", "scheduled", "actual"]
+
+
+def airport_movement_log(movements: DataFrame) -> DataFrame:
+    """Movements clustered by (carrier, year, airport) and ordered by kind
+    and time: the grouped departure and arrival lists of each key, kept as
+    consecutive sorted rows instead of arrays.
+
+    Range partitioning on the full sort key splits a busy key across several
+    partitions, so no task holds a whole hub-year."""
+    ordered = movements.repartitionByRange(*MOVEMENT_ORDER)
+    return ordered.sortWithinPartitions(*MOVEMENT_ORDER).select(
+        "carrier", "year", "airport", "kind", "scheduled", "actual", "file", "line_no"
+    )
+
+
 def carrier_year_scorecard(valid: DataFrame, by_carrier: DataFrame) -> DataFrame:
     """Flights, cancellations, arrival delays, mean fare and connection
     counts per carrier and year of the valid flights."""

@@ -140,3 +140,15 @@ def approx_vocabulary_size(words: DataFrame, rsd: float = 0.01) -> DataFrame:
     (relative standard deviation ``rsd``); one small sketch per task."""
     return words.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("n_words_estimate"))
 
+
+
+def word_postings(lines: DataFrame, mode: str = "space") -> DataFrame:
+    """Occurrences per (word, document): one row per pair with the count of
+    that word in that document, plus the word's total over all documents.
+
+    The postings stay rows (sorted by word and document when stored) rather
+    than one list per word, so a frequent word is spread over many rows and
+    tasks; the per-word total is a partially aggregated sum."""
+    pairs = line_tokens(lines, mode).groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    totals = pairs.groupBy("word").agg(F.sum("n").cast("bigint").alias("total"))
+    return pairs.join(totals, "word").select("word", "doc_id", "n", "total")

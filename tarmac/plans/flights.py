@@ -213,3 +213,11 @@ def carrier_year_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = conn.flight_timeline(quality.connectable_flights(v))
     by_carrier = conn.missed_by_carrier(conn.flight_movements(timeline))
     return conn.carrier_year_scorecard(v, by_carrier)
+
+
+def airport_movement_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every carrier's departures and arrivals per year and airport as
+    a table sorted by key and time, and return it."""
+    path = run_dir(spark, "airport_movement_log")
+    conn.airport_movement_log(movements(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)

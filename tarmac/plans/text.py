@@ -82,3 +82,13 @@ def first_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.approx_vocabulary_size(tx.text_tokens(documents(spark, data_dir), "words"))
+
+
+def word_postings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the (word, document) postings of all documents (``space``
+    tokens) sorted by word and document, with per-word totals."""
+    from tarmac.sources.results import store_keyed
+
+    postings = tx.word_postings(lines(spark, data_dir), "space")
+    path = store_keyed(postings, run_dir(spark, "word_postings"), "word", ["word", "doc_id"])
+    return spark.read.parquet(path)

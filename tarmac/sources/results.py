@@ -83,9 +83,12 @@ def write_routed(df: DataFrame, path: str, route: Column, route_name: str = "rou
     return path
 
 
-def store_keyed(df: DataFrame, path: str, key: str) -> str:
-    """Store a table range-partitioned and sorted by ``key`` in Parquet."""
-    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+def store_keyed(df: DataFrame, path: str, key: str, order: list[str] | None = None) -> str:
+    """Store a table range-partitioned by ``key`` and sorted by ``order``
+    (default: the key) in Parquet, so a lookup by key skips other files and
+    row groups by their statistics."""
+    order = order or [key]
+    df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("errorifexists").parquet(path)
     return path
 
 

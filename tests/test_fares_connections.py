@@ -123,3 +123,25 @@ def test_bucketed_join_equals_brute_force(spark):
         got = {(r["first_line_no"], r["second_line_no"], r["missed"])
                for r in conn.connection_pairs(moves, bucket_minutes=width).collect()}
         assert got == expected
+
+
+def test_airport_movement_log_is_sorted_and_complete(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import ODD
+    from tarmac.plans import flights
+
+    log = flights.airport_movement_log(spark, ODD)
+    tagged = log.select(
+        F.input_file_name().alias("f"), F.monotonically_increasing_id().alias("i"),
+        "carrier", "year", "airport", "kind", "scheduled", "actual",
+    ).collect()
+    assert len(tagged) == flights.flight_movements(spark, ODD).count()
+    by_file = {}
+    for r in tagged:
+        by_file.setdefault(r["f"], []).append(r)
+    for rows in by_file.values():
+        rows.sort(key=lambda r: r["i"])
+        keys = [(r["carrier"], -1 if r["year"] is None else r["year"], r["airport"], r["kind"],
+                 r["scheduled"], -(2**62) if r["actual"] is None else r["actual"]) for r in rows]
+        assert keys == sorted(keys)

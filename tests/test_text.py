@@ -84,3 +84,10 @@ def test_approx_vocabulary_within_five_percent(spark):
     exact = words.distinct().count()
     est = tx.approx_vocabulary_size(words).first()[0]
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_word_postings_sum_to_word_counts(spark):
+    postings = plans.word_postings_table(spark, ODD)
+    totals = postings.groupBy("word").agg({"n": "sum", "total": "max"}).collect()
+    counts = {r["word"]: r["n"] for r in plans.shell_word_count(spark, ODD).collect()}
+    assert {r[0]: (r[1], r[2]) for r in totals} == {w: (n, n) for w, n in counts.items()}
