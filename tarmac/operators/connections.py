@@ -243,6 +243,18 @@ def missed_by_airport(movements: DataFrame, min_gap: int = MIN_GAP, max_gap: int
     )
 
 
+def hub_connection_counts(movements: DataFrame, min_gap: int = MIN_GAP, max_gap: int = MAX_GAP) -> DataFrame:
+    """Connections and missed connections per arrival airport and local hour
+    of the scheduled arrival, with the missed share: where and when in the
+    day connections are lost.  Pairs are counted as they are produced."""
+    pairs = connection_pairs(movements, min_gap, max_gap, same_year=True)
+    hour = F.floor(F.pmod(F.col("first_scheduled"), F.lit(MINUTES_PER_DAY)) / 60).cast("int")
+    counts = pairs.groupBy(F.col("first_airport_code").alias("airport"), hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("connections"), F.count_if(F.col("missed")).alias("missed")
+    )
+    return counts.withColumn("missed_share", F.col("missed") / F.col("connections"))
+
+
 MOVEMENT_ORDER = ["carrier", "year", "airport", "kind", "scheduled", "actual"]
 
 

@@ -221,3 +221,7 @@ def airport_movement_log(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "airport_movement_log")
     conn.airport_movement_log(movements(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def hub_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return conn.hub_connection_counts(movements(spark, data_dir))

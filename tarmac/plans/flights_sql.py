@@ -358,6 +358,16 @@ SELECT predictor, mean_slope, unexplained,
   END AS is_best
 FROM per"""
 
+HUB_CONNECTION_COUNTS = f"""WITH {_CONNECTABLE_CTE}, pairs AS (
+  SELECT a.airport_code AS airport, ((a.scheduled % 1440 + 1440) % 1440 // 60)::INTEGER AS hour,
+    (d.actual - a.actual) < 30 AS missed
+  FROM mv a JOIN mv d ON a.kind = 'arr' AND d.kind = 'dep' AND a.carrier = d.carrier
+    AND a.airport = d.airport AND a.year = d.year AND d.scheduled - a.scheduled BETWEEN 30 AND 360
+)
+SELECT airport, hour, count(*)::BIGINT AS connections, count(*) FILTER (missed)::BIGINT AS missed,
+  count(*) FILTER (missed) / count(*) AS missed_share
+FROM pairs GROUP BY 1, 2"""
+
 # Query name to reference SQL.
 FLIGHT_REFERENCE_SQL = {
     "validate_flights": VALIDATE_FLIGHTS,
@@ -386,6 +396,7 @@ FLIGHT_REFERENCE_SQL = {
     "cheapest_carrier": CHEAPEST_CARRIER,
     "cheapest_carrier_by_elapsed": CHEAPEST_CARRIER_BY_ELAPSED,
     "compare_fare_predictors": COMPARE_FARE_PREDICTORS,
+    "hub_connection_counts": HUB_CONNECTION_COUNTS,
     "streaming_flight_validation": VALIDATE_FLIGHTS,
     "incremental_flight_load": VALIDATE_FLIGHTS,
     "streaming_monthly_fares": MONTHLY_MEAN_FARES,

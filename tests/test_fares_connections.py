@@ -145,3 +145,27 @@ def test_airport_movement_log_is_sorted_and_complete(spark):
         keys = [(r["carrier"], -1 if r["year"] is None else r["year"], r["airport"], r["kind"],
                  r["scheduled"], -(2**62) if r["actual"] is None else r["actual"]) for r in rows]
         assert keys == sorted(keys)
+
+
+def test_approx_median_rank_error(spark):
+    import math
+
+    from conftest import ODD, SMALL
+    from tarmac.plans import flights
+
+    for data_dir in (SMALL, ODD):
+        approx = {(r[0], r[1]): r[2] for r in flights.approx_monthly_median_fares(spark, data_dir).collect()}
+        fare = flights.valid(spark, data_dir).filter(
+            "avg_ticket_price >= 0 AND month BETWEEN 1 AND 12"
+        ).select("carrier", "month", "avg_ticket_price").collect()
+        groups = {}
+        for c, m, p in fare:
+            groups.setdefault((c, m), []).append(p)
+        for key, v in approx.items():
+            prices = groups[key]
+            n = len(prices)
+            assert v in prices
+            r = sum(1 for p in prices if p <= v)
+            assert abs(r - math.ceil(n / 2)) <= 0.01 * n or any(
+                abs(k - math.ceil(n / 2)) <= 0.01 * n for k in range(sum(1 for p in prices if p < v) + 1, r + 1)
+            )
