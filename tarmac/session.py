@@ -51,10 +51,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     over the cores.  Tables with at least as many splits are left as they
     are, so large inputs never pay for an extra shuffle."""
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_out(df) if spread else df
+
+
+def spread_out(df: DataFrame) -> DataFrame:
+    """Redistribute ``df`` round-robin over the cluster's cores when it has
+    fewer partitions than cores (see :func:`read_table`); otherwise return
+    it unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import connections as conn
 from tarmac.operators import fares, quality
+from tarmac.session import spread_out
 from tarmac.sources import flights as src
 from tarmac.streaming.common import read_batches, run_to_end, write_batch
 
@@ -47,7 +48,7 @@ def validate_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> tuple[s
     valid_root, quarantine_root = f"{out_dir}/valid", f"{out_dir}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = _classified_typed(batch).withColumn(
+        out = _classified_typed(spread_out(batch)).withColumn(
             "status", F.when(F.col("rule") == "valid", "valid").otherwise("rejected")
         )
         write_batch(out, f"{out_dir}/classified", batch_id, partition_by=["status"])
@@ -73,7 +74,7 @@ def monthly_fares_stream(stream: DataFrame, out_dir: str, checkpoint: str, activ
     """Per batch, the partial sums behind the monthly mean fares."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = quality.validate_flights(src.ingest_flight_records(batch))
+        valid = quality.validate_flights(src.ingest_flight_records(spread_out(batch)))
         fare = fares.is_fare_row()
         partial = valid.groupBy("carrier", F.when(fare, F.col("month")).alias("month")).agg(
             F.sum(F.when(fare, F.col("avg_ticket_price"))).alias("price_sum"),
@@ -104,7 +105,7 @@ def missed_connections_stream(stream: DataFrame, out_dir: str, checkpoint: str)
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        valid = quality.validate_flights(src.ingest_flight_records(batch))
+        valid = quality.validate_flights(src.ingest_flight_records(spread_out(batch)))
         moves = conn.flight_movements(conn.flight_timeline(quality.connectable_flights(valid)))
         write_batch(moves, moves_root, batch_id)
         new = spark.read.parquet(f"{moves_root}/batch_id={batch_id}").withColumn("batch_id", F.lit(batch_id))
