@@ -45,25 +45,43 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read the Parquet table ``name`` from a folder of tables.
 
-    A table stored in fewer scan splits than the cluster has cores (a small
-    file, or one huge row group) would leave most cores idle while its rows
-    are parsed; with ``spread`` such a table is redistributed round-robin
-    over the cores.  Tables with at least as many splits are left as they
-    are, so large inputs never pay for an extra shuffle."""
+    A small table stored in fewer scan splits than the cluster has cores (a
+    small file, or one big row group) would leave most cores idle while its
+    rows are parsed; with ``spread`` such a table is redistributed
+    round-robin over the cores.  Tables with at least as many splits, or
+    larger than ``SPREAD_LIMIT_BYTES``, are left as they are, so large
+    inputs never pay for an extra shuffle."""
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     return spread_out(df) if spread else df
 
 
+# Largest input (estimated as splits x maximum split size) that is worth
+# redistributing; bigger inputs keep their splits rather than pay a shuffle.
+SPREAD_LIMIT_BYTES = 16 * 1024**3
+
+
 def spread_out(df: DataFrame) -> DataFrame:
     """Redistribute ``df`` round-robin over the cluster's cores when it has
-    fewer partitions than cores (see :func:`read_table`); otherwise return
-    it unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    fewer partitions than cores and is small (see :func:`read_table`);
+    otherwise return it unchanged."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    n = df.rdd.getNumPartitions()
+    split_bytes = _size_conf(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    if n < cores and n * split_bytes <= SPREAD_LIMIT_BYTES:
         return df.repartition(cores)
     return df
 
 
+def _size_conf(value: str) -> int:
+    """Bytes of a Spark size setting such as ``134217728``, ``128m`` or ``1g``."""
+    v = value.strip().lower().rstrip("b")
+    units = {"k": 1024, "m": 1024**2, "g": 1024**3, "t": 1024**4}
+    if v and v[-1] in units:
+        return int(float(v[:-1]) * units[v[-1]])
+    return int(v)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared
     folder (the data is written, so it survives the loss of executors)."""
