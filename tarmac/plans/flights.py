@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import connections as conn
 from tarmac.operators import fares
 from tarmac.operators import quality
-from tarmac.session import read_table, run_dir
+from tarmac.session import checkpointed, read_table, run_dir
 from tarmac.sources import flights as src
 from tarmac.sources.results import read_tsv, write_tsv
 
@@ -153,7 +153,9 @@ def top_carrier_fare_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fares.fare_history(valid(spark, data_dir))
+    """Both the active carriers and the history rows come from the valid
+    flights, which are parsed once and checkpointed for the two reads."""
+    return fares.fare_history(checkpointed(valid(spark, data_dir)))
 
 
 def fare_model_fits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +211,9 @@ def missed_connections_by_airport(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def carrier_year_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = valid(spark, data_dir)
+    """Statistics and connection counts are two branches over the valid
+    flights, which are parsed once and checkpointed for both."""
+    v = checkpointed(valid(spark, data_dir))
     timeline = conn.flight_timeline(quality.connectable_flights(v))
     by_carrier = conn.missed_by_carrier(conn.flight_movements(timeline))
     return conn.carrier_year_scorecard(v, by_carrier)
