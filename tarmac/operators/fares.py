@@ -89,6 +89,12 @@ def active_carriers(valid: DataFrame, active_year: int = ACTIVE_YEAR) -> DataFra
     return valid.filter(F.col("year") == active_year).select("carrier").distinct()
 
 
+def active_carrier_flights(valid: DataFrame, active_year: int = ACTIVE_YEAR) -> DataFrame:
+    """All flights, of every year, of the carriers active in ``active_year``
+    (a semi join with the small active-carrier set)."""
+    return valid.join(active_carriers(valid, active_year), "carrier", "left_semi")
+
+
 def monthly_mean_fares(valid: DataFrame, active_year: int = ACTIVE_YEAR) -> DataFrame:
     """Mean price per active carrier and month of year, all years pooled.
 

@@ -39,6 +39,29 @@ def parse_edges(adjacency_lines: DataFrame) -> DataFrame:
     )
 
 
+def relax_distances(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """One relaxation hop over a (node, dist, prev) state.
+
+    Every reached node offers ``dist + 1`` to its out-neighbours; a node
+    takes the lowest offer (smallest offering node on a tie) only when it is
+    strictly better than its distance, and nodes seen only as neighbours
+    join the state.  The offers are reduced per node before the merge (a
+    full outer join with the state)."""
+    offers = (
+        state.filter(F.col("dist").isNotNull())
+        .join(edges, state["node"] == edges["src"])
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.min(F.struct((F.col("dist") + 1).alias("d"), F.col("src").alias("p"))).alias("best"))
+    )
+    merged = state.join(offers, "node", "full_outer")
+    better = F.col("best.d").isNotNull() & (F.col("dist").isNull() | (F.col("best.d") < F.col("dist")))
+    return merged.select(
+        "node",
+        F.when(better, F.col("best.d")).otherwise(F.col("dist")).cast("int").alias("dist"),
+        F.when(better, F.col("best.p")).otherwise(F.col("prev")).alias("prev"),
+    )
+
+
 def hop_distances(
     edges: DataFrame,
     source: str,

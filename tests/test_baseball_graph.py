@@ -121,3 +121,14 @@ def test_edges_and_distances_match_python(spark, which):
         assert all((a[1], b[1]) in edges for a, b in zip(path, path[1:]))
     else:
         assert path == []
+
+
+def test_relax_distances_steps(spark):
+    edges = _edges(spark, ["a b c", "b d", "c d", "d a"])
+    state = spark.createDataFrame([("a", 0, None)], "node string, dist int, prev string")
+    one = g.relax_distances(state, edges)
+    assert sorted(map(tuple, one.collect())) == [("a", 0, None), ("b", 1, "a"), ("c", 1, "a")]
+    two = g.relax_distances(one, edges)
+    assert sorted(map(tuple, two.collect())) == [("a", 0, None), ("b", 1, "a"), ("c", 1, "a"), ("d", 2, "b")]
+    # The offer back to 'a' (distance 3) is not better: the state is stable.
+    assert sorted(map(tuple, g.relax_distances(two, edges).collect())) == sorted(map(tuple, two.collect()))

@@ -169,3 +169,10 @@ def test_approx_median_rank_error(spark):
             assert abs(r - math.ceil(n / 2)) <= 0.01 * n or any(
                 abs(k - math.ceil(n / 2)) <= 0.01 * n for k in range(sum(1 for p in prices if p < v) + 1, r + 1)
             )
+
+
+def test_active_carrier_flights_keeps_all_years(spark):
+    rows = [("AA", 2013, 1, 1.0, "f", 1, 1, 1.0), ("AA", 2015, 1, None, "f", 2, 1, 1.0),
+            ("BB", 2014, 1, 1.0, "f", 3, 1, 1.0), ("CC", None, 1, 1.0, "f", 4, 1, 1.0)]
+    got = sorted(r["line_no"] for r in fares.active_carrier_flights(_valid(spark, rows)).collect())
+    assert got == [1, 2]
