@@ -72,42 +72,37 @@ def hop_distances(
     predecessor among the nodes one hop closer; the source has distance 0
     and no predecessor.  ``max_rounds`` optionally bounds the search depth.
 
-    Each round joins the frontier with the edge list.  The frontier's row
-    count is known from the previous round; up to ``broadcast_limit`` rows it
-    is broadcast, so the edge list is only scanned (a hub's many out-edges
-    stay spread over all scan tasks); a larger frontier is joined with a
-    shuffle, where adaptive execution splits skewed partitions.  Offers are
-    reduced to one (node, smallest predecessor) per task before the shuffle,
-    so a node with many in-edges is no hot key, and only then are nodes
-    already reached removed.  Each round's new frontier and the narrow set
-    of reached names are checkpointed."""
+    Each round joins the frontier (the nodes reached in the previous round)
+    with the edge list.  The frontier's row count is known from the previous
+    round; up to ``broadcast_limit`` rows it is broadcast, so the edge list
+    is only scanned (a hub's many out-edges stay spread over all scan
+    tasks); a larger frontier is joined with a shuffle, where adaptive
+    execution splits skewed partitions.  Offers are reduced to one (node,
+    smallest predecessor) per task before the shuffle, so a node with many
+    in-edges is no hot key, and only then are nodes already reached removed.
+    The reached table is checkpointed every round and the next frontier is
+    read back from it."""
     spark = edges.sparkSession
     edges = checkpointed(edges.select("src", "dst"))
-    seed = checkpointed(spark.createDataFrame([(source, 0, None)], "node string, dist int, prev string"))
-    layers = [seed]
-    reached = seed.select("node")
+    reached = checkpointed(spark.createDataFrame([(source, 0, None)], "node string, dist int, prev string"))
     size, dist = 1, 0
     while max_rounds is None or dist < max_rounds:
-        frontier = layers[-1].select(F.col("node").alias("src"))
+        frontier = reached.filter(F.col("dist") == dist).select(F.col("node").alias("src"))
         if size <= broadcast_limit:
             frontier = F.broadcast(frontier)
         offers = edges.join(frontier, "src").select(F.col("dst").alias("node"), F.col("src").alias("prev"))
-        fresh = checkpointed(
+        fresh = (
             offers.groupBy("node")
             .agg(F.min("prev").alias("prev"))
-            .join(reached, "node", "left_anti")
+            .join(reached.select("node"), "node", "left_anti")
             .select("node", F.lit(dist + 1).alias("dist"), "prev")
         )
-        size = fresh.count()
+        reached = checkpointed(reached.unionByName(fresh))
+        size = reached.filter(F.col("dist") == dist + 1).count()
         if size == 0:
             break
-        layers.append(fresh)
-        reached = checkpointed(reached.unionByName(fresh.select("node")))
         dist += 1
-    result = layers[0]
-    for layer in layers[1:]:
-        result = result.unionByName(layer)
-    return result
+    return reached
 
 
 def shortest_path(distances: DataFrame, source: str, target: str) -> DataFrame:
