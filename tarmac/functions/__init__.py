@@ -1,0 +1 @@
+"""Column expressions: strict parsing, clock arithmetic, tokenizing, statistics."""
