@@ -123,3 +123,37 @@ def test_holdout_accuracy_not_below_majority(spark):
         F.sum(F.col("majority_accuracy") * F.col("n_test")).alias("majority"),
     ).first()
     assert r["correct"] >= r["majority"]
+
+
+def _shuffled_parts(table_path, out_dir, parts, seed=5):
+    """Write a table's rows in shuffled order as ``parts`` files, so that
+    records arrive late relative to later flights."""
+    import numpy as np
+
+    t = pq.read_table(table_path)
+    order = np.random.default_rng(seed).permutation(t.num_rows)
+    t = t.take(order)
+    step = (t.num_rows + parts - 1) // parts
+    out_dir.mkdir()
+    for i in range(parts):
+        pq.write_table(t.slice(i * step, step), out_dir / f"part-{i}.parquet")
+
+
+def test_connection_and_fare_streams_equal_batch(spark, tmp_path):
+    import os
+
+    from conftest import DATA_ROOT
+    from tarmac.operators import connections as conn
+
+    # The smallest tables hold no connection; the next size holds a few dozen.
+    data_dir = os.path.join(DATA_ROOT, "sf0.01")
+    _shuffled_parts(f"{data_dir}/flight_lines.parquet", tmp_path / "lines", 4)
+    out, ckpt = str(tmp_path / "c"), str(tmp_path / "cck")
+    sf.missed_connections_stream(file_stream(spark, str(tmp_path / "lines")), out, ckpt)
+    expected = conn.missed_by_carrier(fplans.movements(spark, data_dir)).collect()
+    assert sum(r["connections"] for r in expected) > 0
+    assert_same_rows(sf.missed_connections_result(spark, out), expected)
+
+    out, ckpt = str(tmp_path / "f"), str(tmp_path / "fck")
+    sf.monthly_fares_stream(file_stream(spark, str(tmp_path / "lines")), out, ckpt)
+    assert_same_rows(sf.monthly_fares_result(spark, out), fplans.monthly_mean_fares(spark, data_dir).collect())
