@@ -115,9 +115,9 @@ def top_hits_per_at_bat(
     """The ``k`` highest hits-per-at-bat ratios with given names.
 
     ``hits='pitching'`` divides the hits *allowed* of every pitching row by
-    the at-bats of every batting row of the same player-season, which is
-    what the original report ranked; ``hits='batting'`` uses the batter's
-    own hits.  Names are attached before ranking, so players without a
+    the at-bats of every batting row of the same player-season (the legacy
+    "batting average" ranking); ``hits='batting'`` uses the batter's own
+    hits.  Names are attached before ranking, so players without a
     person row cannot take a place."""
     b = drop_header_rows(batting).select(
         F.col("playerID").alias("player_id"),

@@ -268,7 +268,7 @@ def evaluate(labelled: DataFrame) -> DataFrame:
 
 
 def evaluate_legacy(labelled: DataFrame) -> DataFrame:
-    """The original evaluator's counts: a delayed flight predicted on time
+    """Legacy confusion counts: a delayed flight predicted on time
     counts as a false positive and anything else as a true positive; an
     on-time flight predicted delayed is a false negative and anything else a
     true negative; unlabelled rows are true negatives."""
