@@ -74,7 +74,8 @@ def validate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
         .write.partitionBy("status")
         .parquet(out)
     )
-    return spark.read.parquet(f"{out}/status=valid").drop("rule")
+    names = [name for name, _ in quality.VALID_COLUMNS]
+    return spark.read.parquet(out).filter(F.col("status") == "valid").select(*names)
 
 
 def flight_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
