@@ -58,7 +58,7 @@ def tokens(line, mode: str) -> Column:
             .otherwise(runs)
         )
     if mode == "space":
-        trimmed = F.regexp_replace(line, " +$", "")
+        trimmed = F.regexp_replace(line, r" +\z", "")
         return (
             F.when(line == "", empty_token)
             .when(trimmed == "", F.array().cast("array<string>"))

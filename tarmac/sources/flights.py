@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 # that every field starts with a separator and no match is empty: a quoted
 # field (doubled quotes allowed, possibly unterminated at the end of the
 # line) or an unquoted run without commas.  Possessive quantifiers keep the
-# Java regex engine from recursing per character on long quoted texts.
-CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"|$)|[^,]*+)'
+# Java regex engine from recursing per character on long quoted texts; \z is
+# the very end of the text.
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"|\z)|[^,]*+)'
 
 # Number of fields in a well-formed on-time record.
 ON_TIME_WIDTH = 110
@@ -81,7 +82,7 @@ def unquote(token: Column) -> Column:
     """Field text of a raw token: surrounding quotes removed, doubled quotes
     collapsed.  An unterminated quoted token loses only its opening quote."""
     return F.when(
-        token.startswith(F.lit('"')), F.regexp_replace(token, r'^"|"$|"(")', "$1")
+        token.startswith(F.lit('"')), F.regexp_replace(token, r'^"|"\z|"(")', "$1")
     ).otherwise(token)
 
 

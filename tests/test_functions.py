@@ -111,3 +111,60 @@ def test_scan_csv_table_drops_headers(spark, tmp_path):
     (tmp_path / "c" / "1.csv").write_text("playerID,yearID\na,1990\nplayerID,yearID\nb,1991\n")
     got = sorted(tuple(r) for r in scan_csv_table(spark, str(tmp_path / "c"), ["playerID", "yearID"]).collect())
     assert got == [("a", "1990"), ("b", "1991")]
+
+
+def _py_words(s):
+    import re
+
+    return [w for w in re.split(r"[ \t\n\r\f]+", s) if w]
+
+
+def _py_regex(s):
+    import re
+
+    if s == "":
+        return [""]
+    parts = re.split(r"[ \t\n\x0b\f\r]+", s)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def _py_space(s):
+    if s == "":
+        return [""]
+    parts = s.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def _py_lines(s):
+    parts = s.split("\n")
+    if len(parts) > 1 and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_tokenizers_match_python_definitions(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    samples = []
+
+    # Generated strings over separators and a few letters, including é.
+    @settings(max_examples=300, suppress_health_check=list(HealthCheck), database=None)
+    @given(st.text(alphabet=" \t\n\r\f\x0babé", max_size=12))
+    def collect(s):
+        samples.append(s)
+
+    collect()
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = df.select(
+        "s", tokens("s", "words"), tokens("s", "regex"), tokens("s", "space"), split_lines("s")
+    ).collect()
+    for s, words, regex, space, lines in got:
+        assert words == _py_words(s), repr(s)
+        assert regex == _py_regex(s), repr(s)
+        assert space == _py_space(s), repr(s)
+        assert lines == _py_lines(s), repr(s)
