@@ -168,3 +168,34 @@ def test_tokenizers_match_python_definitions(spark):
         assert regex == _py_regex(s), repr(s)
         assert space == _py_space(s), repr(s)
         assert lines == _py_lines(s), repr(s)
+
+
+def test_csv_split_round_trips_python_csv(spark):
+    import csv
+    import io
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    lines = []
+
+    # Generated fields with commas, quotes, spaces and letters.
+    @settings(max_examples=300, suppress_health_check=list(HealthCheck), database=None)
+    @given(
+        st.lists(st.text(alphabet='ab ,"é', max_size=6), min_size=1, max_size=6),
+        st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+    )
+    def collect(fields, quoting):
+        out = io.StringIO()
+        csv.writer(out, quoting=quoting, lineterminator="").writerow(fields)
+        lines.append((out.getvalue(), fields))
+
+    collect()
+    df = spark.createDataFrame([(line,) for line, _ in lines], "line string")
+    f = csv_fields("line")
+    got = df.select(F.size(f).alias("n"), *[field(f, i).alias(f"c{i}") for i in range(6)]).collect()
+    for (line, expected), row in zip(lines, got):
+        if expected == [""]:
+            continue  # a lone empty field is written as an empty line
+        assert row["n"] == len(expected), line
+        assert list(row)[1 : 1 + len(expected)] == expected, line
