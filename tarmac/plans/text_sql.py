@@ -52,6 +52,32 @@ SELECT CASE WHEN regexp_matches(word, '^[a-z]') THEN 'lower' WHEN regexp_matches
 
 FIRST_LINE = """SELECT doc_id, string_split(text, chr(10))[1] AS line FROM documents ORDER BY doc_id LIMIT 1"""
 
+LINE_TOKENS = f"""WITH {_LINES}, modes AS (
+  SELECT doc_id, line_no, 'words' AS mode, regexp_extract_all(line, '[^ \\t\\n\\r\\f]+') AS t FROM lines
+  UNION ALL
+  SELECT doc_id, line_no, 'regex',
+    CASE WHEN line = '' THEN ['']
+         WHEN regexp_matches(line, '^[ \\t\\n\\x0B\\f\\r]') AND len(regexp_extract_all(line, '[^ \\t\\n\\x0B\\f\\r]+')) > 0
+           THEN list_concat([''], regexp_extract_all(line, '[^ \\t\\n\\x0B\\f\\r]+'))
+         ELSE regexp_extract_all(line, '[^ \\t\\n\\x0B\\f\\r]+') END
+  FROM lines
+  UNION ALL
+  SELECT doc_id, line_no, 'space',
+    CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+      ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END
+  FROM lines
+)
+SELECT mode, doc_id, line_no::INTEGER AS line_no, i::INTEGER AS pos, t[i] AS word
+FROM modes, range(1, len(t) + 1) r(i)"""
+
+VOCABULARY_BY_INITIAL = f"""WITH {_REGEX_TOKENS}, distinct_words AS (SELECT DISTINCT word FROM words), classed AS (
+  SELECT word, CASE WHEN regexp_matches(word, '^[a-z]') THEN 'lower' WHEN regexp_matches(word, '^[A-Z]') THEN 'upper'
+    ELSE 'other' END AS class FROM distinct_words
+)
+SELECT class, count(*)::BIGINT AS n_words,
+  list_sort(list(DISTINCT substr(word, 1, 1)) FILTER (length(word) > 0)) AS initials
+FROM classed GROUP BY class"""
+
 # Query name to reference SQL.
 TEXT_REFERENCE_SQL = {
     "word_count": WORD_COUNT,
@@ -63,4 +89,6 @@ TEXT_REFERENCE_SQL = {
     "vocabulary_by_length": VOCABULARY_BY_LENGTH,
     "routed_vocabulary": ROUTED_VOCABULARY,
     "first_line": FIRST_LINE,
+    "line_tokens": LINE_TOKENS,
+    "vocabulary_by_initial": VOCABULARY_BY_INITIAL,
 }
