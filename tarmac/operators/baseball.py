@@ -152,14 +152,29 @@ def build_player_index(appearances: DataFrame) -> DataFrame:
     """Each player's appearances as (year, team) entries, duplicates kept,
     sorted by year then team.
 
-    A player's list is bounded by the length of a career, so collecting it
-    per key is safe; the aggregation is partial before the shuffle."""
-    entry = F.struct(strict_int("yearID").alias("year"), F.col("teamID").alias("team"))
-    return (
+    Rows are first counted per (player, year, team), so repeated rows never
+    travel through the shuffle: each player's list is built from distinct
+    seasons and teams with their counts (bounded by a career), and the
+    repeats are expanded only in the output row."""
+    counted = (
         drop_header_rows(appearances)
-        .groupBy(F.col("playerID").alias("player_id"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .groupBy(
+            F.col("playerID").alias("player_id"),
+            strict_int("yearID").alias("year"),
+            F.col("teamID").alias("team"),
+        )
+        .agg(F.count(F.lit(1)).cast("int").alias("n"))
+    )
+    seasons = counted.groupBy("player_id").agg(
+        F.sort_array(F.collect_list(F.struct("year", "team", "n"))).alias("seasons")
+    )
+    entries = F.flatten(
+        F.transform(
+            "seasons",
+            lambda x: F.array_repeat(F.struct(x["year"].alias("year"), x["team"].alias("team")), x["n"]),
+        )
     )
+    return seasons.select("player_id", entries.alias("entries"))
 
 
 def lookup_player(index: DataFrame, player_id: str) -> DataFrame:

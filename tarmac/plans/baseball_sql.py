@@ -85,6 +85,11 @@ UNION ALL SELECT 'salaries', count(*), count(*) FILTER (yearID = 'yearID'), coun
 UNION ALL SELECT 'appearances', count(*), count(*) FILTER (yearID = 'yearID'), count(*) - count(*) FILTER (yearID = 'yearID') FROM appearances
 UNION ALL SELECT 'hall_of_fame', count(*), count(*) FILTER (playerID = 'playerID'), count(*) - count(*) FILTER (playerID = 'playerID') FROM hall_of_fame"""
 
+BUILD_PLAYER_INDEX = f"""WITH {_CLEAN}
+SELECT playerID AS player_id,
+  list_sort(list({{'year': {_int('yearID')}, 'team': teamID}}), 'ASC', 'NULLS FIRST') AS entries
+FROM app GROUP BY playerID"""
+
 # Query name to reference SQL.
 BASEBALL_REFERENCE_SQL = {
     "hall_of_fame_players": HALL_OF_FAME_PLAYERS,
@@ -95,4 +100,5 @@ BASEBALL_REFERENCE_SQL = {
     "top_hits_per_at_bat": TOP_HITS_PER_AT_BAT,
     "top_batting_average": TOP_BATTING_AVERAGE,
     "load_baseball_tables": LOAD_BASEBALL_TABLES,
+    "build_player_index": BUILD_PLAYER_INDEX,
 }

@@ -46,6 +46,8 @@ def duck(sql: str, data_dir: str) -> list[tuple]:
 
 
 def _plain(v):
+    if isinstance(v, dict):
+        return tuple(_plain(x) for x in v.values())
     if isinstance(v, (list, tuple)) or hasattr(v, "asDict"):
         return tuple(_plain(x) for x in v)
     return v
