@@ -199,3 +199,11 @@ def test_csv_split_round_trips_python_csv(spark):
             continue  # a lone empty field is written as an empty line
         assert row["n"] == len(expected), line
         assert list(row)[1 : 1 + len(expected)] == expected, line
+
+
+def test_command_line_lists_every_job():
+    from tarmac.__main__ import jobs
+
+    names = set(jobs())
+    assert {"validate_flights", "monthly_median_fares", "hop_distances", "streaming_word_count"} <= names
+    assert len(names) >= 69
