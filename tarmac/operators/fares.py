@@ -12,10 +12,10 @@ Design notes for large inputs:
   back as a small per-carrier table.  Spark's adaptive execution broadcasts
   that table only when its measured size is small, and falls back to a
   shuffle join otherwise.
-* Exact medians never hold a group's rows in memory: prices are first
-  counted per (carrier, month, price), fully distributed, and the middle
-  ranks are then found with a running sum over the distinct prices, which
-  Spark's window operator can spill to disk.
+* Exact medians never hold a group in one task: prices are counted per
+  (carrier, month, price), the counts are range-partitioned so a busy group
+  spans several partitions, and ranks come from per-partition running sums
+  plus offsets computed on a small per-partition summary.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import checkpointed
+
 ACTIVE_YEAR = 2015
 # Points at which fare models are evaluated (miles or minutes).
 PREDICTION_POINTS = (100.0, 500.0, 1000.0)
@@ -115,20 +117,50 @@ def _value_at_rank(rank: Column) -> Column:
 def _monthly_ranks(valid: DataFrame, active_year: int) -> DataFrame:
     """Lower and upper middle price per active carrier and month.
 
-    Rows are first counted per (carrier, month, price), fully distributed.
-    The distinct prices of a group are then ranked with a running count (a
-    window the engine can spill); only the rows covering the two middle
-    ranks, plus the carrier's non-fare group that carries its active flag,
-    reach the final per-month aggregate."""
+    Exact order statistics without holding any group in one task:
+
+    1. rows are counted per (carrier, month, price), fully distributed;
+    2. the counts are range-partitioned on (carrier, month, price), so each
+       partition holds one contiguous slice of the global order and a busy
+       group spans several partitions;
+    3. per partition and group the row counts are summed (a small table),
+       and a window over that table gives each slice the number of the
+       group's rows in earlier slices;
+    4. inside each slice a running count plus that offset is the rank of
+       every distinct price, and only the prices covering the two middle
+       ranks are kept.
+
+    The sliced counts are checkpointed: it cuts the lineage and fixes each
+    row's slice for the two reads.
+
+    The carrier's non-fare rows (month NULL) ride along to carry the
+    active-year flag."""
     counts = valid.groupBy("carrier", _fare_month().alias("month"), _fare_price().alias("price")).agg(
         F.count(F.lit(1)).alias("cnt"), F.max(_in_active_year(active_year)).alias("act")
     )
+    # The slice number is stored with each row (a checkpoint in the shared
+    # folder), so both uses below see the same slices.
+    sliced = checkpointed(
+        counts.repartitionByRange("carrier", "month", "price").withColumn("slice", F.spark_partition_id())
+    )
+    per_slice = sliced.groupBy("carrier", "month", "slice").agg(
+        F.sum("cnt").alias("slice_n"), F.max("act").alias("slice_act")
+    )
     group = Window.partitionBy("carrier", "month")
-    running = group.orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        per_slice.withColumn("offset", F.coalesce(F.sum("slice_n").over(earlier), F.lit(0)))
+        .withColumn("n", F.sum("slice_n").over(group))
+        .withColumn("group_act", F.max("slice_act").over(group))
+        .drop("slice_n", "slice_act")
+    )
+    in_slice = Window.partitionBy("carrier", "month", "slice").orderBy("price").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     ranked = (
-        counts.withColumn("n", F.sum("cnt").over(group))
-        .withColumn("group_act", F.max("act").over(group))
-        .withColumn("cum", F.sum("cnt").over(running))
+        sliced.withColumn("run", F.sum("cnt").over(in_slice))
+        .join(offsets, ["carrier", "month", "slice"])
+        .withColumn("cum", F.col("offset") + F.col("run"))
     )
     lower = F.floor((F.col("n") + 1) / 2)
     upper = F.floor(F.col("n") / 2) + 1
