@@ -31,14 +31,17 @@ def load_baseball_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hall_of_fame_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ballot rows joined with their person rows."""
     return bb.hall_of_fame_players(_t(spark, data_dir, "hall_of_fame"), _t(spark, data_dir, "players"))
 
 
 def matching_player_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player id once per matching appearance and ballot pair."""
     return bb.matching_player_keys(_t(spark, data_dir, "appearances"), _t(spark, data_dir, "hall_of_fame"))
 
 
 def player_season_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batting rows paired with salary rows of the same player and season."""
     return bb.player_season_pairs(_t(spark, data_dir, "batting"), _t(spark, data_dir, "salaries"))
 
 
@@ -51,16 +54,19 @@ def salary_per_home_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_home_runs_per_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five home runs per dollar."""
     return bb.top_home_runs_per_salary(_t(spark, data_dir, "batting"), _t(spark, data_dir, "salaries"))
 
 
 def top_hits_per_at_bat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five pitching hits allowed per batting at-bat, with given names."""
     return bb.top_hits_per_at_bat(
         _t(spark, data_dir, "batting"), _t(spark, data_dir, "pitching"), _t(spark, data_dir, "players")
     )
 
 
 def top_batting_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five batting averages, with given names."""
     return bb.top_batting_average(_t(spark, data_dir, "batting"), _t(spark, data_dir, "players"))
 
 
@@ -71,6 +77,7 @@ def store_player_index(spark: SparkSession, data_dir: str) -> str:
 
 
 def build_player_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's (year, team) appearances, stored sorted by player."""
     return load_keyed(spark, store_player_index(spark, data_dir))
 
 

@@ -21,11 +21,13 @@ def _features(spark: SparkSession, data_dir: str, keep_year: bool = False) -> Da
 
 
 def model_ready_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records usable for delay models, checked independently of the validation."""
     records = src.ingest_flight_records(read_table(spark, data_dir, "flight_lines"))
     return quality.model_ready_flights(records)
 
 
 def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven numeric features, day-of-month key and arrival-delay label per model-ready flight."""
     return _features(spark, data_dir)
 
 
@@ -38,10 +40,13 @@ def train_and_store(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 
 def train_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One 10-tree random forest per day of month, stored for scoring (key,
+    rows, delayed rows, path)."""
     return train_and_store(spark, data_dir)
 
 
 def scoring_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight key and day of month of every line of the scoring layout."""
     return dl.scoring_flight_keys(read_table(spark, data_dir, "scoring_lines"))
 
 
@@ -63,23 +68,29 @@ def score_with(spark: SparkSession, data_dir: str, models: DataFrame) -> DataFra
 
 
 def score_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction of each flight to score by its day's model; rows that
+    cannot be scored kept as errors."""
     return score_with(spark, data_dir, train_and_store(spark, data_dir))
 
 
 def latest_delay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One label per flight key, the latest one winning."""
     return dl.latest_labels(read_table(spark, data_dir, "delay_labels"))
 
 
 def attach_delay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored flight with its latest label."""
     scored = score_delays(spark, data_dir)
     return dl.attach_labels(scored, latest_delay_labels(spark, data_dir))
 
 
 def evaluate_delay_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix, precision, recall and accuracy."""
     return dl.evaluate(attach_delay_labels(spark, data_dir))
 
 
 def evaluate_delay_predictions_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts under the legacy convention."""
     return dl.evaluate_legacy(attach_delay_labels(spark, data_dir))
 
 

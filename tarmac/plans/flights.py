@@ -79,22 +79,27 @@ def validate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts by outcome: wrong width, first failed rule, or valid."""
     return quality.rule_failure_counts(flight_lines(spark, data_dir))
 
 
 def ingest_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines read, lines of the right width, valid records."""
     return quality.stage_counts(flight_lines(spark, data_dir))
 
 
 def connectable_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid flights that flew, with a two-letter carrier, a real date and actual clock times."""
     return quality.connectable_flights(valid(spark, data_dir))
 
 
 def flight_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled and actual clock differences and implied time-zone offsets per record."""
     return quality.clock_offsets(records(spark, data_dir))
 
 
 def model_ready_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records usable for delay models, checked independently of the validation."""
     return quality.model_ready_flights(records(spark, data_dir))
 
 
@@ -111,6 +116,8 @@ def monthly_mean_fares_to(spark: SparkSession, data_dir: str, path: str) -> str:
 
 
 def monthly_mean_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per active carrier and month (all years pooled) with the
+    carrier's fare-row total; written as tab-separated part files."""
     path = monthly_mean_fares_to(spark, data_dir, run_dir(spark, "monthly_mean_fares"))
     return read_tsv(spark, path, MONTHLY_FILE_SCHEMA).select(
         "carrier", "month", "mean_price", "total_flights"
@@ -126,18 +133,22 @@ def reload_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_median_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median price per active carrier and month."""
     return fares.monthly_median_fares(valid(spark, data_dir))
 
 
 def monthly_upper_median_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upper median (sorted value at position n/2) per active carrier and month."""
     return fares.monthly_upper_median_fares(valid(spark, data_dir))
 
 
 def approx_monthly_median_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median from a mergeable quantile sketch, with bounded rank error."""
     return fares.approx_monthly_median_fares(valid(spark, data_dir))
 
 
 def busiest_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten active carriers with most fare rows, ranked."""
     return fares.busiest_carriers(valid(spark, data_dir))
 
 
@@ -160,22 +171,28 @@ def fare_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_model_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares price models per carrier on distance and on elapsed time
+    (n, slope, intercept, r2)."""
     return fares.model_fits(fares.fit_statistics_from_valid(valid(spark, data_dir)))
 
 
 def fare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted price with a 95% prediction interval at 100, 500 and 1000 miles."""
     return fares.predictions(fares.fit_statistics_from_valid(valid(spark, data_dir)))
 
 
 def cheapest_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier with the lowest summed fitted price of the distance model."""
     return fares.cheapest_carrier(fare_model_fits(spark, data_dir), "distance")
 
 
 def cheapest_carrier_by_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ranking with the elapsed-time model."""
     return fares.cheapest_carrier(fare_model_fits(spark, data_dir), "elapsed")
 
 
 def compare_fare_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean slope and unexplained variance per predictor, and which explains price better."""
     return fares.compare_predictors(fare_model_fits(spark, data_dir))
 
 
@@ -183,22 +200,28 @@ def compare_fare_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled and actual departure and arrival as local minutes since 1970."""
     return conn.flight_timeline(quality.connectable_flights(valid(spark, data_dir)))
 
 
 def flight_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight as a departure at its origin and an arrival at its destination."""
     return movements(spark, data_dir)
 
 
 def flight_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every same-carrier arrival-departure pair 30-360 minutes apart at one
+    airport, with its missed flag."""
     return conn.flight_connections(movements(spark, data_dir))
 
 
 def missed_connections_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections and missed connections per carrier and year (0, 0 when none)."""
     return conn.missed_by_carrier(movements(spark, data_dir))
 
 
 def missed_connections_reversed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts with departures followed by arrivals."""
     return conn.missed_by_carrier(movements(spark, data_dir), reverse=True)
 
 
@@ -229,4 +252,5 @@ def airport_movement_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections, missed connections and missed share per arrival airport and hour."""
     return conn.hub_connection_counts(movements(spark, data_dir))

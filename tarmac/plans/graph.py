@@ -12,14 +12,17 @@ DEFAULT_TARGET = "hub05"
 
 
 def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct directed edges from the adjacency lines."""
     return g.parse_edges(read_table(spark, data_dir, "adjacency_lines"))
 
 
 def hop_distances(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Fewest hops from a source to every reachable node, with a predecessor."""
     return g.hop_distances(graph_edges(spark, data_dir), source)
 
 
 def shortest_path(
     spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE, target: str = DEFAULT_TARGET
 ) -> DataFrame:
+    """The hop path between two nodes, ties broken by the smallest predecessor."""
     return g.shortest_path(hop_distances(spark, data_dir, source), source, target)

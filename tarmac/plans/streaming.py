@@ -25,24 +25,28 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def streaming_flight_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records and quarantine maintained over a stream of on-time lines."""
     out = run_dir(spark, "streaming_flight_validation")
     sf.validate_stream(_stream(spark, data_dir, "flight_lines"), out, f"{out}/_checkpoint")
     return sf.read_valid(spark, out)
 
 
 def streaming_monthly_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean fares maintained over a stream, late records included."""
     out = run_dir(spark, "streaming_monthly_fares")
     sf.monthly_fares_stream(_stream(spark, data_dir, "flight_lines"), out, f"{out}/_checkpoint")
     return sf.monthly_fares_result(spark, out)
 
 
 def streaming_missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connection counts maintained over a stream, late records included."""
     out = run_dir(spark, "streaming_missed_connections")
     sf.missed_connections_stream(_stream(spark, data_dir, "flight_lines"), out, f"{out}/_checkpoint")
     return sf.missed_connections_result(spark, out)
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running word counts over a stream of documents."""
     out = run_dir(spark, "streaming_word_count")
     st.word_count_stream(_stream(spark, data_dir, "documents"), out, f"{out}/_checkpoint")
     return st.word_count_result(spark, out)

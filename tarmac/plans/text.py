@@ -28,14 +28,17 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shell_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every token when lines are split at single spaces."""
     return tx.word_counts(tx.line_tokens(lines(spark, data_dir), "space"))
 
 
 def word_count_lookup(spark: SparkSession, data_dir: str, word: str = "the") -> DataFrame:
+    """One word's count."""
     return tx.lookup_word(shell_word_count(spark, data_dir), word)
 
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of every line in the three tokenizing modes, with positions."""
     return tx.all_mode_tokens(lines(spark, data_dir))
 
 
@@ -65,22 +68,27 @@ def routed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def round_robin_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per position bucket (line number modulo 3)."""
     return tx.round_robin_counts(lines(spark, data_dir))
 
 
 def line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per source and in total."""
     return tx.line_counts(lines(spark, data_dir, keep=("source",)), "source")
 
 
 def text_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, tokens and distinct words."""
     return tx.stage_counts(lines(spark, data_dir), "regex")
 
 
 def first_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first line of the first document."""
     return tx.first_line(documents(spark, data_dir))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct words."""
     return tx.approx_vocabulary_size(tx.text_tokens(documents(spark, data_dir), "words"))
 
 
