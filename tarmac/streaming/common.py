@@ -42,18 +42,23 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     writer.parquet(batch_path(root, batch_id))
 
 
-def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything available now with ``handler`` per micro-batch and
-    stop; a later call with the same checkpoint resumes where it ended."""
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_to_end(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
+):
+    """Run ``handler`` on every micro-batch of ``stream``.
+
+    By default everything available now is processed and the call returns
+    when it is done; a later call with the same checkpoint resumes where it
+    ended.  With ``every`` (for example ``"1 minute"``) the stream keeps
+    running on that trigger and the running query is returned."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return None
 
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:

@@ -43,9 +43,10 @@ def _classified_typed(lines: DataFrame) -> DataFrame:
     return classified.select("file", "line_no", "rule", *typed)
 
 
-def validate_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> tuple[str, str]:
-    """Validate a stream of raw lines; returns the valid and quarantine roots."""
-    valid_root, quarantine_root = f"{out_dir}/valid", f"{out_dir}/quarantine"
+def validate_stream(stream: DataFrame, out_dir: str, checkpoint: str, every: str | None = None):
+    """Validate a stream of raw lines into ``out_dir`` (see :func:`read_valid`
+    and :func:`read_quarantine`).  Returns the running query when ``every``
+    is given (see :func:`tarmac.streaming.common.run_to_end`)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = _classified_typed(spread_out(batch)).withColumn(
@@ -53,8 +54,7 @@ def validate_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> tuple[s
         )
         write_batch(out, f"{out_dir}/classified", batch_id, partition_by=["status"])
 
-    run_to_end(stream, handle, checkpoint)
-    return valid_root, quarantine_root
+    return run_to_end(stream, handle, checkpoint, every)
 
 
 def read_valid(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -70,7 +70,9 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return table.filter(F.col("status") == "rejected").select("file", "line_no", "rule")
 
 
-def monthly_fares_stream(stream: DataFrame, out_dir: str, checkpoint: str, active_year: int = fares.ACTIVE_YEAR) -> None:
+def monthly_fares_stream(
+    stream: DataFrame, out_dir: str, checkpoint: str, active_year: int = fares.ACTIVE_YEAR, every: str | None = None
+):
     """Per batch, the partial sums behind the monthly mean fares."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -83,7 +85,7 @@ def monthly_fares_stream(stream: DataFrame, out_dir: str, checkpoint: str, activ
         )
         write_batch(partial, f"{out_dir}/partials", batch_id)
 
-    run_to_end(stream, handle, checkpoint)
+    return run_to_end(stream, handle, checkpoint, every)
 
 
 def monthly_fares_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -97,7 +99,7 @@ def monthly_fares_result(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def missed_connections_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+def missed_connections_stream(stream: DataFrame, out_dir: str, checkpoint: str, every: str | None = None):
     """Per batch: store the batch's movements, then count the connections
     whose later leg (by batch) is in this batch, against stored movements
     within reach in time.  Also records the batch's carrier-years."""
@@ -129,7 +131,7 @@ def missed_connections_stream(stream: DataFrame, out_dir: str, checkpoint: str)
         )
         write_batch(counts.unionByName(zero), counts_root, batch_id)
 
-    run_to_end(stream, handle, checkpoint)
+    return run_to_end(stream, handle, checkpoint, every)
 
 
 def missed_connections_result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -16,11 +16,11 @@ from tarmac.session import spread_out
 from tarmac.streaming.common import read_batches, run_to_end, write_batch
 
 
-def word_count_stream(stream: DataFrame, out_dir: str, checkpoint: str, mode: str = "words") -> None:
+def word_count_stream(stream: DataFrame, out_dir: str, checkpoint: str, mode: str = "words", every: str | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(tx.word_counts(tx.text_tokens(spread_out(batch), mode)), f"{out_dir}/partials", batch_id)
 
-    run_to_end(stream, handle, checkpoint)
+    return run_to_end(stream, handle, checkpoint, every)
 
 
 def word_count_result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -157,3 +157,17 @@ def test_connection_and_fare_streams_equal_batch(spark, tmp_path):
     out, ckpt = str(tmp_path / "f"), str(tmp_path / "fck")
     sf.monthly_fares_stream(file_stream(spark, str(tmp_path / "lines")), out, ckpt)
     assert_same_rows(sf.monthly_fares_result(spark, out), fplans.monthly_mean_fares(spark, data_dir).collect())
+
+
+def test_word_count_stream_keeps_running(spark, tmp_path):
+    landing = tmp_path / "landing"
+    _split_table(f"{SMALL}/documents.parquet", landing, 2, which=[0])
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    query = st.word_count_stream(file_stream(spark, str(landing)), out, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+        _split_table(f"{SMALL}/documents.parquet", landing, 2, which=[1])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(st.word_count_result(spark, out), plans_word_counts(spark))
