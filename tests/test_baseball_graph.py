@@ -132,3 +132,22 @@ def test_relax_distances_steps(spark):
     assert sorted(map(tuple, two.collect())) == [("a", 0, None), ("b", 1, "a"), ("c", 1, "a"), ("d", 2, "b")]
     # The offer back to 'a' (distance 3) is not better: the state is stable.
     assert sorted(map(tuple, g.relax_distances(two, edges).collect())) == sorted(map(tuple, two.collect()))
+
+
+def test_shortest_path_on_the_larger_graph(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from conftest import DATA_ROOT
+    from tarmac.plans import graph as plans
+
+    data_dir = os.path.join(DATA_ROOT, "sf0.1")
+    lines = pq.read_table(f"{data_dir}/adjacency_lines.parquet").column("line").to_pylist()
+    adj, expected = _python_bfs(lines, "hub00")
+    path = sorted(tuple(r) for r in plans.shortest_path(spark, data_dir).collect())
+    assert [step for step, _ in path] == list(range(expected["hub05"][0] + 1))
+    assert path[0][1] == "hub00" and path[-1][1] == "hub05"
+    assert all(b in adj.get(a, ()) for (_, a), (_, b) in zip(path, path[1:]))
+    for step, node in path[1:]:
+        assert expected[node][0] == step
