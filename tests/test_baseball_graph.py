@@ -149,5 +149,8 @@ def test_shortest_path_on_the_larger_graph(spark):
     assert [step for step, _ in path] == list(range(expected["hub05"][0] + 1))
     assert path[0][1] == "hub00" and path[-1][1] == "hub05"
     assert all(b in adj.get(a, ()) for (_, a), (_, b) in zip(path, path[1:]))
-    for step, node in path[1:]:
-        assert expected[node][0] == step
+    chain, node = [], "hub05"
+    while node is not None:
+        chain.append(node)
+        node = expected[node][1]
+    assert [n for _, n in path] == chain[::-1]
