@@ -167,7 +167,8 @@ def top_carrier_fare_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both the active carriers and the history rows come from the valid
     flights, which are parsed once and checkpointed for the two reads."""
-    return fares.fare_history(checkpointed(valid(spark, data_dir)))
+    needed = ["file", "line_no", "carrier", "year", "avg_ticket_price", "actual_elapsed_time", "distance"]
+    return fares.fare_history(checkpointed(valid(spark, data_dir).select(*needed)))
 
 
 def fare_model_fits(spark: SparkSession, data_dir: str) -> DataFrame:
