@@ -207,3 +207,27 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"validate_flights", "monthly_median_fares", "hop_distances", "streaming_word_count"} <= names
     assert len(names) >= 69
+
+
+def test_raw_flight_files_ingest_like_the_table(spark, tmp_path):
+    import gzip
+
+    import pyarrow.parquet as pq
+
+    from conftest import SMALL
+    from tarmac.sources.flights import ingest_flight_records, scan_flight_files
+    from tarmac.sources.text_files import strip_prefix
+
+    table = pq.read_table(f"{SMALL}/flight_lines.parquet").to_pylist()
+    files = {}
+    for row in sorted(table, key=lambda r: (r["file"], r["line_no"])):
+        files.setdefault(row["file"], []).append(row["line"])
+    root = tmp_path / "landing"
+    for name, lines in files.items():
+        path = root / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with gzip.open(path, "wt", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    from_files = strip_prefix(scan_flight_files(spark, f"{root}/*/*/*/*.csv.gz"), "file:" + str(root))
+    from_table = ingest_flight_records(spark.read.parquet(f"{SMALL}/flight_lines.parquet"))
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
