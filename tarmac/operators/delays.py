@@ -92,6 +92,18 @@ def binary_label(c: str) -> Column:
     return F.col(c).cast("double").alias(c + "_d", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
 
 
+def delay_rate_by_route(model_ready: DataFrame) -> DataFrame:
+    """Share of delayed arrivals per origin, destination and month: the
+    baseline a delay model has to beat on each route (one partially
+    aggregated ``groupBy``)."""
+    delayed = F.col("arr_delay") > 0
+    return (
+        model_ready.groupBy("origin_airport_id", "dest_airport_id", "month")
+        .agg(F.count(F.lit(1)).alias("flights"), F.count_if(delayed).alias("delayed"))
+        .withColumn("delayed_share", F.col("delayed") / F.col("flights"))
+    )
+
+
 def _pipeline(trees: int, max_depth: int, max_bins: int, seed: int) -> Pipeline:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
     forest = RandomForestClassifier(

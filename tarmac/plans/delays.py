@@ -26,6 +26,11 @@ def model_ready_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.model_ready_flights(records)
 
 
+def delay_rate_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of delayed arrivals per origin, destination and month."""
+    return dl.delay_rate_by_route(model_ready_flights(spark, data_dir))
+
+
 def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven numeric features, day-of-month key and arrival-delay label per model-ready flight."""
     return _features(spark, data_dir)

@@ -368,6 +368,12 @@ SELECT airport, hour, count(*)::BIGINT AS connections, count(*) FILTER (missed):
   count(*) FILTER (missed) / count(*) AS missed_share
 FROM pairs GROUP BY 1, 2"""
 
+DELAY_RATE_BY_ROUTE = f"""WITH {_MODEL_READY_CTE}
+SELECT origin_airport_id, dest_airport_id, month, count(*)::BIGINT AS flights,
+  count(*) FILTER (arr_delay > 0)::BIGINT AS delayed,
+  count(*) FILTER (arr_delay > 0) / count(*) AS delayed_share
+FROM ready GROUP BY 1, 2, 3"""
+
 # Query name to reference SQL.
 FLIGHT_REFERENCE_SQL = {
     "validate_flights": VALIDATE_FLIGHTS,
@@ -397,6 +403,7 @@ FLIGHT_REFERENCE_SQL = {
     "cheapest_carrier_by_elapsed": CHEAPEST_CARRIER_BY_ELAPSED,
     "compare_fare_predictors": COMPARE_FARE_PREDICTORS,
     "hub_connection_counts": HUB_CONNECTION_COUNTS,
+    "delay_rate_by_route": DELAY_RATE_BY_ROUTE,
     "streaming_flight_validation": VALIDATE_FLIGHTS,
     "incremental_flight_load": VALIDATE_FLIGHTS,
     "streaming_monthly_fares": MONTHLY_MEAN_FARES,
