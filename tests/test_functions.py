@@ -231,3 +231,47 @@ def test_raw_flight_files_ingest_like_the_table(spark, tmp_path):
     from_files = strip_prefix(scan_flight_files(spark, f"{root}/*/*/*/*.csv.gz"), "file:" + str(root))
     from_table = ingest_flight_records(spark.read.parquet(f"{SMALL}/flight_lines.parquet"))
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
+
+
+def _py_strict_int(x):
+    import re
+
+    return int(x) if x is not None and re.fullmatch(r"[+-]?[0-9]+", x) else None
+
+
+def _py_clock_diff(a, b):
+    def pad(x):
+        return "0" + x if len(x) == 3 else (x if len(x) == 4 else None)
+
+    pa, pb = pad(a), pad(b)
+    if pa is None or pb is None:
+        return None
+    parts = [_py_strict_int(p) for p in (pa[:2], pa[2:], pb[:2], pb[2:])]
+    if None in parts:
+        return None
+    ha, ma, hb, mb = parts
+    raw = (ha - hb) * 60 + ma - mb
+    ia, ib = _py_strict_int(pa), _py_strict_int(pb)
+    return raw if ia is not None and ib is not None and ia > ib else raw + 1440
+
+
+def test_clock_diff_matches_its_definition(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    pairs = []
+
+    # Generated clock texts: digits with occasional signs, letters and blanks.
+    times = st.text(alphabet="0123456789+- a", min_size=0, max_size=5)
+
+    @settings(max_examples=400, suppress_health_check=list(HealthCheck), database=None)
+    @given(times, times)
+    def collect(a, b):
+        pairs.append((a, b))
+
+    collect()
+    df = spark.createDataFrame(pairs, "a string, b string")
+    got = df.select("a", "b", clock_diff("a", "b").alias("d"), strict_int("a").alias("i")).collect()
+    for a, b, d, i in got:
+        assert d == _py_clock_diff(a, b), (a, b)
+        assert i == _py_strict_int(a), a
