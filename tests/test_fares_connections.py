@@ -176,3 +176,32 @@ def test_active_carrier_flights_keeps_all_years(spark):
             ("BB", 2014, 1, 1.0, "f", 3, 1, 1.0), ("CC", None, 1, 1.0, "f", 4, 1, 1.0)]
     got = sorted(r["line_no"] for r in fares.active_carrier_flights(_valid(spark, rows)).collect())
     assert got == [1, 2]
+
+
+def test_exact_medians_with_a_hot_group_across_slices(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    rows, i = [], 0
+    groups = [("AA", 1, 3000), ("AA", 2, 500), ("BB", 1, 700), ("CC", 5, 1)]  # AA-1 holds most rows
+    for carrier, month, n in groups:
+        for p in rng.integers(0, 400, n):  # many repeated prices
+            rows.append((carrier, 2015, month, float(p) / 4, "f", i, 60, 100.0))
+            i += 1
+    v = _valid(spark, rows)
+    # Many small range partitions, not merged, so the big group spans slices.
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, val in settings.items():
+        spark.conf.set(k, val)
+    try:
+        med = {(r[0], r[1]): r[2] for r in fares.monthly_median_fares(v).collect()}
+        upper = {(r[0], r[1]): r[2] for r in fares.monthly_upper_median_fares(v).collect()}
+    finally:
+        for k, val in before.items():
+            spark.conf.set(k, val)
+    for carrier, month, _ in groups:
+        prices = sorted(r[3] for r in rows if r[0] == carrier and r[2] == month)
+        n = len(prices)
+        assert med[(carrier, month)] == (prices[(n - 1) // 2] + prices[n // 2]) / 2
+        assert upper[(carrier, month)] == prices[n // 2]
