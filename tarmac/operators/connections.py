@@ -20,7 +20,7 @@ the data, and adaptive execution splits any remaining skewed partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import clock_minutes
@@ -271,6 +271,26 @@ def airport_movement_log(movements: DataFrame) -> DataFrame:
     )
 
 
+def carrier_on_time_ranking(valid: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Carriers ranked per year by the share of flown flights that arrived
+    less than ``late_minutes`` late; cancellations are counted apart and
+    flights without an arrival delay count as flown but not on time.  The
+    per-(carrier, year) counts are partially aggregated; the ranking window
+    only sees one row per carrier and year."""
+    cancelled = F.coalesce(F.col("cancelled") == 1, F.lit(False))
+    on_time = ~cancelled & F.coalesce(F.col("arr_delay") < late_minutes, F.lit(False))
+    counts = valid.groupBy("year", "carrier").agg(
+        F.count_if(~cancelled).alias("flown"),
+        F.count_if(cancelled).alias("cancelled"),
+        F.count_if(on_time).alias("on_time"),
+    )
+    share = F.when(F.col("flown") > 0, F.col("on_time") / F.col("flown"))
+    order = Window.partitionBy("year").orderBy(F.desc_nulls_last("on_time_share"), "carrier")
+    return counts.withColumn("on_time_share", share).select(
+        "year", F.row_number().over(order).alias("rank"), "carrier", "flown", "cancelled", "on_time", "on_time_share"
+    )
+
+
 def carrier_year_scorecard(valid: DataFrame, by_carrier: DataFrame) -> DataFrame:
     """Flights, cancellations, arrival delays, mean fare and connection
     counts per carrier and year of the valid flights."""

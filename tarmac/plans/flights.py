@@ -255,3 +255,8 @@ def airport_movement_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def hub_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections, missed connections and missed share per arrival airport and hour."""
     return conn.hub_connection_counts(movements(spark, data_dir))
+
+
+def carrier_on_time_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers ranked per year by their share of on-time arrivals."""
+    return conn.carrier_on_time_ranking(valid(spark, data_dir))

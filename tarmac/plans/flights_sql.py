@@ -374,6 +374,18 @@ SELECT origin_airport_id, dest_airport_id, month, count(*)::BIGINT AS flights,
   count(*) FILTER (arr_delay > 0) / count(*) AS delayed_share
 FROM ready GROUP BY 1, 2, 3"""
 
+CARRIER_ON_TIME_RANKING = f"""WITH {VALID_FLIGHTS_CTE}, counts AS (
+  SELECT year, carrier,
+    count(*) FILTER (NOT coalesce(cancelled = 1, false))::BIGINT AS flown,
+    count(*) FILTER (coalesce(cancelled = 1, false))::BIGINT AS cancelled,
+    count(*) FILTER (NOT coalesce(cancelled = 1, false) AND coalesce(arr_delay < 15, false))::BIGINT AS on_time
+  FROM valid GROUP BY 1, 2
+)
+SELECT year, (row_number() OVER (PARTITION BY year ORDER BY
+    CASE WHEN flown > 0 THEN on_time / flown END DESC NULLS LAST, carrier))::INTEGER AS rank,
+  carrier, flown, cancelled, on_time, CASE WHEN flown > 0 THEN on_time / flown END AS on_time_share
+FROM counts"""
+
 # Query name to reference SQL.
 FLIGHT_REFERENCE_SQL = {
     "validate_flights": VALIDATE_FLIGHTS,
@@ -404,6 +416,7 @@ FLIGHT_REFERENCE_SQL = {
     "compare_fare_predictors": COMPARE_FARE_PREDICTORS,
     "hub_connection_counts": HUB_CONNECTION_COUNTS,
     "delay_rate_by_route": DELAY_RATE_BY_ROUTE,
+    "carrier_on_time_ranking": CARRIER_ON_TIME_RANKING,
     "streaming_flight_validation": VALIDATE_FLIGHTS,
     "incremental_flight_load": VALIDATE_FLIGHTS,
     "streaming_monthly_fares": MONTHLY_MEAN_FARES,
