@@ -212,6 +212,22 @@ def approx_monthly_median_fares(
     return with_carrier_totals(groups).select("carrier", "month", "approx_median_price", "total_flights")
 
 
+def route_fare_trend(valid: DataFrame) -> DataFrame:
+    """Mean fare per origin-destination pair and year, with the change from
+    the route's previous year that has fares.  The fare rows are partially
+    aggregated per (route, year); the window over a route's years sees one
+    row per year."""
+    yearly = (
+        valid.filter(is_fare_row())
+        .groupBy("origin", "dest", "year")
+        .agg(F.count(F.lit(1)).alias("flights"), F.avg("avg_ticket_price").alias("mean_price"))
+    )
+    route = Window.partitionBy("origin", "dest").orderBy(F.asc_nulls_first("year"))
+    return yearly.withColumn("change", F.col("mean_price") - F.lag("mean_price").over(route)).select(
+        "origin", "dest", "year", "flights", "mean_price", "change"
+    )
+
+
 def busiest_carriers(valid: DataFrame, k: int = 10, active_year: int = ACTIVE_YEAR) -> DataFrame:
     """The ``k`` active carriers with most fare rows, ties by carrier."""
     top = carrier_summary(valid, active_year).orderBy(F.desc("total_flights"), "carrier").limit(k)

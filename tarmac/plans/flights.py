@@ -260,3 +260,8 @@ def hub_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def carrier_on_time_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers ranked per year by their share of on-time arrivals."""
     return conn.carrier_on_time_ranking(valid(spark, data_dir))
+
+
+def route_fare_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare per route and year with the change from the year before."""
+    return fares.route_fare_trend(valid(spark, data_dir))

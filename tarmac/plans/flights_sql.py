@@ -386,6 +386,14 @@ SELECT year, (row_number() OVER (PARTITION BY year ORDER BY
   carrier, flown, cancelled, on_time, CASE WHEN flown > 0 THEN on_time / flown END AS on_time_share
 FROM counts"""
 
+ROUTE_FARE_TREND = f"""WITH {VALID_FLIGHTS_CTE}, yearly AS (
+  SELECT origin, dest, year, count(*)::BIGINT AS flights, avg(avg_ticket_price) AS mean_price
+  FROM valid WHERE avg_ticket_price >= 0 AND month BETWEEN 1 AND 12 GROUP BY 1, 2, 3
+)
+SELECT origin, dest, year, flights, mean_price,
+  mean_price - lag(mean_price) OVER (PARTITION BY origin, dest ORDER BY year ASC NULLS FIRST) AS change
+FROM yearly"""
+
 # Query name to reference SQL.
 FLIGHT_REFERENCE_SQL = {
     "validate_flights": VALIDATE_FLIGHTS,
@@ -417,6 +425,7 @@ FLIGHT_REFERENCE_SQL = {
     "hub_connection_counts": HUB_CONNECTION_COUNTS,
     "delay_rate_by_route": DELAY_RATE_BY_ROUTE,
     "carrier_on_time_ranking": CARRIER_ON_TIME_RANKING,
+    "route_fare_trend": ROUTE_FARE_TREND,
     "streaming_flight_validation": VALIDATE_FLIGHTS,
     "incremental_flight_load": VALIDATE_FLIGHTS,
     "streaming_monthly_fares": MONTHLY_MEAN_FARES,
