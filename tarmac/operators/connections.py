@@ -272,14 +272,15 @@ def airport_movement_log(movements: DataFrame) -> DataFrame:
 
 
 def carrier_on_time_ranking(valid: DataFrame, late_minutes: int = 15) -> DataFrame:
-    """Carriers ranked per year by the share of flown flights that arrived
-    less than ``late_minutes`` late; cancellations are counted apart and
-    flights without an arrival delay count as flown but not on time.  The
+    """Carriers (two-character codes, as in the connection and model jobs)
+    ranked per year by the share of flown flights that arrived less than
+    ``late_minutes`` late; cancellations are counted apart and flights
+    without an arrival delay count as flown but not on time.  The
     per-(carrier, year) counts are partially aggregated; the ranking window
     only sees one row per carrier and year."""
     cancelled = F.coalesce(F.col("cancelled") == 1, F.lit(False))
     on_time = ~cancelled & F.coalesce(F.col("arr_delay") < late_minutes, F.lit(False))
-    counts = valid.groupBy("year", "carrier").agg(
+    counts = valid.filter(F.length("carrier") == 2).groupBy("year", "carrier").agg(
         F.count_if(~cancelled).alias("flown"),
         F.count_if(cancelled).alias("cancelled"),
         F.count_if(on_time).alias("on_time"),

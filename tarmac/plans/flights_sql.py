@@ -379,7 +379,7 @@ CARRIER_ON_TIME_RANKING = f"""WITH {VALID_FLIGHTS_CTE}, counts AS (
     count(*) FILTER (NOT coalesce(cancelled = 1, false))::BIGINT AS flown,
     count(*) FILTER (coalesce(cancelled = 1, false))::BIGINT AS cancelled,
     count(*) FILTER (NOT coalesce(cancelled = 1, false) AND coalesce(arr_delay < 15, false))::BIGINT AS on_time
-  FROM valid GROUP BY 1, 2
+  FROM valid WHERE length(carrier) = 2 GROUP BY 1, 2
 )
 SELECT year, (row_number() OVER (PARTITION BY year ORDER BY
     CASE WHEN flown > 0 THEN on_time / flown END DESC NULLS LAST, carrier))::INTEGER AS rank,
