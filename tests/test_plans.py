@@ -19,6 +19,9 @@ JOBS = {
     "fare_model_fits": lambda s: flights.fare_model_fits(s, SMALL),
     "salary_pairs": lambda s: baseball.player_season_pairs(s, SMALL),
     "shell_word_count": lambda s: text.shell_word_count(s, SMALL),
+    "route_fare_trend": lambda s: flights.route_fare_trend(s, SMALL),
+    "carrier_on_time_ranking": lambda s: flights.carrier_on_time_ranking(s, SMALL),
+    "hub_connection_counts": lambda s: flights.hub_connection_counts(s, SMALL),
 }
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
