@@ -1,9 +1,7 @@
 """Session-level helpers: where jobs write, and how tables are read.
 
 Jobs that write results, indexes, models or checkpoints put them under the
-shared folder the cluster names in ``spark.checkpoint.dir``.  The setting is
-read from the running session; only when it is unset (a laptop or a test)
-is a private folder created and registered as the checkpoint folder.
+shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -17,21 +15,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for job output and checkpoints."""
+    """The shared folder for job output and checkpoints.
+
+    A session that runs on one machine may leave it unset and gets a
+    temporary folder.  On a cluster each machine would write to a disk of its
+    own, so there a missing setting is an error."""
     sc = spark.sparkContext
-    base = sc.getConf().get(CHECKPOINT_CONF, None)
-    if not base:
-        try:
-            base = spark.conf.get(CHECKPOINT_CONF)
-        except Exception:
-            base = None
+    base = sc.getConf().get(CHECKPOINT_CONF) or spark.conf.get(CHECKPOINT_CONF, "") or sc.getCheckpointDir()
     if not base:
-        current = sc.getCheckpointDir()
-        if current:
-            base = current
-        else:
-            base = tempfile.mkdtemp(prefix="tarmac-")
-            sc.setCheckpointDir(base)
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all machines of the cluster share")
+        base = tempfile.mkdtemp(prefix="tarmac-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base.rstrip("/")
@@ -42,44 +36,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tarmac/{job}/run-{uuid.uuid4().hex}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read the Parquet table ``name`` from a folder of tables.
-
-    A small table stored in fewer scan splits than the cluster has cores (a
-    small file, or one big row group) would leave most cores idle while its
-    rows are parsed; with ``spread`` such a table is redistributed
-    round-robin over the cores.  Tables with at least as many splits, or
-    larger than ``SPREAD_LIMIT_BYTES``, are left as they are, so large
-    inputs never pay for an extra shuffle."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread_out(df) if spread else df
-
-
-# Largest input (estimated as splits x maximum split size) that is worth
-# redistributing; bigger inputs keep their splits rather than pay a shuffle.
-SPREAD_LIMIT_BYTES = 16 * 1024**3
-
-
-def spread_out(df: DataFrame) -> DataFrame:
-    """Redistribute ``df`` round-robin over the cluster's cores when it has
-    fewer partitions than cores and is small (see :func:`read_table`);
-    otherwise return it unchanged."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    n = df.rdd.getNumPartitions()
-    split_bytes = _size_conf(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    if n < cores and n * split_bytes <= SPREAD_LIMIT_BYTES:
-        return df.repartition(cores)
-    return df
-
-
-def _size_conf(value: str) -> int:
-    """Bytes of a Spark size setting such as ``134217728``, ``128m`` or ``1g``."""
-    v = value.strip().lower().rstrip("b")
-    units = {"k": 1024, "m": 1024**2, "g": 1024**3, "t": 1024**4}
-    if v and v[-1] in units:
-        return int(float(v[:-1]) * units[v[-1]])
-    return int(v)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` (a file or a folder of part files) from a
+    folder of tables."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -87,3 +47,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     folder (the data is written, so it survives the loss of executors)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table in the shared folder and read back: later
+    steps start from the files, whose size and statistics Spark knows."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
