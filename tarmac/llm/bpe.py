@@ -13,7 +13,7 @@ import json
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache, lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ WORDS = regex.compile(
 # A lone space between two other characters always starts a new word.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 NEVER = 1 << 40
-PIECE_CACHE = 1_000_000
+PIECE_CACHE = 700_000
 
 
 def byte_letters() -> list[str]:
@@ -137,11 +137,12 @@ class Vocabulary:
             return [w.encode() for w in WORDS.findall(piece)]
         return [piece[a:b].encode() for _, (a, b) in self.cutter.pre_tokenize_str(piece)]
 
-    def encode_pieces(self, pieces: list[str]) -> list[Sequence[int]]:
-        """The token ids of each piece of text, piece by piece."""
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all pieces, and how many each piece has."""
         split = [self.words_of(piece) for piece in pieces]
         known = dict(self.encode_words([w for words in split for w in words]))
-        return [known[words[0]] if len(words) == 1 else [i for w in words for i in known[w]] for words in split]
+        found = [known[words[0]] if len(words) == 1 else [i for w in words for i in known[w]] for words in split]
+        return np.array([*chain.from_iterable(found)], np.int32), np.fromiter(map(len, found), np.int64, len(found))
 
 
 class TextEncoder:
@@ -149,9 +150,10 @@ class TextEncoder:
 
     A piece reaches from one lone space to the next; no token crosses such a
     space, so pieces can be encoded apart.  ``encode_pieces`` gets the pieces
-    not seen before.  At most about ``limit`` pieces are remembered."""
+    not seen before and returns their ids, joined, and each one's number of
+    ids.  At most about ``limit`` pieces are remembered."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[Sequence[int]]], special: dict[str, int], limit: int = PIECE_CACHE):
+    def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], special: dict[str, int], limit: int = PIECE_CACHE):
         self.encode_pieces, self.limit = encode_pieces, limit
         self.special = special
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
@@ -171,15 +173,14 @@ class TextEncoder:
         if not firsts and not laters:
             return
         names = [*firsts, *laters]
-        found = self.encode_pieces([*firsts, *(" " + x for x in laters)])
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        used, pieces = self.used + int(sizes.sum()), self.pieces + len(found)
+        ids, sizes = self.encode_pieces([*firsts, *(" " + x for x in laters)])
+        used, pieces = self.used + len(ids), self.pieces + len(sizes)
         if used > len(self.ids):
             self.ids = np.concatenate([self.ids[: self.used], np.zeros(2 * used - self.used, np.int32)])
         if pieces > len(self.starts):
             more = np.zeros(2 * pieces - self.pieces, np.int64)
             self.starts, self.sizes = (np.concatenate([x[: self.pieces], more]) for x in (self.starts, self.sizes))
-        self.ids[self.used : used] = np.fromiter((i for x in found for i in x), np.int32, used - self.used)
+        self.ids[self.used : used] = ids
         self.starts[self.pieces : pieces] = self.used + np.cumsum(sizes) - sizes
         self.sizes[self.pieces : pieces] = sizes
         for k, name in enumerate(names):
@@ -188,7 +189,14 @@ class TextEncoder:
 
     def _numbers(self, cuts: list[list[str]]) -> np.ndarray:
         """The numbers of all pieces after the first of each cut text."""
-        return np.fromiter(map(self.later.__getitem__, chain.from_iterable(cuts)), np.int64, sum(map(len, cuts)))
+        pieces = [*chain.from_iterable(cuts)]
+        numbers = np.fromiter(map(self.later.get, pieces, repeat(-2)), np.int64, len(pieces))
+        unseen = np.flatnonzero(numbers == -2)
+        if len(unseen):
+            names = [pieces[k] for k in unseen.tolist()]
+            self._learn(set(), set(names))
+            numbers[unseen] = [*map(self.later.__getitem__, names)]
+        return numbers
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and the offset at which each
@@ -208,15 +216,14 @@ class TextEncoder:
             owners = np.array(owner_list)
         cuts = [part.split(" ") for part in parts]
         firsts = [c.pop(0) for c in cuts]
-        self._learn(set(firsts).difference(self.first), set(chain.from_iterable(cuts)).difference(self.later))
         numbers = self._numbers(cuts)
         if len(numbers) and numbers.min() < 0:
             # Some spaces stand beside other white space and belong with it.
             part_of = np.repeat(np.arange(len(cuts)), [len(c) for c in cuts])
             for k in np.unique(part_of[numbers < 0]).tolist():
                 firsts[k], *cuts[k] = LONE_SPACE.split(parts[k])
-            self._learn(set(firsts).difference(self.first), set(chain.from_iterable(cuts)).difference(self.later))
             numbers = self._numbers(cuts)
+        self._learn(set(firsts).difference(self.first), set())
         counts = np.array([len(c) for c in cuts], np.int64)
         before = np.cumsum(counts) - counts
         numbers = np.insert(numbers, before, [self.first[x] for x in firsts])

@@ -71,7 +71,22 @@ def library_encoder(path: str) -> TextEncoder:
     tokenizer.no_padding()
     tokenizer.no_truncation()
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return TextEncoder(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)], special)
+    # A byte-level vocabulary writes each byte of a token as one letter.
+    token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        token_bytes[i] = len(token)
+
+    def encode_pieces(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces that start with a space go to the library joined, a few
+        thousand at a time; the bytes of the tokens tell where each ends."""
+        starts = [k for k, x in enumerate(pieces) if k == 0 or x[:1] != " " or k % 4096 == 0]
+        joined = ["".join(pieces[a:b]) for a, b in zip(starts, [*starts[1:], len(pieces)])]
+        ids = np.concatenate([np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        piece_ends = np.cumsum([len(x.encode()) for x in pieces])
+        tokens_before = np.searchsorted(np.cumsum(token_bytes[ids]), piece_ends, side="right")
+        return ids, np.diff(tokens_before, prepend=0)
+
+    return TextEncoder(encode_pieces, special)
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id: int = 0) -> None:
