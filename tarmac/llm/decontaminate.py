@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.llm.batches import slices, texts_of
 
@@ -93,34 +94,32 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     yield block
 
 
-def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Where documents repeat windows of benchmark items.
 
-    One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
-    ``text_hash`` (Spark's ``xxhash64``), ``n_words``, ``hits`` (start and end
-    of each run of hit words, counted in words) and ``item_ids`` (sorted as
-    strings).  Texts that are null or have no words have no hits; such items
-    of ``benchmark`` (``item_id``, ``text``) match nothing.  Benchmarks of
-    over 64 MB are searched for block by block."""
-    names = ["doc_id", "text_hash", "text", "n_words", "hits", "item_ids"]
-    schema = "doc_id long, text_hash long, text string, n_words long, hits array<struct<start: int, end: int>>, item_ids array<string>"
+    One row per row of ``docs`` (``text`` and others): the columns ``keep``,
+    ``n_words``, ``hits`` (start and end of each run of hit words, counted in
+    words) and ``item_ids`` (sorted as strings).  Texts that are null or have
+    no words have no hits; such items of ``benchmark`` (``item_id``,
+    ``text``) match nothing.  Benchmarks of over 64 MB are searched for block
+    by block."""
+    added = T.StructType().add("_text", "string").add("n_words", "long")
+    added = added.add("hits", T.ArrayType(T.StructType().add("start", "integer").add("end", "integer"))).add("item_ids", T.ArrayType(T.StringType()))
+    if taken := {*keep} & {*added.names}:
+        raise ValueError(f"output columns {sorted(taken)} are among the kept ones")
+    schema = T.StructType([*(docs.schema[c] for c in keep), *added])
     hit_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    found = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-        "text",
-        F.lit(None).cast("array<struct<start: int, end: int>>").alias("hits"),
-        F.lit(None).cast("array<string>").alias("item_ids"),
-    )
+    nothing = [F.lit(None).cast(added[name].dataType).alias(name) for name in added.names[1:]]
+    found = docs.select(*keep, F.col("text").alias("_text"), *nothing)
     blocks = list(map(spark.sparkContext.broadcast, _blocks(benchmark)))
     for number, block in enumerate(blocks, 1):
 
         def search(batches: Iterator[pa.RecordBatch], block=block, last=number == len(blocks)) -> Iterator[pa.RecordBatch]:
             owners, searches = _search(block.value)
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "_text"):
                 counts, hits, ids = [], [], []
                 earlier = zip(batch.column("hits").to_pylist(), batch.column("item_ids").to_pylist())
-                for text, (spans_before, ids_before) in zip(texts_of(batch, "text"), earlier):
+                for text, (spans_before, ids_before) in zip(texts_of(batch, "_text"), earlier):
                     words = words_of(text)
                     places = [(x["start"], x["end"]) for x in spans_before or ()]
                     seen = set(ids_before or ())
@@ -136,9 +135,9 @@ def find_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) ->
                     counts.append(len(words))
                     hits.append(spans)
                     ids.append(sorted(seen))
-                text = pa.nulls(batch.num_rows, pa.string()) if last else batch.column("text")
-                columns = [batch.column("doc_id"), batch.column("text_hash"), text, pa.array(counts, pa.int64()), pa.array(hits, hit_type), pa.array(ids, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                text = pa.nulls(batch.num_rows, pa.string()) if last else batch.column("_text")
+                columns = [*batch.columns[: len(keep)], text, pa.array(counts, pa.int64()), pa.array(hits, hit_type), pa.array(ids, pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
         found = found.mapInArrow(search, schema)
-    return found.drop("text")
+    return found.drop("_text")

@@ -147,7 +147,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of texts that are equal apart from white space.
 
     One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
-    ``digest``, ``length`` in code points, ``keep_id`` and ``group_size`` of
+    ``text_hash`` (Spark's ``xxhash64``), ``digest``, ``length`` in code points, ``keep_id`` and ``group_size`` of
     its group, and ``kept``, true for one row of each group: the longest
     original text, then the smallest ``doc_id`` (null last); of rows that
     repeat both, one.  Null texts count as empty, and empty texts are equal."""
@@ -159,10 +159,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
             F.length(F.coalesce("text", F.lit(""))).alias("length"),
             F.col("doc_id").cast("long").alias("doc_id"),
             F.monotonically_increasing_id().alias("row"),
+            F.xxhash64("text").alias("text_hash"),
         ),
         "exact-duplicates",
     )
-    by_task = rows.mapInArrow(_merge(LIVE_DIGESTS), schema)
+    by_task = rows.drop("text_hash").mapInArrow(_merge(LIVE_DIGESTS), schema)
     keepers = by_task.repartition("digest").mapInArrow(_merge(None), schema)
     keepers = keepers.select("digest", F.col("rows").alias("group_size"), F.col("doc_id").alias("keep_id"), F.col("row").alias("keep_row"))
-    return rows.join(keepers, "digest").select("doc_id", "digest", "length", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"))
+    return rows.join(keepers, "digest").select("doc_id", "text_hash", "digest", "length", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"))

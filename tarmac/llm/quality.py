@@ -9,7 +9,7 @@ feature's bins.  Scoring a million documents is a few array additions.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from operator import eq
@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.llm.batches import slices, texts_of
 
@@ -190,16 +191,18 @@ def train_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_ROWS) -
     return fit(rows[order], labels_found[order])
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``doc_id``, ``text_hash`` (Spark's ``xxhash64``) and ``score`` (0 to 1,
-    higher is better) of every row; a null text counts as empty."""
+def score_quality(docs: DataFrame, model: AdditiveModel, keep: Sequence[str] = ("doc_id",), output: str = "score") -> DataFrame:
+    """The columns ``keep`` and the ``output`` (0 to 1, higher is better) of
+    every row; a null text counts as empty."""
+    if output in keep:
+        raise ValueError(f"the output column {output} is among the kept ones")
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["doc_id", "text_hash", "score"]
+    names = [*keep, output]
+    schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField(output, T.DoubleType(), False)])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            scores = sent.value.score(feature_rows(texts_of(batch, "text")))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.float64())], names=names)
+        for batch in slices(batches, "_text"):
+            scores = sent.value.score(feature_rows(texts_of(batch, "_text")))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], names=names)
 
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    return source.mapInArrow(score, "doc_id long, text_hash long, score double")
+    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(score, schema)

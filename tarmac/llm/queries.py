@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, decontaminate, exact_dedup, language, near_dedup, private_data, quality, token_files
+from tarmac.llm import bpe, decontaminate, exact_dedup, language, near_dedup, private_data, quality, repeated_text, token_files
 from tarmac.session import read_table, run_dir
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -96,3 +96,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of near-duplicate texts that each document is in."""
     found = near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("kept")).alias("kept"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that stand earlier."""
+    found = repeated_text.remove_repeats(read_table(spark, data_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
