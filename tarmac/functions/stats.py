@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import sys
+from statistics import NormalDist
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,82 +24,21 @@ from pyspark.sql.types import DoubleType
 _EXPANSION_DF = 1000.0
 
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    """Continued fraction for the regularised incomplete beta (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_cf(a, b, x) / a
-    return 1.0 - front * _beta_cf(b, a, 1.0 - x) / b
-
-
-def t_cdf(t: float, df: float) -> float:
-    """Distribution function of Student's t with ``df`` degrees of freedom."""
-    x = df / (df + t * t)
-    tail = 0.5 * incomplete_beta(df / 2.0, 0.5, x)
-    return 1.0 - tail if t > 0 else tail
-
-
-def _normal_quantile(p: float) -> float:
-    # Acklam's rational approximation refined by one Halley step.
-    a = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02,
-         1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00]
-    b = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02,
-         6.680131188771972e01, -1.328068155288572e01]
-    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00,
-         -2.549732539343734e00, 4.374664141464968e00, 2.938163982698783e00]
-    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00]
-    lo = 0.02425
-    if p < lo:
-        q = math.sqrt(-2 * math.log(p))
-        x = (((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / (
-            (((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    elif p <= 1 - lo:
-        q = p - 0.5
-        r = q * q
-        x = (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / (
-            ((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
-    else:
-        q = math.sqrt(-2 * math.log(1 - p))
-        x = -(((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / (
-            (((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    e = 0.5 * math.erfc(-x / math.sqrt(2)) - p
-    u = e * math.sqrt(2 * math.pi) * math.exp(x * x / 2)
-    return x - u / (1 + x * u / 2)
+def t_cdf(t: float, df: int) -> float:
+    """Distribution function of Student's t for whole degrees of freedom: a
+    finite series in the angle ``atan(t / sqrt(df))``."""
+    angle = math.atan2(t, math.sqrt(df))
+    cosine2 = math.cos(angle) ** 2
+    odd = df % 2
+    term, total = (math.cos(angle) if odd else 1.0), 0.0
+    for k in range(df // 2):
+        total += term
+        term *= cosine2 * (2 * k + 1 + odd) / (2 * k + 2 + odd)
+    inside = math.sin(angle) * total
+    return 0.5 + (angle + inside) / math.pi if odd else 0.5 + inside / 2
 
 
-def t_quantile(p: float, df: float) -> float:
+def t_quantile(p: float, df: int) -> float:
     """Quantile of Student's t: the ``t`` with ``t_cdf(t, df) == p``."""
     if p is None or df is None or math.isnan(p) or math.isnan(df) or df <= 0 or not 0 < p < 1:
         return float("nan")
@@ -106,7 +46,7 @@ def t_quantile(p: float, df: float) -> float:
         return 0.0
     if p < 0.5:
         return -t_quantile(1 - p, df)
-    z = _normal_quantile(p)
+    z = NormalDist().inv_cdf(p)
     if df > _EXPANSION_DF:
         g1 = (z**3 + z) / 4
         g2 = (5 * z**5 + 16 * z**3 + 3 * z) / 96
@@ -133,7 +73,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @pandas_udf(DoubleType())
 def _t_quantile_udf(p: pd.Series, df: pd.Series) -> pd.Series:
-    out = [t_quantile(float(a), float(b)) if pd.notna(a) and pd.notna(b) else float("nan") for a, b in zip(p, df)]
+    out = [t_quantile(float(a), int(b)) if pd.notna(a) and pd.notna(b) else float("nan") for a, b in zip(p, df)]
     return pd.Series(out, dtype="float64")
 
 

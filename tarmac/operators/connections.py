@@ -147,7 +147,7 @@ def connection_pairs(
     reverse: bool = False,
     bucket_minutes: int = MAX_GAP,
     with_carrier_years: bool = False,
-    extra_leg_columns: list[str] | None = None,
+    leg_columns: list[str] = _LEG_COLUMNS,
 ):
     """Every connecting pair of movements.
 
@@ -158,11 +158,11 @@ def connection_pairs(
 
     With ``with_carrier_years`` the distinct (carrier, year) of the flights
     are returned too, read from the same shuffle as the pairs.
-    ``extra_leg_columns`` carries more movement columns into both legs.
+    ``leg_columns`` are the movement columns that both legs carry.
     """
     first_kind, second_kind = ("dep", "arr") if reverse else ("arr", "dep")
     keys = ["carrier", "airport"] + (["year"] if same_year else [])
-    legs = _LEG_COLUMNS + list(extra_leg_columns or [])
+    legs = list(leg_columns)
     tagged = _bucketed(movements, keys, first_kind, second_kind, min_gap, max_gap, bucket_minutes, legs)
     first = tagged.filter(F.col("kind") == first_kind).select(
         *keys, "bucket", *[F.col(c).alias(f"first_{c}") for c in legs if c not in keys]
@@ -182,6 +182,33 @@ def connection_pairs(
     return pairs
 
 
+def connection_counts(
+    movements: DataFrame, min_gap: int = MIN_GAP, max_gap: int = MAX_GAP, same_year: bool = True,
+    reverse: bool = False, by: tuple[str, ...] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Connecting minutes instead of connecting flights, and the distinct
+    (carrier, year) of the flights.
+
+    Movements of one carrier, airport, year and kind with the same scheduled
+    and actual minute are counted first, so the pairs grow with the minutes
+    of the calendar and not with the square of the traffic.  The rows are
+    those of :func:`connection_pairs` with ``connections``, the number of
+    flight pairs that each stands for.  ``by`` names more movement columns
+    to tell apart."""
+    minutes = ["kind", "carrier", "airport", "airport_code", "year", "scheduled", "actual", *by]
+    counted = movements.groupBy(*minutes).agg(F.count(F.lit(1)).alias("n"))
+    legs = ["year", "airport_code", "scheduled", "actual", "n", *by]
+    pairs, years = connection_pairs(
+        counted, min_gap, max_gap, same_year=same_year, reverse=reverse, with_carrier_years=True, leg_columns=legs
+    )
+    return pairs.withColumn("connections", F.col("first_n") * F.col("second_n")), years
+
+
+def _sums() -> list[Column]:
+    missed = F.when(F.col("missed"), F.col("connections")).otherwise(0)
+    return [F.sum(missed).alias("missed"), F.sum("connections").alias("connections")]
+
+
 def flight_connections(movements: DataFrame, min_gap: int = MIN_GAP, max_gap: int = MAX_GAP) -> DataFrame:
     """Arrival-to-departure connections with the same year field."""
     pairs = connection_pairs(movements, min_gap, max_gap, same_year=True)
@@ -208,15 +235,9 @@ def missed_by_carrier(
     """Connections and missed connections per carrier and year, summed over
     airports.  A carrier-year with flights but no connection reports 0, 0.
 
-    The pairs are aggregated as they are produced (partial aggregation), so
-    they are never materialised."""
-    pairs, years = connection_pairs(
-        movements, min_gap, max_gap, same_year=True, reverse=reverse, with_carrier_years=True
-    )
-    counts = pairs.groupBy("carrier", "year").agg(
-        F.count_if(F.col("missed")).alias("missed"),
-        F.count(F.lit(1)).alias("connections"),
-    )
+    Pairs of minutes are counted, never pairs of flights."""
+    pairs, years = connection_counts(movements, min_gap, max_gap, reverse=reverse)
+    counts = pairs.groupBy("carrier", "year").agg(*_sums())
     on = [F.col("cy.carrier") == F.col("c.carrier"), F.col("cy.year").eqNullSafe(F.col("c.year"))]
     return (
         years.alias("cy")
@@ -234,25 +255,23 @@ def missed_by_airport(movements: DataFrame, min_gap: int = MIN_GAP, max_gap: int
     """Missed connections per carrier, arrival airport code and calendar
     year of the arrival's scheduled instant; connections may cross years.
     Groups without a missed connection are omitted."""
-    pairs = connection_pairs(movements, min_gap, max_gap, same_year=False)
+    pairs, _ = connection_counts(movements, min_gap, max_gap, same_year=False)
     arrival_year = F.year(F.date_from_unix_date(F.floor(F.col("first_scheduled") / MINUTES_PER_DAY).cast("int")))
     return (
         pairs.filter(F.col("missed"))
         .groupBy("carrier", F.col("first_airport_code").alias("airport"), arrival_year.alias("year"))
-        .agg(F.count(F.lit(1)).alias("missed"))
+        .agg(F.sum("connections").alias("missed"))
     )
 
 
 def hub_connection_counts(movements: DataFrame, min_gap: int = MIN_GAP, max_gap: int = MAX_GAP) -> DataFrame:
     """Connections and missed connections per arrival airport and local hour
     of the scheduled arrival, with the missed share: where and when in the
-    day connections are lost.  Pairs are counted as they are produced."""
-    pairs = connection_pairs(movements, min_gap, max_gap, same_year=True)
+    day connections are lost.  Connections may cross years."""
+    pairs, _ = connection_counts(movements, min_gap, max_gap, same_year=False)
     hour = F.floor(F.pmod(F.col("first_scheduled"), F.lit(MINUTES_PER_DAY)) / 60).cast("int")
-    counts = pairs.groupBy(F.col("first_airport_code").alias("airport"), hour.alias("hour")).agg(
-        F.count(F.lit(1)).alias("connections"), F.count_if(F.col("missed")).alias("missed")
-    )
-    return counts.withColumn("missed_share", F.col("missed") / F.col("connections"))
+    counts = pairs.groupBy(F.col("first_airport_code").alias("airport"), hour.alias("hour")).agg(*_sums())
+    return counts.select("airport", "hour", "connections", "missed", (F.col("missed") / F.col("connections")).alias("missed_share"))
 
 
 MOVEMENT_ORDER = ["carrier", "year", "airport", "kind", "scheduled", "actual"]

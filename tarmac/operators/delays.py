@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -114,7 +115,8 @@ def _pipeline(trees: int, max_depth: int, max_bins: int, seed: int) -> Pipeline:
 
 def stage_by_key(features: DataFrame, path: str) -> DataFrame:
     """Write feature rows partitioned by the model key and read them back."""
-    features.write.partitionBy(KEY).parquet(path)
+    # Rebalanced by key, so that tasks don't each write a small file per key.
+    features.hint("rebalance", F.col(KEY)).write.partitionBy(KEY).parquet(path)
     return features.sparkSession.read.parquet(path)
 
 
@@ -134,7 +136,8 @@ def train_models(
     """Fit and save one forest per key of a key-partitioned feature table.
 
     Returns one row per stored model: key, ``n_train``, ``n_delayed`` and
-    ``model_path``.  A key whose fit fails gets no row.  The key list is the
+    ``model_path``.  A key whose rows a forest can't be fitted to gets no row;
+    any other failure, such as one of the storage, ends the job.  The key list is the
     only thing collected (at most 31 values)."""
     spark = staged.sparkSession
     keys = [r[0] for r in staged.select(KEY).distinct().collect() if r[0] is not None]
@@ -146,7 +149,7 @@ def train_models(
             path = model_path(model_dir, key)
             model.write().overwrite().save(path)
             return key, path
-        except Exception:
+        except IllegalArgumentException:
             return None
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -246,9 +249,12 @@ def latest_labels(labels: DataFrame) -> DataFrame:
 
 def attach_labels(scored: DataFrame, latest: DataFrame) -> DataFrame:
     """Each scored row with the latest label of its key (NULL when none)."""
-    return scored.join(latest.select("flight_key", "is_delayed"), "flight_key", "left").select(
-        "file", "line_no", "flight_key", "prediction", "status", "is_delayed"
-    )
+    columns = ["file", "line_no", "flight_key", "prediction", "status", "is_delayed"]
+    # Rows without a key match nothing; in the join they would all meet in one task.
+    keyed = scored.filter(F.col("flight_key").isNotNull())
+    keyless = scored.filter(F.col("flight_key").isNull()).withColumn("is_delayed", F.lit(None).cast("boolean"))
+    found = keyed.join(latest.select("flight_key", "is_delayed"), "flight_key", "left")
+    return found.select(columns).unionByName(keyless.select(columns))
 
 
 def _ratio(num: Column, den: Column) -> Column:

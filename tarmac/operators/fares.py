@@ -157,9 +157,13 @@ def _monthly_ranks(valid: DataFrame, active_year: int) -> DataFrame:
     in_slice = Window.partitionBy("carrier", "month", "slice").orderBy("price").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
+    # Rows without a fare have no month, but they tell whether a carrier is active.
+    same_slice = F.expr("s.carrier <=> o.carrier AND s.month <=> o.month AND s.slice = o.slice")
     ranked = (
         sliced.withColumn("run", F.sum("cnt").over(in_slice))
-        .join(offsets, ["carrier", "month", "slice"])
+        .alias("s")
+        .join(offsets.alias("o"), same_slice)
+        .select("s.*", "o.offset", "o.n", "o.group_act")
         .withColumn("cum", F.col("offset") + F.col("run"))
     )
     lower = F.floor((F.col("n") + 1) / 2)

@@ -1,13 +1,10 @@
 """Directed graphs from adjacency lines, and unweighted shortest paths.
 
-The breadth-first search keeps two DataFrames: the nodes reached so far and
-the current frontier.  Each round joins only the frontier with the edge list
-(not every reached node), keeps the neighbours not yet reached (an anti
-join), and picks each new node's predecessor as the smallest name among
-frontier nodes pointing at it (a partially aggregated ``min``).  The state is
-checkpointed every round, so lineage stays short and a lost executor only
-costs the current round.  The loop stops when a round reaches no new node,
-so cycles and unreachable targets end.
+The breadth-first search writes the nodes reached in each round as one part of
+a table in the shared folder, so lineage stays short, a lost executor costs
+the current round at most, and what is written grows with the nodes reached.
+The loop stops when a round reaches no new node, so cycles and unreachable
+targets end.
 """
 
 from __future__ import annotations
@@ -15,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.session import checkpointed
+from tarmac.session import run_dir, stored
 
 # Runs of spaces and tabs separate the node names of an adjacency line.
 NAME_PATTERN = r"[^ \t]+"
-# Frontiers up to this many nodes (a few tens of MB of names) are broadcast.
-BROADCAST_FRONTIER_ROWS = 1_000_000
 
 
 def parse_edges(adjacency_lines: DataFrame) -> DataFrame:
@@ -39,91 +34,57 @@ def parse_edges(adjacency_lines: DataFrame) -> DataFrame:
     )
 
 
-def relax_distances(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """One relaxation hop over a (node, dist, prev) state.
-
-    Every reached node offers ``dist + 1`` to its out-neighbours; a node
-    takes the lowest offer (smallest offering node on a tie) only when it is
-    strictly better than its distance, and nodes seen only as neighbours
-    join the state.  The offers are reduced per node before the merge (a
-    full outer join with the state)."""
-    offers = (
-        state.filter(F.col("dist").isNotNull())
-        .join(edges, state["node"] == edges["src"])
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.min(F.struct((F.col("dist") + 1).alias("d"), F.col("src").alias("p"))).alias("best"))
-    )
-    merged = state.join(offers, "node", "full_outer")
-    better = F.col("best.d").isNotNull() & (F.col("dist").isNull() | (F.col("best.d") < F.col("dist")))
-    return merged.select(
-        "node",
-        F.when(better, F.col("best.d")).otherwise(F.col("dist")).cast("int").alias("dist"),
-        F.when(better, F.col("best.p")).otherwise(F.col("prev")).alias("prev"),
-    )
+def relax_distances(frontier: DataFrame, edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """One hop of a breadth-first search: the nodes (``node``, ``prev``) that
+    an edge leads to from the ``frontier`` and that are not ``reached`` yet,
+    each with its smallest predecessor."""
+    offers = edges.join(frontier.select(F.col("node").alias("src")), "src")
+    fresh = offers.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("prev"))
+    return fresh.join(reached.select("node"), "node", "left_anti")
 
 
-def hop_distances(
-    edges: DataFrame,
-    source: str,
-    max_rounds: int | None = None,
-    broadcast_limit: int = BROADCAST_FRONTIER_ROWS,
-) -> DataFrame:
+def hop_distances(edges: DataFrame, source: str, target: str | None = None) -> DataFrame:
     """Fewest hops from ``source`` to every reachable node, with the smallest
     predecessor among the nodes one hop closer; the source has distance 0
-    and no predecessor.  ``max_rounds`` optionally bounds the search depth.
-
-    Each round joins the frontier (the nodes reached in the previous round)
-    with the edge list.  The frontier's row count is known from the previous
-    round; up to ``broadcast_limit`` rows it is broadcast, so the edge list
-    is only scanned (a hub's many out-edges stay spread over all scan
-    tasks); a larger frontier is joined with a shuffle, where adaptive
-    execution splits skewed partitions.  Offers are reduced to one (node,
-    smallest predecessor) per task before the shuffle, so a node with many
-    in-edges is no hot key, and only then are nodes already reached removed.
-    The reached table is checkpointed every round and the next frontier is
-    read back from it."""
+    and no predecessor.  With a ``target`` the search ends in the round that
+    reaches it.
+
+    Each round writes only the nodes that it reached, as one more part of the
+    table of distances, and the next round joins just that part with the
+    edges.  Offers are reduced to one (node, smallest predecessor) per task
+    before the shuffle, so a node with many in-edges is no hot key."""
     spark = edges.sparkSession
-    edges = checkpointed(edges.select("src", "dst"))
-    reached = checkpointed(spark.createDataFrame([(source, 0, None)], "node string, dist int, prev string"))
-    size, dist = 1, 0
-    while max_rounds is None or dist < max_rounds:
-        frontier = reached.filter(F.col("dist") == dist).select(F.col("node").alias("src"))
-        if size <= broadcast_limit:
-            frontier = F.broadcast(frontier)
-        offers = edges.join(frontier, "src").select(F.col("dst").alias("node"), F.col("src").alias("prev"))
-        fresh = (
-            offers.groupBy("node")
-            .agg(F.min("prev").alias("prev"))
-            .join(reached.select("node"), "node", "left_anti")
-            .select("node", F.lit(dist + 1).alias("dist"), "prev")
-        )
-        reached = checkpointed(reached.unionByName(fresh))
-        size = reached.filter(F.col("dist") == dist + 1).count()
-        if size == 0:
-            break
+    edges = stored(edges.select("src", "dst"), "hop-distances")
+    path, schema = run_dir(spark, "hop-distances"), "node string, prev string"
+
+    def part(dist: int) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{path}/dist={dist}")
+
+    def reached() -> DataFrame:
+        return spark.read.schema(f"{schema}, dist int").parquet(path).select("node", "dist", "prev")
+
+    spark.createDataFrame([(source, None)], schema).write.parquet(f"{path}/dist=0")
+    dist = 0
+    while source != target:
+        relax_distances(part(dist), edges, reached()).write.parquet(f"{path}/dist={dist + 1}")
         dist += 1
-    return reached
+        found = part(dist)
+        if found.isEmpty() or (target is not None and not found.filter(F.col("node") == target).isEmpty()):
+            break
+    return reached()
 
 
 def shortest_path(distances: DataFrame, source: str, target: str) -> DataFrame:
     """The hop path from ``source`` to ``target`` as (step, node) rows.
 
-    Predecessors are followed back from the target, one small filtered read
-    of the (checkpointed) distance table per hop; the path length is bounded
-    by the graph's diameter.  An unreachable target gives no rows."""
-    spark = distances.sparkSession
-    path = []
-    node = target
-    while node is not None:
-        row = distances.filter(F.col("node") == node).select("dist", "prev").first()
-        if row is None:
-            return spark.createDataFrame([], "step int, node string")
-        path.append(node)
+    Predecessors are followed back from the target; each step reads only the
+    part of the table with that distance.  The path is as long as the graph
+    is wide at most.  An unreachable target gives no rows."""
+    spark, path = distances.sparkSession, []
+    row = distances.filter(F.col("node") == target).first()
+    while row is not None:
+        path.append((row["dist"], row["node"]))
         if row["dist"] == 0:
             break
-        node = row["prev"]
-    if path[-1] != source:
-        return spark.createDataFrame([], "step int, node string")
-    return distances.filter(F.col("node").isin(path)).select(
-        F.col("dist").cast("int").alias("step"), "node"
-    )
+        row = distances.filter((F.col("dist") == row["dist"] - 1) & (F.col("node") == row["prev"])).first()
+    return spark.createDataFrame(path if path and path[-1][1] == source else [], "step int, node string")

@@ -25,4 +25,5 @@ def shortest_path(
     spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE, target: str = DEFAULT_TARGET
 ) -> DataFrame:
     """The hop path between two nodes, ties broken by the smallest predecessor."""
-    return g.shortest_path(hop_distances(spark, data_dir, source), source, target)
+    distances = g.hop_distances(graph_edges(spark, data_dir), source, target)
+    return g.shortest_path(distances, source, target)

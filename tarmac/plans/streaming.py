@@ -18,10 +18,16 @@ from tarmac.streaming.common import file_stream
 
 # Number of on-time files loaded per job by the incremental load.
 FILES_PER_LOAD = 64
+# Part files that a stream over a folder takes into one micro-batch.
+FILES_PER_BATCH = 16
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return file_stream(spark, data_dir, f"{table}.parquet")
+    """The table's files as a stream: the parts of a folder, or one file."""
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    if spark.read.parquet(path).inputFiles()[0].endswith(f"/{table}.parquet"):
+        return file_stream(spark, data_dir, f"{table}.parquet")
+    return file_stream(spark, path, files_per_batch=FILES_PER_BATCH)
 
 
 def streaming_flight_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     word and count files; returns the files read back."""
     counts = tx.word_counts(tx.text_tokens(documents(spark, data_dir), "words"))
     path = write_tsv(counts, run_dir(spark, "word_count"), ["word"])
-    return read_tsv(spark, path, "word STRING, n BIGINT").na.fill("", ["word"])
+    return read_tsv(spark, path, "word STRING, n BIGINT")
 
 
 def shell_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ def write_tsv(df: DataFrame, path: str, keys: list[str], n_files: int | None = N
     ``keys``; a key's rows all land in one file (hash partitioning, no
     sampling pass over the input).
 
-    NULL values are written as empty fields.  ``n_files`` fixes the number of
+    Texts are kept exactly, white space at their ends included.  NULL values
+    are written as empty fields, empty texts as ``""``.  ``n_files`` fixes the number of
     part files; by default Spark's shuffle partitioning (coalesced by
     adaptive execution) decides."""
     hashed = df.repartition(n_files, *keys) if n_files else df.repartition(*keys)
@@ -34,7 +35,8 @@ def write_tsv(df: DataFrame, path: str, keys: list[str], n_files: int | None = N
         .option("header", "false")
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     return path
@@ -47,6 +49,10 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         .option("sep", "\t")
         .option("header", "false")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        # What an empty field turns into; no field of one line can hold it.
+        .option("nullValue", "\n")
         .option("mode", "FAILFAST")
         .option("pathGlobFilter", PART_FILE_GLOB)
         .csv(path)

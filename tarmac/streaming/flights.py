@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,11 +124,10 @@ def missed_connections_stream(stream: DataFrame, out_dir: str, checkpoint: str,
             .filter((F.col("batch_id") < batch_id) & F.col("scheduled").between(lo, hi))
         )
         pool = earlier.unionByName(new)
-        pairs = conn.connection_pairs(pool, same_year=True, extra_leg_columns=["batch_id"])
+        pairs, _ = conn.connection_counts(pool, by=("batch_id",))
         counted = pairs.filter(F.greatest("first_batch_id", "second_batch_id") == batch_id)
-        counts = counted.groupBy("carrier", "year").agg(
-            F.count_if(F.col("missed")).alias("missed"), F.count(F.lit(1)).alias("connections")
-        )
+        missed = F.when(F.col("missed"), F.col("connections")).otherwise(0)
+        counts = counted.groupBy("carrier", "year").agg(F.sum(missed).alias("missed"), F.sum("connections").alias("connections"))
         write_batch(counts.unionByName(zero), counts_root, batch_id)
 
     return run_to_end(stream, handle, checkpoint, every)
@@ -149,16 +149,18 @@ def load_files(flight_lines: DataFrame, files: list[str], target: str) -> list[s
     then are they recorded in the log.  Returns the files loaded now."""
     spark = flight_lines.sparkSession
     log = f"{target}/_loaded"
-    done: set[str] = set()
     try:
         done = {r[0] for r in spark.read.parquet(log).select("file").collect()}
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         done = set()
     todo = sorted(set(files) - done)
     if not todo:
         return []
     wanted = spark.createDataFrame([(f,) for f in todo], "file string")
-    lines = flight_lines.join(wanted, "file", "left_semi")
+    # A plain filter reaches the scan, which skips row groups by their statistics.
+    lines = flight_lines.filter(F.col("file").isin(todo))
     out = _classified_typed(lines).withColumn(
         "status", F.when(F.col("rule") == "valid", "valid").otherwise("rejected")
     )

@@ -123,15 +123,17 @@ def test_edges_and_distances_match_python(spark, which):
         assert path == []
 
 
-def test_relax_distances_steps(spark):
-    edges = _edges(spark, ["a b c", "b d", "c d", "d a"])
-    state = spark.createDataFrame([("a", 0, None)], "node string, dist int, prev string")
-    one = g.relax_distances(state, edges)
-    assert sorted(map(tuple, one.collect())) == [("a", 0, None), ("b", 1, "a"), ("c", 1, "a")]
-    two = g.relax_distances(one, edges)
-    assert sorted(map(tuple, two.collect())) == [("a", 0, None), ("b", 1, "a"), ("c", 1, "a"), ("d", 2, "b")]
-    # The offer back to 'a' (distance 3) is not better: the state is stable.
-    assert sorted(map(tuple, g.relax_distances(two, edges).collect())) == sorted(map(tuple, two.collect()))
+def test_relax_distances_reaches_only_new_nodes(spark):
+    edges = _edges(spark, ["a b c", "b d a", "c d", "d a"])
+    frontier = spark.createDataFrame([("b",), ("c",)], "node string")
+    reached = spark.createDataFrame([("a",), ("b",), ("c",)], "node string")
+    assert [tuple(r) for r in g.relax_distances(frontier, edges, reached).collect()] == [("d", "b")]
+
+
+def test_search_ends_in_the_round_that_reaches_the_target(spark):
+    edges = spark.createDataFrame([(f"n{k}", f"n{k + 1}") for k in range(9)], "src string, dst string")
+    found = g.hop_distances(edges, "n0", target="n3")
+    assert {r["node"]: r["dist"] for r in found.collect()} == {f"n{k}": k for k in range(4)}
 
 
 def test_shortest_path_on_the_larger_graph(spark):
