@@ -216,6 +216,16 @@ def approx_monthly_median_fares(
     return with_carrier_totals(groups).select("carrier", "month", "approx_median_price", "total_flights")
 
 
+def carrier_route_share(valid: DataFrame) -> DataFrame:
+    """Each carrier's share of the flights per route (ordered pair of airport
+    ids) and year, cancelled flights included.  The window sees one row per
+    carrier of a route and year."""
+    route = ["year", "origin_airport_id", "dest_airport_id"]
+    counts = valid.groupBy(*route, "carrier").agg(F.count(F.lit(1)).alias("flights"))
+    total = F.sum("flights").over(Window.partitionBy(*route))
+    return counts.withColumn("route_flights", total).withColumn("share", F.col("flights") / F.col("route_flights"))
+
+
 def route_fare_trend(valid: DataFrame) -> DataFrame:
     """Mean fare per origin-destination pair and year, with the change from
     the route's previous year that has fares.  The fare rows are partially

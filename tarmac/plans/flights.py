@@ -262,6 +262,11 @@ def carrier_on_time_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return conn.carrier_on_time_ranking(valid(spark, data_dir))
 
 
+def carrier_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's share of the flights on every route and year."""
+    return fares.carrier_route_share(valid(spark, data_dir))
+
+
 def route_fare_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fare per route and year with the change from the year before."""
     return fares.route_fare_trend(valid(spark, data_dir))

@@ -24,6 +24,15 @@ def test_monthly_jobs_agree_on_a_carrier_active_without_a_price(spark):
     assert found == [[("AA", 3, 15.0, 2)], [("AA", 3, 15.0, 2)], [("AA", 3, 20.0, 2)], [("AA", 3, 10.0, 2)]]
 
 
+def test_route_shares_add_up(spark):
+    rows = [("AA", 2014, 1, 2), ("AA", 2014, 1, 2), ("BB", 2014, 1, 2), ("BB", 2014, 2, 1), ("BB", None, 1, 2)]
+    valid = spark.createDataFrame(rows, "carrier string, year int, origin_airport_id int, dest_airport_id int")
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in fares.carrier_route_share(valid).collect()}
+    assert found == {
+        (2014, 1, 2, "AA"): (2, 3, 2 / 3), (2014, 1, 2, "BB"): (1, 3, 1 / 3), (2014, 2, 1, "BB"): (1, 1, 1.0), (None, 1, 2, "BB"): (1, 1, 1.0),
+    }
+
+
 def test_result_files_keep_texts_exactly(spark, tmp_path):
     texts = ["AA ", " x", "\x0bfoo", "\x01", "", None, 'a "b" c', '"', "\\N", "tab\there", "é", "\\", "null"]
     rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
