@@ -151,46 +151,68 @@ class TextEncoder:
     A piece reaches from one lone space to the next; no token crosses such a
     space, so pieces can be encoded apart.  ``encode_pieces`` gets the pieces
     not seen before and returns their ids, joined, and each one's number of
-    ids.  At most about ``limit`` pieces are remembered."""
+    ids.  Beyond about ``limit`` pieces, those met only once are forgotten."""
 
     def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], special: dict[str, int], limit: int = PIECE_CACHE):
         self.encode_pieces, self.limit = encode_pieces, limit
         self.special = special
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self._forget()
+        self._clear()
 
-    def _forget(self) -> None:
+    def _clear(self) -> None:
         self.first: dict[str, int] = {}  # piece at the start of a text -> its number
         self.later: dict[str, int] = {}  # piece after a lone space; -1: the text must be cut with more care
         self.ids = np.zeros(1 << 16, np.int32)
         self.starts, self.sizes = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
+        self.met_again = np.zeros(1 << 14, bool)
         self.pieces = self.used = 0
 
-    def _learn(self, firsts: set[str], laters: set[str]) -> None:
-        for x in [x for x in laters if not x or x[0].isspace()]:
-            self.later[x] = -1
-            laters.discard(x)
-        if not firsts and not laters:
+    def _forget(self) -> None:
+        """Keep only the pieces met again since they were learned or last
+        kept; none if these alone fill half of the memory."""
+        kept = np.flatnonzero(self.met_again[: self.pieces])
+        first, later, ids, starts, sizes = self.first, self.later, self.ids, self.starts[kept], self.sizes[kept]
+        # One entry more: the number -1 finds it and is dropped.
+        renumbered = np.full(self.pieces + 1, -1)
+        renumbered[kept] = np.arange(len(kept))
+        self._clear()
+        if len(kept) > self.limit // 2:
             return
-        names = [*firsts, *laters]
-        ids, sizes = self.encode_pieces([*firsts, *(" " + x for x in laters)])
+        numbers = renumbered.tolist()
+        self.first = {x: numbers[k] for x, k in first.items() if numbers[k] >= 0}
+        self.later = {x: numbers[k] for x, k in later.items() if numbers[k] >= 0}
+        self._append(take_ranges(ids, starts, sizes), sizes)
+
+    def _append(self, ids: np.ndarray, sizes: np.ndarray) -> None:
         used, pieces = self.used + len(ids), self.pieces + len(sizes)
         if used > len(self.ids):
             self.ids = np.concatenate([self.ids[: self.used], np.zeros(2 * used - self.used, np.int32)])
         if pieces > len(self.starts):
             more = np.zeros(2 * pieces - self.pieces, np.int64)
             self.starts, self.sizes = (np.concatenate([x[: self.pieces], more]) for x in (self.starts, self.sizes))
+            self.met_again = np.concatenate([self.met_again[: self.pieces], more.astype(bool)])
         self.ids[self.used : used] = ids
         self.starts[self.pieces : pieces] = self.used + np.cumsum(sizes) - sizes
         self.sizes[self.pieces : pieces] = sizes
+        self.used, self.pieces = used, pieces
+
+    def _learn(self, firsts: set[str], laters: set[str]) -> None:
+        for x in [x for x in laters if not x or x[0].isspace()]:
+            self.later[x] = -1
+            laters.discard(x)
+        if not firsts and not laters:
+            return
+        names = [*firsts, *laters]
+        ids, sizes = self.encode_pieces([*firsts, *(" " + x for x in laters)])
         for k, name in enumerate(names):
             (self.first if k < len(firsts) else self.later)[name] = self.pieces + k
-        self.used, self.pieces = used, pieces
+        self._append(ids, sizes)
 
     def _numbers(self, cuts: list[list[str]]) -> np.ndarray:
         """The numbers of all pieces after the first of each cut text."""
         pieces = [*chain.from_iterable(cuts)]
         numbers = np.fromiter(map(self.later.get, pieces, repeat(-2)), np.int64, len(pieces))
+        self.met_again[numbers[numbers >= 0]] = True
         unseen = np.flatnonzero(numbers == -2)
         if len(unseen):
             names = [pieces[k] for k in unseen.tolist()]
@@ -223,6 +245,7 @@ class TextEncoder:
             for k in np.unique(part_of[numbers < 0]).tolist():
                 firsts[k], *cuts[k] = LONE_SPACE.split(parts[k])
             numbers = self._numbers(cuts)
+        self.met_again[[self.first[x] for x in firsts if x in self.first]] = True
         self._learn(set(firsts).difference(self.first), set())
         counts = np.array([len(c) for c in cuts], np.int64)
         before = np.cumsum(counts) - counts

@@ -39,28 +39,39 @@ BLOCK_IDS = 1 << 16
 ROWS_OUT = 512
 
 
+def turn_bits(lanes: np.ndarray) -> np.ndarray:
+    """Each 64-bit word as 8 x 8 bits with rows and columns exchanged; doing
+    it twice gives the words back."""
+    for step, mask in ((7, 0x00AA00AA00AA00AA), (14, 0x0000CCCC0000CCCC), (28, 0x00000000F0F0F0F0)):
+        swap = (lanes ^ (lanes >> np.uint64(step))) & np.uint64(mask)
+        lanes = lanes ^ swap ^ (swap << np.uint64(step))
+    return lanes
+
+
 def pack_ids(ids: np.ndarray) -> tuple[bytes, list[int]]:
     """A block of 32-bit ids as compressed bit planes, with their sizes.
     Planes above the highest bit in use are left out."""
     planes = int(ids.max()).bit_length() if len(ids) else 0
-    bits = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4)[:, : (planes + 7) // 8], axis=1, bitorder="little")
-    press = zstandard.ZstdCompressor(level=3)
-    packed = [press.compress(plane.tobytes()) for plane in np.packbits(np.ascontiguousarray(bits.T[:planes]), axis=1)]
+    whole = np.zeros(-(-len(ids) // 8) * 8, "<u4")
+    whole[: len(ids)] = ids
+    press, packed = zstandard.ZstdCompressor(level=3), []
+    for k in range(0, planes, 8):
+        lanes = (whole >> k).astype(np.uint8).view("<u8")
+        turned = turn_bits(lanes).view(np.uint8).reshape(-1, 8).T
+        packed += [press.compress(plane.tobytes()) for plane in turned[: planes - k]]
     return b"".join(packed), [len(x) for x in packed]
 
 
 def unpack_ids(data: memoryview, count: int, sizes: list[int]) -> np.ndarray:
     """The ids of a block packed by :func:`pack_ids`."""
-    if not sizes:
-        return np.zeros(count, np.uint32)
-    press, at, planes = zstandard.ZstdDecompressor(), 0, np.zeros((-(-len(sizes) // 8) * 8, count), np.uint8)
-    for k, size in enumerate(sizes):
-        planes[k] = np.unpackbits(np.frombuffer(press.decompress(data[at : at + size]), np.uint8), count=count)
-        at += size
-    low = np.packbits(np.ascontiguousarray(planes.T), axis=1, bitorder="little")
-    out = np.zeros((count, 4), np.uint8)
-    out[:, : low.shape[1]] = low
-    return out.view("<u4").ravel()
+    press, at, ids = zstandard.ZstdDecompressor(), 0, np.zeros(-(-count // 8) * 8, "<u4")
+    for k in range(0, len(sizes), 8):
+        turned = np.zeros((len(ids) // 8, 8), np.uint8)
+        for j, size in enumerate(sizes[k : k + 8]):
+            turned[:, j] = np.frombuffer(press.decompress(data[at : at + size]), np.uint8)
+            at += size
+        ids |= turn_bits(turned.view("<u8").ravel()).view(np.uint8).astype("<u4") << k
+    return ids[:count]
 
 
 @cache

@@ -74,3 +74,13 @@ def test_token_files_of_an_empty_table(spark, make_docs, vocabulary_file, tmp_pa
     path = str(tmp_path / "none")
     token_files.write_token_files(make_docs([]), path, vocabulary_file)
     assert token_files.read_token_files(spark, path).count() == 0
+
+
+def test_forgetting_pieces_changes_no_ids(vocabulary_file, library):
+    words = bpe.vocabulary(vocabulary_file)
+    encoder = bpe.TextEncoder(words.encode_pieces, words.special, limit=8)
+    for n in range(40):
+        texts = [f"the same words {n} {n * 7919}x", "the  same\n words", "", f"{n}"]
+        ids, offsets = encoder.encode(texts)
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [expected(library, t) for t in texts]
+        assert encoder.pieces <= 8 + 12
