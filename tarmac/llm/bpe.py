@@ -33,7 +33,7 @@ WORDS = regex.compile(
 # A lone space between two other characters always starts a new word.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 NEVER = 1 << 40
-PIECE_CACHE = 700_000
+PIECE_CACHE = 400_000
 
 
 def byte_letters() -> list[str]:
@@ -169,14 +169,14 @@ class TextEncoder:
 
     def _forget(self) -> None:
         """Keep only the pieces met again since they were learned or last
-        kept; none if these alone fill half of the memory."""
+        kept; none if these alone fill most of the memory."""
         kept = np.flatnonzero(self.met_again[: self.pieces])
         first, later, ids, starts, sizes = self.first, self.later, self.ids, self.starts[kept], self.sizes[kept]
         # One entry more: the number -1 finds it and is dropped.
         renumbered = np.full(self.pieces + 1, -1)
         renumbered[kept] = np.arange(len(kept))
         self._clear()
-        if len(kept) > self.limit // 2:
+        if len(kept) > self.limit * 3 // 4:
             return
         numbers = renumbered.tolist()
         self.first = {x: numbers[k] for x, k in first.items() if numbers[k] >= 0}
