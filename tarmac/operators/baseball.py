@@ -180,3 +180,36 @@ def build_player_index(appearances: DataFrame) -> DataFrame:
 def lookup_player(index: DataFrame, player_id: str) -> DataFrame:
     """The index row of one player (exact text); no rows on a miss."""
     return index.filter(F.col("player_id") == player_id)
+
+
+def player_careers(players: DataFrame, batting: DataFrame, salaries: DataFrame, hall_of_fame: DataFrame) -> DataFrame:
+    """One career summary per person: seasons, teams, batting sums and
+    average, salary and whether a ballot inducted them.
+
+    Repeated batting and salary rows count once, values that are no numbers
+    are skipped.  People without such rows have zeros and null years."""
+    seasons = drop_header_rows(batting).distinct().select("playerID", "teamID", *[strict_int(c).alias(c) for c in ("yearID", "AB", "H", "HR")])
+    played = seasons.groupBy("playerID").agg(
+        F.min("yearID").alias("first_year"),
+        F.max("yearID").alias("last_year"),
+        F.size(F.collect_set("yearID")).alias("seasons"),
+        F.size(F.collect_set("teamID")).alias("teams"),
+        F.sum("AB").alias("at_bats"),
+        F.sum("H").alias("hits"),
+        F.sum("HR").alias("home_runs"),
+    )
+    paid = drop_header_rows(salaries).distinct().groupBy("playerID").agg(F.sum(strict_double("salary")).alias("salary"))
+    ballots = drop_header_rows(hall_of_fame).groupBy("playerID").agg(F.max(F.col("inducted") == "Y").alias("inducted"))
+    people = drop_header_rows(players).select("playerID", "nameGiven")
+    joined = people.join(played, "playerID", "left").join(paid, "playerID", "left").join(ballots, "playerID", "left")
+    counts = [F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint")).alias(c) for c in ("seasons", "teams", "at_bats", "hits", "home_runs")]
+    return joined.select(
+        F.col("playerID").alias("player_id"),
+        F.col("nameGiven").alias("name_given"),
+        "first_year",
+        "last_year",
+        *counts,
+        F.try_divide(F.coalesce("hits", F.lit(0)), F.col("at_bats")).alias("average"),
+        F.coalesce("salary", F.lit(0.0)).alias("salary"),
+        F.coalesce("inducted", F.lit(False)).alias("inducted"),
+    )

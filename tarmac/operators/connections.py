@@ -81,9 +81,10 @@ def flight_timeline(connectable: DataFrame) -> DataFrame:
     )
 
 
-def flight_movements(timeline: DataFrame) -> DataFrame:
+def flight_movements(timeline: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Tagged union in one scan: each flight is a departure (``'dep'``) at
-    its origin and an arrival (``'arr'``) at its destination."""
+    its origin and an arrival (``'arr'``) at its destination.  ``keep`` names
+    more columns of the flight that both rows carry."""
 
     def movement(kind: str, airport: str, code: str, scheduled: str, actual: str) -> Column:
         return F.struct(
@@ -99,13 +100,14 @@ def flight_movements(timeline: DataFrame) -> DataFrame:
         "line_no",
         "carrier",
         "year",
+        *keep,
         F.inline(
             F.array(
                 movement("dep", "origin_airport_id", "origin", "sched_dep", "actual_dep"),
                 movement("arr", "dest_airport_id", "dest", "sched_arr", "actual_arr"),
             )
         ),
-    ).select("file", "line_no", "kind", "carrier", "year", "airport", "airport_code", "scheduled", "actual")
+    ).select("file", "line_no", "kind", "carrier", "year", "airport", "airport_code", "scheduled", "actual", *keep)
 
 
 _LEG_COLUMNS = ["file", "line_no", "year", "airport_code", "scheduled", "actual"]
@@ -339,3 +341,39 @@ def carrier_year_scorecard(valid: DataFrame, by_carrier: DataFrame) -> DataFrame
         )
     )
 
+
+def missed_connection_rebooking(timeline: DataFrame, min_gap: int = MIN_GAP, max_gap: int = MAX_GAP) -> DataFrame:
+    """How long travellers who miss a connection wait, per carrier and year.
+
+    They take the carrier's next departure to the same destination that
+    leaves ``min_gap`` minutes or more after they arrived; the wait counts
+    from the missed flight's actual departure.  ``rebooked`` counts those who
+    find such a flight, ``mean_wait`` is null when nobody does.
+
+    Missed connections and departures are counted per minute first, so what
+    one carrier and route brings together is bounded by the calendar."""
+    route = ["carrier", "airport", "dest_airport_id"]
+    pairs, _ = connection_counts(flight_movements(timeline, ("dest_airport_id",)), min_gap, max_gap, by=("dest_airport_id",))
+    late = (
+        pairs.filter("missed")
+        .select("carrier", "year", "airport", F.col("second_dest_airport_id").alias("dest_airport_id"),
+                (F.col("first_actual") + min_gap).alias("minute"), "second_actual", "connections")
+        .groupBy(*route, "year", "minute")
+        .agg(F.sum("connections").alias("missed"), F.sum(F.col("connections") * F.col("second_actual")).alias("left_at"))
+        .withColumn("departure", F.lit(None).cast("bigint"))
+    )
+    departures = (
+        timeline.filter("actual_dep is not null")
+        .select("carrier", F.col("origin_airport_id").alias("airport"), "dest_airport_id", F.col("actual_dep").alias("minute"))
+        .distinct()
+        .withColumn("departure", F.col("minute"))
+    )
+    # From the latest minute back, the smallest departure so far is the next one.
+    following = F.min("departure").over(Window.partitionBy(*route).orderBy(F.desc("minute")))
+    waits = late.unionByName(departures, allowMissingColumns=True).withColumn("next", following).filter("missed is not null")
+    found = F.col("next").isNotNull()
+    rebooked = F.sum(F.when(found, F.col("missed")).otherwise(0))
+    waited = F.sum(F.when(found, F.col("missed") * F.col("next") - F.col("left_at")))
+    return waits.groupBy("carrier", "year").agg(
+        F.sum("missed").alias("missed"), rebooked.alias("rebooked"), F.try_divide(waited, rebooked).alias("mean_wait")
+    )

@@ -88,3 +88,32 @@ def shortest_path(distances: DataFrame, source: str, target: str) -> DataFrame:
             break
         row = distances.filter((F.col("dist") == row["dist"] - 1) & (F.col("node") == row["prev"])).first()
     return spark.createDataFrame(path if path and path[-1][1] == source else [], "step int, node string")
+
+
+def search_rounds(distances: DataFrame, target: str) -> DataFrame:
+    """How far a search spread: new nodes per round, and whether the
+    ``target`` is among them."""
+    return distances.groupBy("dist").agg(F.count(F.lit(1)).alias("new_nodes"), F.max(F.col("node") == target).alias("found"))
+
+
+def node_ranks(adjacency_lines: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
+    """PageRank of every node named in the lines; the ranks add up to 1.
+
+    What nodes without out-edges pass on reaches all nodes alike, as the
+    restarts do, so it only scales the ranks: the rounds leave it out and the
+    result is scaled to 1 at the end.  Each round is one join and one
+    aggregation, written to the shared folder; the rounds end when no rank
+    grew by more than the share ``tolerance``."""
+    edges = parse_edges(adjacency_lines)
+    share = edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    edges = stored(edges.join(share, "src"), "node-ranks")
+    names = F.explode(F.regexp_extract_all(F.col("line"), F.lit(NAME_PATTERN), 0)).alias("node")
+    ranks = stored(adjacency_lines.select(names).distinct().withColumn("score", F.lit(1.0)), "node-ranks")
+    while True:
+        passed = edges.join(ranks.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("part"), F.lit(None).cast("double").alias("before"))
+        own = ranks.select("node", F.lit(1.0).alias("part"), F.col("score").alias("before"))
+        after = stored(passed.unionAll(own).groupBy("node").agg(F.sum("part").alias("score"), F.max("before").alias("before")), "node-ranks")
+        change, total = after.agg(F.max(F.col("score") / F.col("before") - 1), F.sum("score")).first()
+        ranks = after.select("node", "score")
+        if change is None or change <= tolerance:
+            return ranks.select("node", (F.col("score") / F.lit(total)).alias("rank"))

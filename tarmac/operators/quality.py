@@ -280,3 +280,15 @@ def clock_offsets(records: DataFrame) -> DataFrame:
         (crs_diff - strict_int("crs_elapsed_time")).alias("crs_tz"),
         (actual_diff - strict_int("actual_elapsed_time")).alias("actual_tz"),
     )
+
+
+FLIGHT_IDENTITY = ["carrier", "fl_num", "fl_date", "crs_dep_time", "origin_airport_id", "dest_airport_id"]
+
+
+def current_flights(valid: DataFrame) -> DataFrame:
+    """One record per flight, the one delivered last (largest ``file``, then
+    ``line_no``), and ``deliveries``, how many valid records the flight has.
+    Nulls in the identifying columns equal each other."""
+    record = F.struct(*[F.col(c) for c in valid.columns])
+    latest = F.max_by(record, F.struct("file", "line_no")).alias("record")
+    return valid.groupBy(*FLIGHT_IDENTITY).agg(latest, F.count(F.lit(1)).alias("deliveries")).select("record.*", "deliveries")

@@ -8,10 +8,11 @@ rows before the shuffle, and a frequent word only adds one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import initial, initial_class, split_lines, tokens
+from tarmac.session import stored
 
 
 def document_lines(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -152,3 +153,21 @@ def word_postings(lines: DataFrame, mode: str = "space") -> DataFrame:
     pairs = line_tokens(lines, mode).groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("n"))
     totals = pairs.groupBy("word").agg(F.sum("n").cast("bigint").alias("total"))
     return pairs.join(totals, "word").select("word", "doc_id", "n", "total")
+
+
+def document_keywords(documents: DataFrame, top: int = 5) -> DataFrame:
+    """The ``top`` words that set each document apart: most occurrences times
+    ``ln(documents / documents with the word)``, ties by word.
+
+    Words that every document has weigh nothing and are left out; documents
+    without words give no rows.  The occurrences and the words' document
+    counts are written as tables first: joining plain files lets adaptive
+    execution split the rows of a frequent word over many tasks."""
+    words = documents.select("doc_id", F.explode(tokens("text", "words")).alias("word"))
+    pairs = stored(words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n")), "document-words")
+    spread = stored(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("documents")), "word-documents")
+    total = documents.filter(F.size(tokens("text", "words")) > 0).count()
+    weight = F.round(F.col("n") * F.log(F.lit(float(total)) / F.col("documents")), 6)
+    best = Window.partitionBy("doc_id").orderBy(F.desc("weight"), "word")
+    weighed = pairs.join(spread, "word").withColumn("weight", weight).filter("weight > 0")
+    return weighed.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top).select("doc_id", "rank", "word", "n", "weight")

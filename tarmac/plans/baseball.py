@@ -88,3 +88,8 @@ def lookup_player_index(spark: SparkSession, data_dir: str, player_id: str | Non
     if player_id is None:
         player_id = index.agg(F.min("player_id")).first()[0]
     return bb.lookup_player(index, player_id)
+
+
+def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One career summary per player from batting, salaries and ballots."""
+    return bb.player_careers(*[_t(spark, data_dir, name) for name in ("players", "batting", "salaries", "hall_of_fame")])

@@ -90,6 +90,19 @@ SELECT playerID AS player_id,
   list_sort(list({{'year': {_int('yearID')}, 'team': teamID}}), 'ASC', 'NULLS FIRST') AS entries
 FROM app GROUP BY playerID"""
 
+PLAYER_CAREERS = f"""WITH {_CLEAN}, b AS (
+  SELECT playerID, min({_int('yearID')}) AS first_year, max({_int('yearID')}) AS last_year,
+    count(DISTINCT {_int('yearID')}) AS seasons, count(DISTINCT teamID) AS teams,
+    sum({_int('AB')}) AS ab, sum({_int('H')}) AS h, sum({_int('HR')}) AS hr
+  FROM (SELECT DISTINCT * FROM bat) GROUP BY playerID
+), s AS (SELECT playerID, sum({_dbl('salary')}) AS salary FROM (SELECT DISTINCT * FROM sal) GROUP BY playerID)
+SELECT p.playerID AS player_id, p.nameGiven AS name_given, first_year, last_year,
+  coalesce(seasons, 0)::BIGINT AS seasons, coalesce(teams, 0)::BIGINT AS teams, coalesce(ab, 0)::BIGINT AS at_bats,
+  coalesce(h, 0)::BIGINT AS hits, coalesce(hr, 0)::BIGINT AS home_runs,
+  CASE WHEN ab > 0 THEN coalesce(h, 0)::DOUBLE / ab END AS average, coalesce(salary, 0)::DOUBLE AS salary,
+  EXISTS (SELECT 1 FROM hof WHERE hof.playerID = p.playerID AND inducted = 'Y') AS inducted
+FROM ppl p LEFT JOIN b USING (playerID) LEFT JOIN s USING (playerID)"""
+
 # Query name to reference SQL.
 BASEBALL_REFERENCE_SQL = {
     "hall_of_fame_players": HALL_OF_FAME_PLAYERS,
@@ -101,4 +114,5 @@ BASEBALL_REFERENCE_SQL = {
     "top_batting_average": TOP_BATTING_AVERAGE,
     "load_baseball_tables": LOAD_BASEBALL_TABLES,
     "build_player_index": BUILD_PLAYER_INDEX,
+    "player_careers": PLAYER_CAREERS,
 }

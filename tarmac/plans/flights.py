@@ -16,7 +16,7 @@ from tarmac.operators import fares
 from tarmac.operators import quality
 from tarmac.session import checkpointed, read_table, run_dir
 from tarmac.sources import flights as src
-from tarmac.sources.results import read_tsv, write_tsv
+from tarmac.sources.results import read_tsv, write_records, write_tsv
 
 # Column order of the monthly fare result files: carrier, price, month, total.
 MONTHLY_FILE_SCHEMA = "carrier STRING, mean_price DOUBLE, month INT, total_flights BIGINT"
@@ -270,3 +270,22 @@ def carrier_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_fare_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fare per route and year with the change from the year before."""
     return fares.route_fare_trend(valid(spark, data_dir))
+
+
+def current_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record delivered last of every flight, with its number of deliveries."""
+    return quality.current_flights(valid(spark, data_dir))
+
+
+def connection_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write missed and total connections per carrier and year as text lines
+    ``((carrier,year),(missed,connections))`` and return the lines written."""
+    counts = conn.missed_by_carrier(movements(spark, data_dir)).select("carrier", "year", "missed", "connections")
+    path = write_records(counts, run_dir(spark, "connection_record_lines"), split=2)
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+
+
+def missed_connection_rebooking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the carrier's next flight to the same destination lets
+    travellers wait who missed a connection, per carrier and year."""
+    return conn.missed_connection_rebooking(checkpointed(flight_timeline(spark, data_dir)))

@@ -394,8 +394,37 @@ SELECT origin, dest, year, flights, mean_price,
   mean_price - lag(mean_price) OVER (PARTITION BY origin, dest ORDER BY year ASC NULLS FIRST) AS change
 FROM yearly"""
 
+CURRENT_FLIGHTS = f"""WITH {VALID_FLIGHTS_CTE}
+SELECT *, count(*) OVER same::BIGINT AS deliveries FROM valid
+WINDOW same AS (PARTITION BY carrier, fl_num, fl_date, crs_dep_time, origin_airport_id, dest_airport_id)
+QUALIFY row_number() OVER (PARTITION BY carrier, fl_num, fl_date, crs_dep_time, origin_airport_id, dest_airport_id
+  ORDER BY file DESC, line_no DESC) = 1"""
+
+CONNECTION_RECORD_LINES = f"""SELECT '((' || carrier || ',' || coalesce(year::VARCHAR, '') || '),('
+  || missed || ',' || connections || '))' AS line FROM ({MISSED_CONNECTIONS_BY_CARRIER})"""
+
+MISSED_CONNECTION_REBOOKING = f"""WITH {_CONNECTABLE_CTE}, flown AS (
+  SELECT carrier, year, origin_airport_id AS org, dest_airport_id AS dst, sched_dep, sched_dep + delay_min AS dep
+  FROM timeline
+), missed AS (
+  SELECT a.carrier, a.year, f.org, f.dst, a.actual + 30 AS ready, f.dep
+  FROM mv a JOIN flown f ON a.kind = 'arr' AND a.carrier = f.carrier AND a.airport = f.org AND a.year = f.year
+    AND f.sched_dep - a.scheduled BETWEEN 30 AND 360
+  WHERE f.dep - a.actual < 30
+), waits AS (
+  SELECT m.carrier, m.year, m.dep, (SELECT min(n.dep) FROM flown n
+    WHERE n.carrier = m.carrier AND n.org = m.org AND n.dst = m.dst AND n.dep >= m.ready) AS next_dep
+  FROM missed m
+)
+SELECT carrier, year, count(*)::BIGINT AS missed, count(next_dep)::BIGINT AS rebooked,
+  avg(next_dep - dep)::DOUBLE AS mean_wait
+FROM waits GROUP BY carrier, year"""
+
 # Query name to reference SQL.
 FLIGHT_REFERENCE_SQL = {
+    "current_flights": CURRENT_FLIGHTS,
+    "connection_record_lines": CONNECTION_RECORD_LINES,
+    "missed_connection_rebooking": MISSED_CONNECTION_REBOOKING,
     "validate_flights": VALIDATE_FLIGHTS,
     "flight_rule_failures": FLIGHT_RULE_FAILURES,
     "ingest_stage_counts": INGEST_STAGE_COUNTS,

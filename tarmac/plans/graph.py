@@ -27,3 +27,15 @@ def shortest_path(
     """The hop path between two nodes, ties broken by the smallest predecessor."""
     distances = g.hop_distances(graph_edges(spark, data_dir), source, target)
     return g.shortest_path(distances, source, target)
+
+
+def target_search_rounds(
+    spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE, target: str = DEFAULT_TARGET
+) -> DataFrame:
+    """New nodes per round of a search that ends when it reaches the target."""
+    return g.search_rounds(g.hop_distances(graph_edges(spark, data_dir), source, target), target)
+
+
+def node_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The importance of every node by the links that lead to it."""
+    return g.node_ranks(read_table(spark, data_dir, "adjacency_lines"))

@@ -100,3 +100,8 @@ def word_postings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = tx.word_postings(lines(spark, data_dir), "space")
     path = store_keyed(postings, run_dir(spark, "word_postings"), "word", ["word", "doc_id"])
     return spark.read.parquet(path)
+
+
+def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five words that set each document apart from the others."""
+    return tx.document_keywords(documents(spark, data_dir))

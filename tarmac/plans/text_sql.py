@@ -78,6 +78,17 @@ SELECT class, count(*)::BIGINT AS n_words,
   list_sort(list(DISTINCT substr(word, 1, 1)) FILTER (length(word) > 0)) AS initials
 FROM classed GROUP BY class"""
 
+DOCUMENT_KEYWORDS = """WITH words AS (
+  SELECT doc_id, unnest(regexp_extract_all(text, '[^ \\t\\n\\r\\f]+')) AS word FROM documents
+), pairs AS (SELECT doc_id, word, count(*) AS n FROM words GROUP BY ALL
+), spread AS (SELECT word, count(*) AS df FROM pairs GROUP BY word
+), weighed AS (
+  SELECT doc_id, word, n, round(n * ln((SELECT count(DISTINCT doc_id) FROM words)::DOUBLE / df), 6) AS weight
+  FROM pairs JOIN spread USING (word)
+)
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY weight DESC, word)::INTEGER AS rank, word, n, weight
+FROM weighed WHERE weight > 0 QUALIFY rank <= 5"""
+
 # Query name to reference SQL.
 TEXT_REFERENCE_SQL = {
     "word_count": WORD_COUNT,
@@ -91,4 +102,5 @@ TEXT_REFERENCE_SQL = {
     "first_line": FIRST_LINE,
     "line_tokens": LINE_TOKENS,
     "vocabulary_by_initial": VOCABULARY_BY_INITIAL,
+    "document_keywords": DOCUMENT_KEYWORDS,
 }

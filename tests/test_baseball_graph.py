@@ -156,3 +156,29 @@ def test_shortest_path_on_the_larger_graph(spark):
         chain.append(node)
         node = expected[node][1]
     assert [n for _, n in path] == chain[::-1]
+
+
+def test_search_rounds_end_at_the_target(spark):
+    edges = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "d"), ("d", "e"), ("c", "a")], "src string, dst string")
+
+    def rounds(source, target):
+        return [tuple(r) for r in g.search_rounds(g.hop_distances(edges, source, target), target).orderBy("dist").collect()]
+
+    assert rounds("a", "d") == [(0, 1, False), (1, 2, False), (2, 1, True)]
+    assert rounds("d", "a") == [(0, 1, False), (1, 1, False)]
+    assert rounds("a", "a") == [(0, 1, True)]
+    assert rounds("nowhere", "a") == [(0, 1, False)]
+
+
+def test_node_ranks_equal_plain_power_iteration(spark):
+    texts = ["a b c c", "b\tc", "", "c a  c", "d c", "lone", "e f "]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line_no long, line string")
+    out = {"a": "bc", "b": "c", "c": "ac", "d": "c", "e": "f", "f": "", "lone": ""}
+    rank = dict.fromkeys(out, 1 / len(out))
+    for _ in range(200):
+        idle = sum(rank[v] for v in out if not out[v]) / len(out)
+        rank = {v: 0.15 / len(out) + 0.85 * (idle + sum(rank[u] / len(out[u]) for u in out if v in out[u])) for v in out}
+    found = {r.node: r["rank"] for r in g.node_ranks(lines).collect()}
+    assert found == pytest.approx(rank, rel=1e-3)
+    assert sum(found.values()) == pytest.approx(1)
+    assert g.node_ranks(lines.limit(0)).count() == 0
