@@ -37,6 +37,12 @@ from tarmac.llm.bpe import TextEncoder
 MAGIC = b"BITPLANE"
 BLOCK_IDS = 1 << 16
 ROWS_OUT = 512
+# Text bytes encoded at a time, and how many new pieces the tokenizers library
+# gets in one text and how many texts in one call: it needs about a hundred
+# bytes for every token until the call's results are gone.
+SLICE_BYTES = 1 << 20
+JOINED_PIECES = 512
+TEXTS_A_CALL = 32
 
 
 def turn_bits(lanes: np.ndarray) -> np.ndarray:
@@ -88,11 +94,12 @@ def library_encoder(path: str) -> TextEncoder:
         token_bytes[i] = len(token)
 
     def encode_pieces(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces that start with a space go to the library joined, a few
-        thousand at a time; the bytes of the tokens tell where each ends."""
-        starts = [k for k, x in enumerate(pieces) if k == 0 or x[:1] != " " or k % 4096 == 0]
+        """Pieces that start with a space go to the library joined,
+        ``JOINED_PIECES`` at a time; the bytes of the tokens tell where each ends."""
+        starts = [k for k, x in enumerate(pieces) if k == 0 or x[:1] != " " or k % JOINED_PIECES == 0]
         joined = ["".join(pieces[a:b]) for a, b in zip(starts, [*starts[1:], len(pieces)])]
-        ids = np.concatenate([np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        calls = (tokenizer.encode_batch_fast(joined[k : k + TEXTS_A_CALL], add_special_tokens=False) for k in range(0, len(joined), TEXTS_A_CALL))
+        ids = np.concatenate([np.array(e.ids, np.int32) for call in calls for e in call])
         piece_ends = np.cumsum([len(x.encode()) for x in pieces])
         tokens_before = np.searchsorted(np.cumsum(token_bytes[ids]), piece_ends, side="right")
         return ids, np.diff(tokens_before, prepend=0)
@@ -115,7 +122,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id:
         def row(data: bytes) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["chunk"])
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids, offsets = encoder.encode(texts_of(batch, "text"))
             rest = np.concatenate([rest, np.insert(ids, offsets[1:], end_id)])
             doc_ids += batch.column(0).to_pylist()
