@@ -16,6 +16,8 @@ from tarmac.session import run_dir, stored
 
 # Runs of spaces and tabs separate the node names of an adjacency line.
 NAME_PATTERN = r"[^ \t]+"
+# Rounds of ranking between two tables written.
+ROUNDS_A_TABLE = 8
 
 
 def parse_edges(adjacency_lines: DataFrame) -> DataFrame:
@@ -102,18 +104,23 @@ def node_ranks(adjacency_lines: DataFrame, damping: float = 0.85, tolerance: flo
     What nodes without out-edges pass on reaches all nodes alike, as the
     restarts do, so it only scales the ranks: the rounds leave it out and the
     result is scaled to 1 at the end.  Each round is one join and one
-    aggregation, written to the shared folder; the rounds end when no rank
-    grew by more than the share ``tolerance``."""
+    aggregation; every node also has a link to itself without a share, which
+    carries its own score along, so a round reads the last one only once.
+    ``ROUNDS_A_TABLE`` rounds at a time are written to the shared folder, and
+    they end when no rank grew by more than the share ``tolerance``."""
     edges = parse_edges(adjacency_lines)
     share = edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
-    edges = stored(edges.join(share, "src"), "node-ranks")
     names = F.explode(F.regexp_extract_all(F.col("line"), F.lit(NAME_PATTERN), 0)).alias("node")
     ranks = stored(adjacency_lines.select(names).distinct().withColumn("score", F.lit(1.0)), "node-ranks")
+    itself = ranks.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(None).cast("double").alias("share"))
+    links = stored(edges.join(share, "src").select("src", "dst", "share").unionAll(itself), "node-ranks")
     while True:
-        passed = edges.join(ranks.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("part"), F.lit(None).cast("double").alias("before"))
-        own = ranks.select("node", F.lit(1.0).alias("part"), F.col("score").alias("before"))
-        after = stored(passed.unionAll(own).groupBy("node").agg(F.sum("part").alias("score"), F.max("before").alias("before")), "node-ranks")
-        change, total = after.agg(F.max(F.col("score") / F.col("before") - 1), F.sum("score")).first()
-        ranks = after.select("node", "score")
+        for _ in range(ROUNDS_A_TABLE):
+            part = F.coalesce(F.col("score") * F.col("share"), F.lit(1.0)).alias("part")
+            before = F.when(F.col("share").isNull(), F.col("score")).alias("before")
+            sent = links.join(ranks.select(F.col("node").alias("src"), "score"), "src").select(F.col("dst").alias("node"), part, before)
+            ranks = sent.groupBy("node").agg(F.sum("part").alias("score"), F.max("before").alias("before"))
+        ranks = stored(ranks, "node-ranks")
+        change, total = ranks.agg(F.max(F.col("score") / F.col("before") - 1), F.sum("score")).first()
         if change is None or change <= tolerance:
             return ranks.select("node", (F.col("score") / F.lit(total)).alias("rank"))
