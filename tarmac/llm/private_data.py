@@ -34,7 +34,7 @@ BASE = {
 PROPOSED = {
     "masked_email": r"(?<![\w.-])[\w.-]{1,64}+ ?[\[(]at[\])] ?[\w-]{1,63}+(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]{1,63}+){1,8}+",
     "local_phone": r"(?<![\w+.)-])(?<!\+[0-9]{1,3} )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
-    "secret": r"(?<!\w)(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?[^\s,;]{6,256}+",
+    "secret": r"(?<!\w)(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?[^\s,;]{6,}+",
 }
 KINDS = (*BASE, *PROPOSED)
 CONTEXT = 24
@@ -110,14 +110,18 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         F.least(F.col("length") / 8, F.lit(5)).cast("int").alias("size"),
         F.when(F.length("match") == 0, 0).otherwise(F.length(digits) * 3 / F.length("match")).cast("int").alias("digits"),
         F.when(before == "", "start").when(before.rlike("[a-z] $"), "word").when(before.rlike("[.!?:]\\s$"), "stop").otherwise("other").alias("after"),
+        (end - F.length(F.regexp_replace(match, r"^[^=:]*[=:]\s?", ""))).alias("value"),
     )
-    # A proposed span that touches a strict one says nothing new.
+    # A proposed span that touches a strict one says nothing new.  A secret may
+    # hold a strict one by chance, and is only known if that is its whole value.
     by_start = Window.partitionBy("row").orderBy("start", "end")
     sure = F.col("strict") & F.col("valid")
     reached = F.max(F.when(sure, F.col("end"))).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    ahead = F.min(F.when(sure, F.col("start"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
-    touches = F.coalesce(reached > F.col("start"), F.lit(False)) | F.coalesce(ahead < F.col("end"), F.lit(False))
-    return found.withColumn("touches", ~F.col("strict") & touches)
+    # The next strict start, and the furthest end from there.
+    ahead = F.max(F.when(sure, F.struct((-F.col("start")).alias("back"), "end"))).over(by_start.rowsBetween(1, Window.unboundedFollowing))
+    touches = F.coalesce(reached > F.col("start"), F.lit(False)) | F.coalesce(-ahead["back"] < F.col("end"), F.lit(False))
+    known = F.coalesce(reached >= F.col("end"), F.lit(False)) | F.coalesce((-ahead["back"] <= F.col("value")) & (ahead["end"] >= F.col("end")), F.lit(False))
+    return found.withColumn("touches", ~F.col("strict") & F.when(F.col("kind") == "secret", known).otherwise(touches)).drop("value")
 
 
 def estimate_reliabilities(votes: dict[tuple[int, ...], float], rounds: int = 50) -> tuple[float, list[Reliability]]:

@@ -62,6 +62,15 @@ def test_proposed_spans_are_accepted_where_labelers_agree(make_docs):
     assert not any(kinds[k] for k in range(60, 120))
 
 
+def test_long_secrets_are_covered_whole(make_docs):
+    # Made up for the test: long credentials, one with a valid card number inside.
+    secrets = [("x7Kq" * 250)[k:] for k in range(60)] + ["x7Kq" * 100 + "4498907255849736" + "x7Kq" * 100]
+    texts = [f"My login: password={s} and more" for s in secrets] + [f"See order 555-{k:03d}-0000 please" for k in range(100, 160)]
+    rows = find_private_data(make_docs(texts)).collect()
+    spans = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "secret"] for r in rows}
+    assert all(spans[k] == [(10, 19 + len(s))] for k, s in enumerate(secrets))
+
+
 def test_empty_table(make_docs):
     assert find_private_data(make_docs([])).count() == 0
 
