@@ -22,8 +22,6 @@ from tarmac.llm.batches import bytes_of, slices, take_ranges
 
 PASSAGE = 100
 ANCHOR = 20  # bytes of the short strings that decide on a window's shard
-# A longer segment holds its least hash more than once, and may repeat itself.
-SINGLE = 2 * PASSAGE - ANCHOR
 BLOCK_BYTES = 2 << 20
 FACTOR = 0x9E3779B97F4A7C15
 UNFACTOR = pow(FACTOR, -1, 1 << 64)
@@ -46,12 +44,14 @@ def string_hashes(raw: np.ndarray, size: int) -> np.ndarray:
     return found ^ (found >> np.uint64(32))
 
 
-def cut_segments(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cut_segments(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The windows of texts laid end to end, as runs with one least hash:
-    that hash, and the first and the end position of each run's bytes."""
+    that hash, the first and the end position of each run's bytes, and whether
+    windows of the run may equal each other."""
     if len(raw) < PASSAGE:
-        return (np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 2)
-    least, reach, wanted = string_hashes(raw, ANCHOR), 1, PASSAGE - ANCHOR + 1
+        return (np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 2, np.zeros(0, bool))
+    hashes = string_hashes(raw, ANCHOR)
+    least, reach, wanted = hashes, 1, PASSAGE - ANCHOR + 1
     while reach < wanted:
         step = min(reach, wanted - reach)
         least = np.minimum(least[:-step], least[step:])
@@ -67,7 +67,14 @@ def cut_segments(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     new[offsets[:-1][long]] = True
     starts = np.flatnonzero(new & inside)
     ends = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True)) + PASSAGE
-    return least[starts], starts, ends
+    # Of two equal windows, the first has its least hash once more before the
+    # second starts, and the second once more after the first ends.  So one window
+    # before the last starts with that hash, and one after the first ends with it.
+    opening = np.append(0, np.cumsum(hashes[: len(least)] == least))
+    closing = np.append(0, np.cumsum(hashes[PASSAGE - ANCHOR :] == least))
+    last = ends - PASSAGE
+    periodic = (opening[last] > opening[starts]) & (closing[last + 1] > closing[starts + 1])
+    return least[starts], starts, ends, periodic
 
 
 class Buckets:
@@ -190,7 +197,7 @@ def repeats(text: np.ndarray, windows: np.ndarray, times: np.ndarray) -> np.ndar
     return late[windows]
 
 
-FIELDS = (("key", np.uint32), ("doc_id", np.int64), ("hash", np.int64), ("start", np.uint32), ("size", np.uint32))
+FIELDS = (("key", np.uint32), ("doc_id", np.int64), ("hash", np.int64), ("start", np.uint32), ("size", np.uint32), ("periodic", np.bool_))
 
 
 def pack_segments(columns: dict[str, np.ndarray], text: np.ndarray) -> bytes:
@@ -224,7 +231,7 @@ def repeated_in_block(columns: dict[str, np.ndarray], text: np.ndarray) -> Itera
     yield later, columns["start"][later].astype(np.int64), columns["start"][later] + sizes[later]
     kept = by_time[np.sort(first)]
     keys, counts = np.unique(columns["key"][kept], return_counts=True)
-    kept = kept[np.isin(columns["key"][kept], keys[counts > 1]) | (columns["size"][kept] > SINGLE)]
+    kept = kept[np.isin(columns["key"][kept], keys[counts > 1]) | columns["periodic"][kept]]
     if not len(kept):
         return
     sizes, offsets = sizes[kept], offsets[kept]
@@ -252,9 +259,9 @@ def find_repeats(docs: DataFrame, shards: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             raw, offsets = bytes_of(batch, "text")
-            keys, starts, ends = cut_segments(raw, offsets)
+            keys, starts, ends, periodic = cut_segments(raw, offsets)
             owner = np.searchsorted(offsets, starts, side="right") - 1
-            columns = {"key": keys >> np.uint64(32), "start": starts - offsets[owner], "size": ends - starts}
+            columns = {"key": keys >> np.uint64(32), "start": starts - offsets[owner], "size": ends - starts, "periodic": periodic}
             columns |= {"doc_id": batch.column(0).to_numpy()[owner], "hash": batch.column(1).to_numpy()[owner]}
             shard = (keys % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
@@ -276,14 +283,15 @@ def find_repeats(docs: DataFrame, shards: int) -> DataFrame:
             yield from match_shard(blobs.pop(shard))
 
     def match_shard(blobs: list[bytes]) -> Iterator[pa.RecordBatch]:
-        # Keys first: most segments have a key of their own and are never needed again.
+        # Keys first: most segments have a key of their own, do not repeat
+        # themselves and are never needed again.
         keys, counts = np.unique(np.concatenate([unpack_segments(b)[0]["key"] for b in blobs]), return_counts=True)
         keys = keys[counts > 1]
         parts = []
         while blobs:
             columns, text = unpack_segments(blobs.pop())
             sizes = columns["size"].astype(np.int64)
-            wanted = np.flatnonzero(np.isin(columns["key"], keys) | (sizes > SINGLE))
+            wanted = np.flatnonzero(np.isin(columns["key"], keys) | columns["periodic"])
             parts.append(({n: c[wanted] for n, c in columns.items()}, take_ranges(text, (np.cumsum(sizes) - sizes)[wanted], sizes[wanted])))
         columns = {n: np.concatenate([p[0][n] for p in parts]) for n, _ in FIELDS}
         text = np.concatenate([p[1] for p in parts])

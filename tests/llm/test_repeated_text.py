@@ -54,6 +54,13 @@ def test_removal_equals_trying_every_window(make_docs, monkeypatch):
     check(make_docs(texts))
 
 
+def test_short_periodic_texts_lose_their_own_repeats(make_docs):
+    rng = random.Random(4)
+    units = [chr(0x21 + k) for k in range(60)] + ["".join(rng.choices("abcdefgh", k=k)) for k in range(2, 62)]
+    texts = [(u * 180)[: rng.randint(101 + len(u), 180)] for u in units]
+    check(make_docs(texts + ["=" * 150] * 5))
+
+
 def test_odd_rows(odd_docs):
     check(odd_docs.where("doc_id IS NULL OR doc_id <> 3"))
 
