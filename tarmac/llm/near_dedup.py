@@ -37,7 +37,8 @@ SKETCH = 128
 WORTH = ALIKE_PERCENT / 100 - 4 * (0.75 * 0.25 / SKETCH) ** 0.5
 CLEAR = (1 + ALIKE_PERCENT / 100) / 2
 NODE_SIZE = 128
-BEST = 3  # partners of an unclear case in each cluster and node
+BEST = 3  # partners of an unclear case in each cluster and node that are tried first
+WIDER = 8  # times as many are tried next, as long as none of them is linked
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = re.compile("[A-Z]+")
@@ -165,25 +166,30 @@ def compare_loose(dealt: DataFrame, roots: DataFrame) -> DataFrame:
     return loose.unionByName(others).select(F.xxhash64("node", "part", "turn", F.lit("loose")).alias("node"), "id").distinct()
 
 
-def alike_in_node(ids: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """Pairs worth confirming: each text with the most similar earlier texts of
-    every cluster that it resembles.  A cluster is what hangs together by
-    clear resemblance, so its members need no comparison among each other."""
-    cluster = np.arange(len(ids))
+def alike_in_node(ids: np.ndarray, sketches: np.ndarray, roots: np.ndarray | None = None, most: int = BEST) -> Iterator[tuple[int, int, float, bool]]:
+    """Pairs worth confirming: each text with the ``most`` similar earlier texts
+    of every cluster that it resembles, and whether this relies on the pair being
+    linked: if it is not, there may be more pairs.
+
+    A cluster is what is known to be linked (``roots``), or else what hangs
+    together by clear resemblance; its members need no comparison among each other."""
+    cluster = np.arange(len(ids)) if roots is None else roots
     for k in range(1, len(ids)):
         near = (sketches[:k] == sketches[k]).mean(1)
-        for c in np.unique(cluster[:k][near >= WORTH]).tolist():
+        for c in np.unique(cluster[:k][(near >= WORTH) & (cluster[:k] != cluster[k])]).tolist():
             members = np.flatnonzero((cluster[:k] == c) & (near >= WORTH))
-            best = members[np.argsort(-near[members], kind="stable")[:BEST]]
-            clear = near[best[0]] >= CLEAR
+            best = members[np.argsort(-near[members], kind="stable")[:most]]
+            clear = bool(roots is None and near[best[0]] >= CLEAR)
             for m in best[:1] if clear else best:
-                yield int(ids[m]), int(ids[k]), float(near[m])
+                yield int(ids[m]), int(ids[k]), float(near[m]), clear or len(members) > most
             if clear:
                 cluster[cluster == cluster[k]] = c
 
 
-def find_pairs(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Distinct pairs worth confirming over all nodes: ``a`` < ``b``, ``near``."""
+def find_pairs(nodes: DataFrame, texts: DataFrame, roots: DataFrame | None = None, most: int = BEST) -> DataFrame:
+    """Pairs worth confirming over all nodes: ``a`` < ``b``, ``near``, and
+    ``node`` where that node may hold more pairs if this one is not linked."""
+    columns = ["node", "id", "sketch"] if roots is None else ["node", "id", "sketch", "root"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None  # of the last node, which may go on in the next batch
@@ -192,17 +198,35 @@ def find_pairs(nodes: DataFrame, texts: DataFrame) -> DataFrame:
             if table is None:
                 return
             keys, ids = table.column("node").to_numpy(), table.column("id").to_numpy()
+            known = table.column("root").to_numpy() if "root" in columns else None
             sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
             cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
             whole = cuts if batch is None else cuts[:-1]
-            found = [p for a, b in zip(whole, whole[1:]) if b - a > 1 for p in alike_in_node(ids[a:b], sketches[a:b])]
+            found = [
+                (*pair, int(keys[a]) if more else None)
+                for a, b in zip(whole, whole[1:])
+                if b - a > 1
+                for *pair, more in alike_in_node(ids[a:b], sketches[a:b], None if known is None else known[a:b], most)
+            ]
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["a", "b", "near"])
+                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*found), kinds)], names=["a", "b", "near", "node"])
             if batch is not None:
                 rest = table.slice(whole[-1]).combine_chunks().to_batches()[0]
 
-    ordered = nodes.join(texts.select("id", "sketch"), "id").select("node", "id", "sketch").repartition("node").sortWithinPartitions("node", "id")
-    return ordered.mapInArrow(compare, "a long, b long, near double").groupBy("a", "b").agg(F.max("near").alias("near"))
+    placed = nodes.join(texts.select("id", "sketch"), "id")
+    if roots is not None:
+        placed = placed.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    ordered = placed.select(*columns).repartition("node").sortWithinPartitions("node", "id")
+    return ordered.mapInArrow(compare, "a long, b long, near double, node long").distinct()
+
+
+def still_apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose texts are not connected."""
+    for side in ("a", "b"):
+        known = roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
+        pairs = pairs.join(known, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
+    return pairs.where("root_a <> root_b").drop("root_a", "root_b")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -273,21 +297,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row")).alias("first")
     texts = stored(rows.where("same IS NOT NULL").groupBy("same").agg(F.min("row").alias("id"), first, F.min_by("path", "row").alias("path"), F.min_by("sketch", "row").alias("sketch")), job)
     nodes, dealt = grow_trees(texts)
+    nodes = stored(nodes, job)
     pairs = stored(find_pairs(nodes, texts), job)
 
     # The likeliest partner of each text first; then only pairs that this left apart.
-    likeliest = pairs.groupBy("b").agg(F.max_by("a", F.struct("near", "a")).alias("a"))
-    links = stored(confirm(likeliest, whole_texts(docs, rows, likeliest)), job)
-    roots = components(links, job)
+    tried = pairs.groupBy("b").agg(F.max_by("a", F.struct("near", "a")).alias("a")).select("a", "b")
+    roots = components(stored(confirm(tried, whole_texts(docs, rows, tried)), job), job)
     if not dealt.isEmpty():
-        pairs = pairs.unionAll(find_pairs(compare_loose(dealt, roots), texts)).groupBy("a", "b").agg(F.max("near").alias("near"))
-    for side in ("a", "b"):
-        known = roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
-        pairs = pairs.join(known, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
-    apart = stored(pairs.where("root_a <> root_b").join(likeliest, ["a", "b"], "left_anti").select("a", "b"), job)
-    if not apart.isEmpty():
-        more = stored(confirm(apart, whole_texts(docs, rows, apart)), job)
-        roots = components(links.unionAll(more), job)
+        loose = stored(compare_loose(dealt, roots), job)
+        nodes, pairs = nodes.unionByName(loose), pairs.unionByName(find_pairs(loose, texts))
+    most = BEST
+    while True:
+        pairs = stored(still_apart(pairs, roots), job)
+        apart = stored(pairs.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), job)
+        if not apart.isEmpty():
+            more = confirm(apart, whole_texts(docs, rows, apart))
+            roots = components(roots.toDF("a", "b").unionByName(more), job)
+            tried = tried.unionByName(apart)
+        # Where even the best partners are not linked, others may be.
+        rest = stored(still_apart(pairs.where("node IS NOT NULL"), roots).select("node").distinct(), job)
+        if rest.isEmpty():
+            break
+        most *= WIDER
+        pairs = find_pairs(nodes.join(rest, "node"), texts, roots, most)
 
     placed = texts.select("same", "id", "first").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     groups = placed.join(placed.groupBy("root").agg(F.min("first").alias("keep")), "root").select("same", "keep")

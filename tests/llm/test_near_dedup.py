@@ -57,6 +57,24 @@ def test_components_equal_those_of_all_pairs(make_docs, monkeypatch, node_size):
     check(make_docs(texts + texts[:40]))
 
 
+def edited(rng, words, edits):
+    """The words with some of them replaced by new ones."""
+    copy = list(words)
+    for k in rng.sample(range(len(copy)), edits):
+        copy[k] = f"n{rng.random()}"
+    return copy
+
+
+def test_borderline_versions_find_their_few_partners(make_docs):
+    rng = random.Random(1)
+    texts, last = [], []
+    for base in range(5):
+        words = [f"b{base}w{k}" for k in range(400)]
+        texts += [" ".join(edited(rng, words, 4)) for _ in range(60)]
+        last += [" ".join(edited(rng, words, 10)) for _ in range(12)]
+    check(make_docs(texts + last).orderBy("doc_id"))
+
+
 def test_odd_rows(odd_docs):
     check(odd_docs)
 
