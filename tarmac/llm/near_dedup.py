@@ -30,7 +30,10 @@ from tarmac.session import stored
 
 SHINGLE = 5
 ALIKE_PERCENT = 75
-TREES, DEPTH = 10, 4
+# A tree parts a pair at the threshold with a chance of 1 - 0.75 ** depth.  Ten
+# trees that end at the first level miss it once in a million times; texts of
+# larger nodes, which branch up to ``DEPTH`` times, need all trees for 1 in 10,000.
+TREES, ALL_TREES, DEPTH = 10, 25, 4
 SKETCH = 128
 # Similarity by sketch at which a pair is worth confirming: 4 standard errors
 # of a sketch below the threshold.
@@ -109,7 +112,7 @@ def describe(docs: DataFrame) -> DataFrame:
                 sizes.append(len(hashes))
                 same.append(xxh3_128_digest(" ".join(words)) if words else None)
                 least = smallest(hashes) if words else None
-                paths.append(least[: TREES * DEPTH].tobytes() if words else None)
+                paths.append(least[: ALL_TREES * DEPTH].tobytes() if words else None)
                 sketches.append(least.astype(np.uint8).tobytes() if words else None)
             columns = [*(batch.column(k) for k in range(3)), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in (same, paths, sketches))]
             yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -130,23 +133,34 @@ def grow_trees(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A node too large for its level branches by the next smallest shingle.  At
     the last level it is dealt out at random in parts, each with the node's
-    first text; :func:`compare_loose` sees to what this leaves apart."""
+    first text; :func:`compare_loose` sees to what this leaves apart.  Texts of
+    nodes too large for the first level go through more trees."""
+    nodes, dealt, crowded = _grow(texts, range(TREES))
+    if not crowded.isEmpty():
+        more, more_dealt, _ = _grow(texts.join(crowded.select("id").distinct(), "id"), range(TREES, ALL_TREES))
+        nodes, dealt = nodes.unionByName(more), dealt.unionByName(more_dealt)
+    return nodes, dealt
+
+
+def _grow(texts: DataFrame, trees: range) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Leaves and dealt texts of some trees, and the texts that branched."""
     tree = F.col("tree")
-    rows = texts.select("id", "path", F.explode(F.array(*map(F.lit, range(TREES)))).alias("tree"))
+    rows = texts.select("id", "path", F.explode(F.array(*map(F.lit, trees))).alias("tree"))
     tokens = [F.xxhash64("tree", _token(tree, level)).alias(f"token_{level}") for level in range(DEPTH)]
     rows = rows.select("id", "tree", *tokens).withColumn("node", F.col("token_0"))
-    leaves = []
+    leaves, branched = [], None
     for level in range(1, DEPTH + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
         placed = rows.join(sizes, "node")
         leaves.append(placed.where(F.col("size") <= NODE_SIZE).select("node", "id"))
         rows = stored(placed.where(F.col("size") > NODE_SIZE), "near-duplicates")
+        branched = branched or rows
         if level < DEPTH:
             rows = rows.withColumn("node", F.xxhash64("node", f"token_{level}")).drop("size", "first")
     dealt = rows.select("node", "size", "first", "id", F.pmod(F.xxhash64("id", "tree"), _parts("size")).alias("part"))
     part = F.xxhash64("node", "part").alias("node")
     leaves += [dealt.select(part, "id"), dealt.select(part, F.col("first").alias("id"))]
-    return reduce(DataFrame.unionAll, leaves).distinct(), dealt
+    return reduce(DataFrame.unionAll, leaves).distinct(), dealt, branched
 
 
 def _parts(size: str) -> F.Column:

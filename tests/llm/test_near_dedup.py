@@ -75,6 +75,17 @@ def test_borderline_versions_find_their_few_partners(make_docs):
     check(make_docs(texts + last).orderBy("doc_id"))
 
 
+def test_pairs_among_pages_of_one_template(make_docs, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_SIZE", 16)
+    rng = random.Random(2)
+    template = [f"t{k}" for k in range(300)]
+    texts = []
+    for page in range(60):
+        words = template + [f"p{page}w{k}" for k in range(100)]
+        texts += [" ".join(words), " ".join(template + edited(rng, words[300:], 13))]
+    check(make_docs(texts))
+
+
 def test_odd_rows(odd_docs):
     check(odd_docs)
 
