@@ -105,7 +105,7 @@ def _python_bfs(lines, source):
 def test_edges_and_distances_match_python(spark, which):
     import pyarrow.parquet as pq
 
-    from conftest import ODD, SMALL
+    from tables import ODD, SMALL
     from tarmac.plans import graph as plans
 
     data_dir = SMALL if which == "small" else ODD
@@ -141,7 +141,7 @@ def test_shortest_path_on_the_larger_graph(spark):
 
     import pyarrow.parquet as pq
 
-    from conftest import DATA_ROOT
+    from tables import DATA_ROOT
     from tarmac.plans import graph as plans
 
     data_dir = os.path.join(DATA_ROOT, "sf0.1")

@@ -16,7 +16,7 @@ from tarmac.streaming import flights as sf
 from tarmac.streaming import text as st
 from tarmac.streaming.common import file_stream
 
-from conftest import SMALL, assert_same_rows
+from tables import SMALL, assert_same_rows
 
 LABELLED = "file string, line_no bigint, flight_key string, prediction double, status string, is_delayed boolean"
 
@@ -115,7 +115,7 @@ def test_validation_stream_and_file_load_equal_batch(spark, tmp_path):
 def test_holdout_accuracy_not_below_majority(spark):
     import os
 
-    from conftest import DATA_ROOT
+    from tables import DATA_ROOT
 
     q = plans.delay_model_holdout_quality(spark, os.path.join(DATA_ROOT, "sf0.01"))
     r = q.agg(
@@ -142,7 +142,7 @@ def _shuffled_parts(table_path, out_dir, parts, seed=5):
 def test_connection_and_fare_streams_equal_batch(spark, tmp_path):
     import os
 
-    from conftest import DATA_ROOT
+    from tables import DATA_ROOT
     from tarmac.operators import connections as conn
 
     # The smallest tables hold no connection; the next size holds a few dozen.

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from conftest import SMALL
+from tables import SMALL
 from test_fares_connections import MOVES
 from tarmac import session
 from tarmac.operators import connections as conn

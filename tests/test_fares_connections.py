@@ -128,7 +128,7 @@ def test_bucketed_join_equals_brute_force(spark):
 def test_airport_movement_log_is_sorted_and_complete(spark):
     from pyspark.sql import functions as F
 
-    from conftest import ODD
+    from tables import ODD
     from tarmac.plans import flights
 
     log = flights.airport_movement_log(spark, ODD)
@@ -150,7 +150,7 @@ def test_airport_movement_log_is_sorted_and_complete(spark):
 def test_approx_median_rank_error(spark):
     import math
 
-    from conftest import ODD, SMALL
+    from tables import ODD, SMALL
     from tarmac.plans import flights
 
     for data_dir in (SMALL, ODD):

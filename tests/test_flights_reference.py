@@ -9,7 +9,7 @@ from tarmac.plans import delays, flights, streaming
 from tarmac.plans.delays_sql import DELAY_REFERENCE_SQL
 from tarmac.plans.flights_sql import FLIGHT_REFERENCE_SQL
 
-from conftest import ODD, SMALL, assert_same_rows, duck
+from tables import ODD, SMALL, assert_same_rows, duck
 
 
 def _job(name):

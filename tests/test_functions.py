@@ -214,7 +214,7 @@ def test_raw_flight_files_ingest_like_the_table(spark, tmp_path):
 
     import pyarrow.parquet as pq
 
-    from conftest import SMALL
+    from tables import SMALL
     from tarmac.sources.flights import ingest_flight_records, scan_flight_files
     from tarmac.sources.text_files import strip_prefix
 

@@ -9,7 +9,7 @@ import pytest
 
 from tarmac.plans import baseball, flights, text
 
-from conftest import SMALL, assert_same_rows
+from tables import SMALL, assert_same_rows
 
 JOBS = {
     "validate": lambda s: flights.valid(s, SMALL),

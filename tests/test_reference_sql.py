@@ -9,7 +9,7 @@ from tarmac.plans.baseball_sql import BASEBALL_REFERENCE_SQL
 from tarmac.plans.graph_sql import GRAPH_REFERENCE_SQL
 from tarmac.plans.text_sql import TEXT_REFERENCE_SQL
 
-from conftest import ODD, SMALL, assert_same_rows, duck
+from tables import ODD, SMALL, assert_same_rows, duck
 
 JOBS = {**{k: (baseball, v) for k, v in BASEBALL_REFERENCE_SQL.items()},
         **{k: (text, v) for k, v in TEXT_REFERENCE_SQL.items()},

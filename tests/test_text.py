@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from tarmac.operators import text as tx
 from tarmac.plans import text as plans
 
-from conftest import ODD, SMALL, assert_same_rows
+from tables import ODD, SMALL, assert_same_rows
 
 # Made-up documents for the test, with blank lines, tabs and a trailing LF.
 DOCS = [
