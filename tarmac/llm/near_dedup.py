@@ -1,15 +1,19 @@
 """Near duplicates by a chosen-path set similarity join.
 
 A document is its set of five-word shingles, and shingles are ordered by many
-random hashes.  Each of several independent trees sends a document down the
-path of its smallest shingles: documents that share most of their shingles
-mostly choose the same path.  Branching stops as soon as a node is small;
-then all its documents are compared by sketch.  What looks alike is confirmed
-on the whole texts, and linked documents form components.
+random hashes.  Each of several independent trees sends a document down paths
+of its smallest shingles: documents that share most of their shingles mostly
+choose a path in common.  At each level a node picks one hash, or two with a
+chance of 1 in 3.  A pair at the threshold shares 3 of 4 choices, so it meets
+in one child on average however deep the tree is.  Branching stops as soon as
+a node is small, or all its documents are known to hang together.
+
+Inside a node, documents are compared by sketch.  Clear resemblance is
+confirmed on the texts first.  What is unclear after that is settled in the
+node on whole sets, and only links that join two groups leave it.
 
 Texts with the same words are one document here, so groups of copies, however
-large, cost one path.  No step gathers a group beyond ``NODE_SIZE`` rows, and
-pairs that already hang together are not compared again.
+large, cost one path.
 """
 
 from __future__ import annotations
@@ -17,7 +21,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,18 +33,17 @@ from tarmac.session import stored
 
 SHINGLE = 5
 ALIKE_PERCENT = 75
-# A tree parts a pair at the threshold with a chance of 1 - 0.75 ** depth.  Ten
-# trees that end at the first level miss it once in a million times; texts of
-# larger nodes, which branch up to ``DEPTH`` times, need all trees for 1 in 10,000.
-TREES, ALL_TREES, DEPTH = 10, 25, 4
+# Ten trees of one level miss a pair at the threshold once in a million times
+# (0.25 ** 10).  Texts of larger nodes go through ``DEEP_TREES`` trees, of which
+# each brings such a pair together with a chance of 0.56 after 3 levels, 0.45
+# after 5 and 0.36 after 8: at most 1 in 10,000 is missed.
+TREES, DEEP_TREES, DEPTH = 10, 25, 8
 SKETCH = 128
-# Similarity by sketch at which a pair is worth confirming: 4 standard errors
+# Similarity by sketch at which a pair is worth a closer look: 4 standard errors
 # of a sketch below the threshold.
 WORTH = ALIKE_PERCENT / 100 - 4 * (0.75 * 0.25 / SKETCH) ** 0.5
 CLEAR = (1 + ALIKE_PERCENT / 100) / 2
 NODE_SIZE = 128
-BEST = 3  # partners of an unclear case in each cluster and node that are tried first
-WIDER = 8  # times as many are tried next, as long as none of them is linked
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = re.compile("[A-Z]+")
@@ -96,8 +98,8 @@ def smallest(hashes: np.ndarray) -> np.ndarray:
 
 def describe(docs: DataFrame) -> DataFrame:
     """``row``, ``doc_id``, ``text_hash``, ``n_shingles``, ``same`` (a digest
-    of the word sequence), ``path`` (the smallest shingles that trees branch
-    by, 4 bytes each) and ``sketch`` (one byte of each smallest shingle)."""
+    of the word sequence), ``path`` (the smallest shingle under each hash,
+    4 bytes each) and ``sketch`` (one byte of each)."""
     names = ["row", "doc_id", "text_hash", "n_shingles", "same", "path", "sketch"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +114,7 @@ def describe(docs: DataFrame) -> DataFrame:
                 sizes.append(len(hashes))
                 same.append(xxh3_128_digest(" ".join(words)) if words else None)
                 least = smallest(hashes) if words else None
-                paths.append(least[: ALL_TREES * DEPTH].tobytes() if words else None)
+                paths.append(least.tobytes() if words else None)
                 sketches.append(least.astype(np.uint8).tobytes() if words else None)
             columns = [*(batch.column(k) for k in range(3)), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in (same, paths, sketches))]
             yield pa.RecordBatch.from_arrays(columns, names=names)
@@ -121,46 +123,56 @@ def describe(docs: DataFrame) -> DataFrame:
     return source.mapInArrow(measure, "row long, doc_id long, text_hash long, n_shingles long, same binary, path binary, sketch binary")
 
 
-def _token(tree: F.Column, level: int) -> F.Column:
-    """The smallest shingle by which a tree branches at a level."""
-    return F.substring("path", (tree * DEPTH + level) * 4 + 1, F.lit(4))
+def _token(number: F.Column) -> F.Column:
+    """The smallest shingle under one of the hashes."""
+    return F.substring("path", F.pmod(number, F.lit(SKETCH)) * 4 + 1, F.lit(4))
 
 
-def grow_trees(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Leaves of all trees that hold more than one text (``node``, ``id``),
-    and the texts of nodes that are too large even at the last level
-    (``node``, ``size``, ``first``, ``id``, ``part``).
-
-    A node too large for its level branches by the next smallest shingle.  At
-    the last level it is dealt out at random in parts, each with the node's
-    first text; :func:`compare_loose` sees to what this leaves apart.  Texts of
-    nodes too large for the first level go through more trees."""
-    nodes, dealt, crowded = _grow(texts, range(TREES))
-    if not crowded.isEmpty():
-        more, more_dealt, _ = _grow(texts.join(crowded.select("id").distinct(), "id"), range(TREES, ALL_TREES))
-        nodes, dealt = nodes.unionByName(more), dealt.unionByName(more_dealt)
-    return nodes, dealt
-
-
-def _grow(texts: DataFrame, trees: range) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Leaves and dealt texts of some trees, and the texts that branched."""
-    tree = F.col("tree")
-    rows = texts.select("id", "path", F.explode(F.array(*map(F.lit, trees))).alias("tree"))
-    tokens = [F.xxhash64("tree", _token(tree, level)).alias(f"token_{level}") for level in range(DEPTH)]
-    rows = rows.select("id", "tree", *tokens).withColumn("node", F.col("token_0"))
-    leaves, branched = [], None
-    for level in range(1, DEPTH + 1):
-        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
-        placed = rows.join(sizes, "node")
-        leaves.append(placed.where(F.col("size") <= NODE_SIZE).select("node", "id"))
-        rows = stored(placed.where(F.col("size") > NODE_SIZE), "near-duplicates")
-        branched = branched or rows
-        if level < DEPTH:
-            rows = rows.withColumn("node", F.xxhash64("node", f"token_{level}")).drop("size", "first")
-    dealt = rows.select("node", "size", "first", "id", F.pmod(F.xxhash64("id", "tree"), _parts("size")).alias("part"))
+def _place(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows (``node``, ``id``, ``root``) of small and of large nodes, without
+    nodes whose texts are known to hang together."""
+    sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first"), F.min("root").alias("least"), F.max("root").alias("most"))
+    placed = stored(rows.join(sizes.where("least < most").drop("least", "most"), "node"), "near-duplicates")
+    return placed.where(F.col("size") <= NODE_SIZE), placed.where(F.col("size") > NODE_SIZE)
+
+
+def _deal(large: DataFrame) -> DataFrame:
+    """The texts of large nodes in small parts (``part``)."""
+    return large.withColumn("part", F.pmod(F.xxhash64("id", "node"), _parts("size")))
+
+
+def _nodes(dealt: DataFrame) -> DataFrame:
+    """Each part as a node, to which the first text of all belongs too."""
     part = F.xxhash64("node", "part").alias("node")
-    leaves += [dealt.select(part, "id"), dealt.select(part, F.col("first").alias("id"))]
-    return reduce(DataFrame.unionAll, leaves).distinct(), dealt, branched
+    return dealt.select(part, "id").unionAll(dealt.select(part, F.col("first").alias("id"))).distinct()
+
+
+def grow_trees(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes (``node``, ``id``) of trees of one level, and the rows of those
+    that are too large, which are dealt out in parts."""
+    trees = F.explode(F.array(*map(F.lit, range(TREES)))).alias("tree")
+    rows = texts.select("id", F.col("id").alias("root"), "path", trees).select(F.xxhash64("tree", _token(F.col("tree") * 37)).alias("node"), "id", "root")
+    small, large = _place(rows)
+    return small.select("node", "id").unionAll(_nodes(_deal(large))), large
+
+
+def grow_deep_trees(texts: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes (``node``, ``id``) of trees that branch until nodes are small,
+    and the texts of those that are still too large after ``DEPTH`` levels."""
+    rows = with_roots(texts.select("id", "path"), roots).select("id", "root", "path", F.explode(F.array(*map(F.lit, range(DEEP_TREES)))).alias("tree"))
+    # Hashes that no other level of the same tree picks; 37 and 11 are odd, so they differ.
+    picks = [_token(F.col("tree") * 37 + (2 * level + second) * 11 + 1) for level in range(DEPTH) for second in range(2)]
+    rows = rows.select("id", "root", F.concat(*picks).alias("tokens"), F.xxhash64("tree", F.lit("deep")).alias("node"))
+    leaves = []
+    for level in range(DEPTH):
+        one, two = (F.xxhash64("node", F.lit(second), F.substring("tokens", 8 * level + 4 * second + 1, 4)) for second in range(2))
+        children = F.when(F.pmod(F.xxhash64("node", F.lit("fork")), F.lit(3)) == 0, F.array(one, two)).otherwise(F.array(one))
+        small, rows = _place(rows.select("id", "root", "tokens", F.explode(children).alias("node")))
+        leaves.append(small.select("node", "id"))
+        if rows.isEmpty():
+            break
+        rows = rows if level == DEPTH - 1 else rows.drop("size", "first")
+    return reduce(DataFrame.unionAll, leaves), rows
 
 
 def _parts(size: str) -> F.Column:
@@ -168,9 +180,9 @@ def _parts(size: str) -> F.Column:
 
 
 def compare_loose(dealt: DataFrame, roots: DataFrame) -> DataFrame:
-    """Nodes (``node``, ``id``) in which each text of an overlarge node that is
-    not yet connected with most of it meets all others, part by part."""
-    placed = dealt.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    """Nodes (``node``, ``id``) in which each text of a large node that is not
+    yet connected with most of it meets all others, part by part."""
+    placed = with_roots(dealt.drop("root"), roots)
     main = placed.groupBy("node", "root").count().groupBy("node").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.sum("count").alias("all"), F.max("count").alias("joined"))
     main = main.where("all > joined").withColumn("loose", F.col("all") - F.col("joined"))
     placed = placed.join(main, "node")
@@ -180,67 +192,105 @@ def compare_loose(dealt: DataFrame, roots: DataFrame) -> DataFrame:
     return loose.unionByName(others).select(F.xxhash64("node", "part", "turn", F.lit("loose")).alias("node"), "id").distinct()
 
 
-def alike_in_node(ids: np.ndarray, sketches: np.ndarray, roots: np.ndarray | None = None, most: int = BEST) -> Iterator[tuple[int, int, float, bool]]:
-    """Pairs worth confirming: each text with the ``most`` similar earlier texts
-    of every cluster that it resembles, and whether this relies on the pair being
-    linked: if it is not, there may be more pairs.
+def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rows`` with the least text that each ``id`` is connected to (``root``)."""
+    return rows.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+
+
+def whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``node``, one node at a time; a node may start in one
+    batch and end in the next."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        keys = table.column("node").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist()]
+        for a, b in zip(cuts, cuts[1:]):
+            yield table.slice(a, b - a)
+        rest = table.slice(cuts[-1])
+    if rest is not None and rest.num_rows:
+        yield rest
+
+
+def _resemblance(node: pa.Table) -> np.ndarray:
+    """How alike the texts of a node are by sketch."""
+    sketches = np.frombuffer(b"".join(node.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+    return np.stack([(sketches == one).mean(1, dtype=np.float32) for one in sketches])
+
+
+def clear_links(nodes: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) that clearly resemble each other, as few as tie
+    together all texts of a node that do, and none that are connected already."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node in whole_nodes(batches):
+            ids, group, found = node.column("id").to_numpy(), node.column("root").to_numpy().copy(), []
+            clear = _resemblance(node) >= CLEAR
+            for k in range(1, len(ids)):
+                while len(apart := np.flatnonzero(clear[k, :k] & (group[:k] != group[k]))):
+                    found.append((ids[apart[0]], ids[k]))
+                    group[group == group[k]] = group[apart[0]]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+
+    return _by_node(nodes, texts, roots).mapInArrow(link, "a long, b long").distinct()
+
+
+def _by_node(nodes: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    placed = with_roots(nodes.join(texts.select("id", "sketch"), "id"), roots)
+    return placed.select("node", "id", "root", "sketch").repartition("node").sortWithinPartitions("node", "id")
 
-    A cluster is what is known to be linked (``roots``), or else what hangs
-    together by clear resemblance; its members need no comparison among each other."""
-    cluster = np.arange(len(ids)) if roots is None else roots
-    for k in range(1, len(ids)):
-        near = (sketches[:k] == sketches[k]).mean(1)
-        for c in np.unique(cluster[:k][(near >= WORTH) & (cluster[:k] != cluster[k])]).tolist():
-            members = np.flatnonzero((cluster[:k] == c) & (near >= WORTH))
-            best = members[np.argsort(-near[members], kind="stable")[:most]]
-            clear = bool(roots is None and near[best[0]] >= CLEAR)
-            for m in best[:1] if clear else best:
-                yield int(ids[m]), int(ids[k]), float(near[m]), clear or len(members) > most
-            if clear:
-                cluster[cluster == cluster[k]] = c
 
+def unclear_texts(nodes: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts of each node (``node``, ``id``) that may be alike enough to
+    one which they are not connected with."""
 
-def find_pairs(nodes: DataFrame, texts: DataFrame, roots: DataFrame | None = None, most: int = BEST) -> DataFrame:
-    """Pairs worth confirming over all nodes: ``a`` < ``b``, ``near``, and
-    ``node`` where that node may hold more pairs if this one is not linked."""
-    columns = ["node", "id", "sketch"] if roots is None else ["node", "id", "sketch", "root"]
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node in whole_nodes(batches):
+            group = node.column("root").to_numpy()
+            if (group != group[0]).any():
+                unclear = ((_resemblance(node) >= WORTH) & (group[:, None] != group)).any(1)
+                if unclear.any():
+                    yield from node.select(["node", "id"]).filter(pa.array(unclear)).combine_chunks().to_batches()
+
+    return _by_node(nodes, texts, roots).mapInArrow(look, "node long, id long")
+
+
+def settle(unclear: DataFrame, texts: DataFrame, whole: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) among the texts of each node, on their whole sets
+    of shingles, as few as tie together all that are alike enough."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts as hashes of their shingles."""
+        known = WordHashes()
+        for batch in slices(batches, "text"):
+            if len(known) > 500_000:
+                known.clear()
+            sets = [shingle_hashes(words_of(text), known).tobytes() for text in texts_of(batch, "text")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in range(4)), pa.array(sets, pa.binary())], names=["node", "id", "root", "sketch", "set"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None  # of the last node, which may go on in the next batch
-        for batch in chain((b for b in batches if b.num_rows), [None]):
-            table = pa.Table.from_batches([x for x in (rest, batch) if x is not None]) if rest is not None or batch is not None else None
-            if table is None:
-                return
-            keys, ids = table.column("node").to_numpy(), table.column("id").to_numpy()
-            known = table.column("root").to_numpy() if "root" in columns else None
-            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
-            cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
-            whole = cuts if batch is None else cuts[:-1]
-            found = [
-                (*pair, int(keys[a]) if more else None)
-                for a, b in zip(whole, whole[1:])
-                if b - a > 1
-                for *pair, more in alike_in_node(ids[a:b], sketches[a:b], None if known is None else known[a:b], most)
-            ]
+        for node in whole_nodes(measure(batches)):
+            ids, group, found = node.column("id").to_numpy(), node.column("root").to_numpy().copy(), []
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in node.column("set")]
+            worth = _resemblance(node) >= WORTH
+            for k in range(1, len(ids)):
+                for m in np.flatnonzero(worth[k, :k] & (group[:k] != group[k])).tolist():
+                    if group[m] != group[k] and enough(len(np.intersect1d(sets[m], sets[k], assume_unique=True)), len(sets[m]), len(sets[k])):
+                        found.append((ids[m], ids[k]))
+                        group[group == group[k]] = group[m]
             if found:
-                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*found), kinds)], names=["a", "b", "near", "node"])
-            if batch is not None:
-                rest = table.slice(whole[-1]).combine_chunks().to_batches()[0]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
-    placed = nodes.join(texts.select("id", "sketch"), "id")
-    if roots is not None:
-        placed = placed.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    ordered = placed.select(*columns).repartition("node").sortWithinPartitions("node", "id")
-    return ordered.mapInArrow(compare, "a long, b long, near double, node long").distinct()
+    placed = with_roots(unclear.join(texts.select("id", "sketch"), "id"), roots).join(whole, "id")
+    ordered = placed.select("node", "id", "root", "sketch", "text").repartition("node").sortWithinPartitions("node", "id")
+    return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
-def still_apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs whose texts are not connected."""
-    for side in ("a", "b"):
-        known = roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
-        pairs = pairs.join(known, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
-    return pairs.where("root_a <> root_b").drop("root_a", "root_b")
+def enough(common: int, left: int, right: int) -> bool:
+    """Whether two sets of these sizes with so much in common are linked."""
+    return 100 * common >= ALIKE_PERCENT * (left + right - common)
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -254,8 +304,7 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 if a != last:
                     last, left = a, shingles_of(words_of(x))
                 right = shingles_of(words_of(y))
-                common = len(left & right)
-                if 100 * common >= ALIKE_PERCENT * (len(left) + len(right) - common):
+                if enough(len(left & right), len(left), len(right)):
                     found.append((a, b))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["a", "b"])
@@ -288,12 +337,26 @@ def components(links: DataFrame, job: str = "components") -> DataFrame:
         before = state
 
 
-def whole_texts(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The texts of the documents in ``pairs``: ``id``, ``text``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(rows, "row").select(F.col("row").alias("id"), F.col("doc_id").alias("of"), "text_hash")
+def whole_texts(docs: DataFrame, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the documents in ``wanted`` (``id``): ``id``, ``text``."""
+    names = wanted.distinct().join(rows.withColumnRenamed("row", "id"), "id").select("id", F.col("doc_id").alias("of"), "text_hash")
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"), "text")
     same_row = (F.col("text_hash") == F.col("hash")) & F.col("of").eqNullSafe(F.col("doc_id"))
-    return stored(source.join(wanted, same_row).select("id", "text").dropDuplicates(["id"]), "near-duplicates")
+    return stored(source.join(names, same_row).select("id", "text").dropDuplicates(["id"]), "near-duplicates")
+
+
+def connect(docs: DataFrame, rows: DataFrame, texts: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """``roots`` after all texts that meet in a node and are alike enough are linked."""
+    job = "near-duplicates"
+    pairs = stored(clear_links(nodes, texts, roots), job)
+    if not pairs.isEmpty():
+        links = confirm(pairs, whole_texts(docs, rows, pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+        roots = components(roots.toDF("a", "b").unionByName(links), job)
+    unclear = stored(unclear_texts(nodes, texts, roots), job)
+    if not unclear.isEmpty():
+        links = settle(unclear, texts, whole_texts(docs, rows, unclear.select("id")), roots)
+        roots = components(roots.toDF("a", "b").unionByName(links), job)
+    return roots
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -310,30 +373,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = stored(describe(docs), job)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row")).alias("first")
     texts = stored(rows.where("same IS NOT NULL").groupBy("same").agg(F.min("row").alias("id"), first, F.min_by("path", "row").alias("path"), F.min_by("sketch", "row").alias("sketch")), job)
-    nodes, dealt = grow_trees(texts)
-    nodes = stored(nodes, job)
-    pairs = stored(find_pairs(nodes, texts), job)
-
-    # The likeliest partner of each text first; then only pairs that this left apart.
-    tried = pairs.groupBy("b").agg(F.max_by("a", F.struct("near", "a")).alias("a")).select("a", "b")
-    roots = components(stored(confirm(tried, whole_texts(docs, rows, tried)), job), job)
-    if not dealt.isEmpty():
-        loose = stored(compare_loose(dealt, roots), job)
-        nodes, pairs = nodes.unionByName(loose), pairs.unionByName(find_pairs(loose, texts))
-    most = BEST
-    while True:
-        pairs = stored(still_apart(pairs, roots), job)
-        apart = stored(pairs.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), job)
-        if not apart.isEmpty():
-            more = confirm(apart, whole_texts(docs, rows, apart))
-            roots = components(roots.toDF("a", "b").unionByName(more), job)
-            tried = tried.unionByName(apart)
-        # Where even the best partners are not linked, others may be.
-        rest = stored(still_apart(pairs.where("node IS NOT NULL"), roots).select("node").distinct(), job)
-        if rest.isEmpty():
-            break
-        most *= WIDER
-        pairs = find_pairs(nodes.join(rest, "node"), texts, roots, most)
+    nodes, large = grow_trees(texts)
+    nobody = docs.sparkSession.createDataFrame([], "id long, root long")
+    roots = connect(docs, rows, texts, stored(nodes, job), nobody)
+    if not large.isEmpty():
+        # Texts of large nodes that do not hang together yet.
+        apart = with_roots(large.drop("root"), roots)
+        apart = apart.join(apart.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most"), "node")
+        nodes, large = grow_deep_trees(texts.join(apart.select("id").distinct(), "id"), roots)
+        dealt = _deal(large)
+        roots = connect(docs, rows, texts, stored(nodes.unionAll(_nodes(dealt)), job), roots)
+        if not dealt.isEmpty():
+            roots = connect(docs, rows, texts, stored(compare_loose(dealt, roots), job), roots)
 
     placed = texts.select("same", "id", "first").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     groups = placed.join(placed.groupBy("root").agg(F.min("first").alias("keep")), "root").select("same", "keep")
