@@ -354,8 +354,9 @@ def connect(docs: DataFrame, rows: DataFrame, texts: DataFrame, nodes: DataFrame
         roots = components(roots.toDF("a", "b").unionByName(links), job)
     unclear = stored(unclear_texts(nodes, texts, roots), job)
     if not unclear.isEmpty():
-        links = settle(unclear, texts, whole_texts(docs, rows, unclear.select("id")), roots)
-        roots = components(roots.toDF("a", "b").unionByName(links), job)
+        links = stored(settle(unclear, texts, whole_texts(docs, rows, unclear.select("id")), roots), job)
+        if not links.isEmpty():
+            roots = components(roots.toDF("a", "b").unionByName(links), job)
     return roots
 
 

@@ -19,6 +19,7 @@ any store that Spark can write to.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import cache
 
@@ -83,7 +84,9 @@ def unpack_ids(data: memoryview, count: int, sizes: list[int]) -> np.ndarray:
 @cache
 def library_encoder(path: str) -> TextEncoder:
     """An encoder that hands each new piece of text to the ``tokenizers``
-    library; one per worker process, kept between tasks."""
+    library; one per worker process, kept between tasks.  Spark keeps all cores
+    busy already, so the library's own threads would only get in their way."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
