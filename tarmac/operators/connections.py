@@ -30,8 +30,9 @@ MAX_GAP = 360
 MINUTES_PER_DAY = 1440
 
 
-def flight_timeline(connectable: DataFrame) -> DataFrame:
-    """Four local instants per flight, in minutes since 1970-01-01.
+def flight_timeline(connectable: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Four local instants per flight, in minutes since 1970-01-01, and the
+    columns named in ``keep``.
 
     ``offset`` is the schedule's implied zone change in minutes, folded into
     [-720, 720); arrivals are shifted by it so that they are in the local
@@ -52,6 +53,7 @@ def flight_timeline(connectable: DataFrame) -> DataFrame:
             "origin",
             "dest_airport_id",
             "dest",
+            *keep,
             offset.cast("int").alias("offset"),
             sched_dep.alias("sched_dep"),
             "dep_delay",
@@ -77,6 +79,7 @@ def flight_timeline(connectable: DataFrame) -> DataFrame:
             "actual_dep",
             "sched_arr",
             "actual_arr",
+            *keep,
         )
     )
 

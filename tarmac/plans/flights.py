@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import connections as conn
 from tarmac.operators import fares
+from tarmac.operators import itineraries
 from tarmac.operators import quality
+from tarmac.operators.delays import SCORING_OFFSET
 from tarmac.session import checkpointed, read_table, run_dir
 from tarmac.sources import flights as src
 from tarmac.sources.results import read_tsv, write_records, write_tsv
+from tarmac.sources.text_files import scan_lines
 
 # Column order of the monthly fare result files: carrier, price, month, total.
 MONTHLY_FILE_SCHEMA = "carrier STRING, mean_price DOUBLE, month INT, total_flights BIGINT"
@@ -56,13 +59,14 @@ def ingest_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/records")
 
 
-def validate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_validated(lines: DataFrame, path: str) -> None:
     """Validate every line once and write two tables from that one pass:
     ``valid`` (typed flights) and ``quarantine`` (file, line_no and the
-    first failed rule of every other line)."""
-    out = run_dir(spark, "validate_flights")
-    classified = quality.classify_lines(flight_lines(spark, data_dir))
+    first failed rule of every other line).  ``is_record`` tells lines of the
+    right width from headers and broken ones."""
+    classified = quality.classify_lines(lines)
     status = F.when(F.col("rule") == "valid", F.lit("valid")).otherwise(F.lit("rejected"))
+    is_header = F.coalesce(F.col("year") == src.HEADER_FIRST_FIELD, F.lit(False))
     typed = [
         F.when(F.col("status") == "valid", c).alias(name)
         for c, (name, _) in zip(quality.typed_projection(), quality.VALID_COLUMNS)
@@ -70,14 +74,42 @@ def validate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     (
         classified.withColumn("status", status)
-        .select("status", "file", "line_no", "rule", *typed)
+        .select("status", "file", "line_no", "rule", ((F.col("rule") != "width") & ~is_header).alias("is_record"), *typed)
         .write.partitionBy("status")
-        .parquet(out)
+        .parquet(path)
     )
+
+
+def validate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated, typed flights, stored next to a table of the rejected lines."""
+    out = run_dir(spark, "validate_flights")
+    store_validated(flight_lines(spark, data_dir), out)
     names = [name for name, _ in quality.VALID_COLUMNS]
     return spark.read.parquet(out).filter(F.col("status") == "valid").select(*names)
 
 
+def load_flight_files(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load raw on-time text files (plain or gzip; a file, folder or glob) and
+    report per file what arrived and what is usable.
+
+    Writes two tables under ``target``: ``flight_lines.parquet``, the numbered
+    lines, which makes ``target`` a data folder for every flight job, and
+    ``validated``, the typed valid flights and the rejected lines."""
+    scan_lines(spark, source).write.parquet(f"{target}/flight_lines.parquet")
+    store_validated(flight_lines(spark, target), f"{target}/validated")
+    return (
+        spark.read.parquet(f"{target}/validated")
+        .groupBy("file")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if("is_record").alias("records"),
+            F.count_if(F.col("status") == "valid").alias("valid"),
+            F.min("fl_date").alias("first_date"),
+            F.max("fl_date").alias("last_date"),
+        )
+    )
+
+
 def flight_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts by outcome: wrong width, first failed rule, or valid."""
     return quality.rule_failure_counts(flight_lines(spark, data_dir))
@@ -103,6 +135,13 @@ def model_ready_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.model_ready_flights(records(spark, data_dir))
 
 
+def planned_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The safest one-stop connection of flights not yet flown, per origin,
+    destination and day, judged by how late past flights arrived."""
+    scheduled = src.split_records(read_table(spark, data_dir, "scoring_lines"), ["file", "line_no"], offset=SCORING_OFFSET)
+    return itineraries.planned_itineraries(itineraries.planned_flights(scheduled), movements(spark, data_dir))
+
+
 # ----------------------------------------------------------------- fares
 
 

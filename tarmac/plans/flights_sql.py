@@ -420,8 +420,44 @@ SELECT carrier, year, count(*)::BIGINT AS missed, count(next_dep)::BIGINT AS reb
   avg(next_dep - dep)::DOUBLE AS mean_wait
 FROM waits GROUP BY carrier, year"""
 
+# Scheduled flights: scoring lines hold on-time position i in field i + 1 (1-based: i + 2).
+_PLANNED_NAMES = ("fl_date", "carrier", "origin_airport_id", "dest_airport_id", "crs_dep_time", "crs_arr_time", "crs_elapsed_time")
+_PLANNED_FIELDS = ", ".join(f"{_unq(f'f[{_POSITIONS[name] + 2}]')} AS {name}" for name in _PLANNED_NAMES)
+
+PLANNED_ITINERARIES = f"""WITH {_CONNECTABLE_CTE}, plan_split AS (
+  SELECT file, line_no, regexp_extract_all(',' || line, ',("(?:[^"]|"")*(?:"|$)|[^,]*)', 1) AS f
+  FROM scoring_lines
+), plan_named AS (SELECT file, line_no, {_PLANNED_FIELDS} FROM plan_split
+), plan_typed AS (
+  SELECT file, line_no, carrier, ({_int('origin_airport_id')}) AS org, ({_int('dest_airport_id')}) AS dst,
+    CASE WHEN regexp_full_match(replace(fl_date, '/', '-'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(replace(fl_date, '/', '-') AS DATE) END AS day,
+    CASE WHEN regexp_full_match(crs_dep_time, '[0-9]{{3,4}}') THEN (crs_dep_time::INT // 100) * 60 + crs_dep_time::INT % 100 END AS dep_m,
+    CASE WHEN regexp_full_match(crs_arr_time, '[0-9]{{3,4}}') THEN (crs_arr_time::INT // 100) * 60 + crs_arr_time::INT % 100 END AS arr_m,
+    ({_int('crs_elapsed_time')}) AS elapsed
+  FROM plan_named
+), planned AS (
+  SELECT file, line_no, carrier, org, dst, day, (day - DATE '1970-01-01')::BIGINT * 1440 + dep_m AS sched_dep,
+    (day - DATE '1970-01-01')::BIGINT * 1440 + dep_m + elapsed + (arr_m - dep_m - elapsed + 720 + 1440 * 1000) % 1440 - 720 AS sched_arr
+  FROM plan_typed
+  WHERE length(carrier) = 2 AND org > 0 AND dst > 0 AND day IS NOT NULL AND dep_m IS NOT NULL AND arr_m IS NOT NULL AND elapsed IS NOT NULL
+), pairs AS (
+  SELECT a.org, b.dst, a.day, a.dst AS via, a.carrier, a.file AS f1, a.line_no AS l1, b.file AS f2, b.line_no AS l2,
+    b.sched_dep - a.sched_arr AS layover, b.sched_arr AS lands
+  FROM planned a JOIN planned b ON a.carrier = b.carrier AND a.dst = b.org AND b.dst <> a.org
+    AND b.sched_dep - a.sched_arr BETWEEN 30 AND 360
+), waits AS (SELECT DISTINCT carrier, via, layover FROM pairs
+), risks AS (
+  SELECT w.carrier, w.via, w.layover, count(*) FILTER (m.actual - m.scheduled > w.layover - 30) / count(*) AS risk
+  FROM waits w JOIN mv m ON m.kind = 'arr' AND m.actual IS NOT NULL AND m.carrier = w.carrier AND m.airport = w.via
+  GROUP BY ALL
+)
+SELECT org, dst, day, via, carrier, f1, l1, f2, l2, layover, risk
+FROM pairs LEFT JOIN risks USING (carrier, via, layover)
+QUALIFY row_number() OVER (PARTITION BY org, dst, day ORDER BY risk NULLS LAST, lands, f1, l1, f2, l2) = 1"""
+
 # Query name to reference SQL.
 FLIGHT_REFERENCE_SQL = {
+    "planned_itineraries": PLANNED_ITINERARIES,
     "current_flights": CURRENT_FLIGHTS,
     "connection_record_lines": CONNECTION_RECORD_LINES,
     "missed_connection_rebooking": MISSED_CONNECTION_REBOOKING,

@@ -1,12 +1,12 @@
 """Raw on-time records: CSV lines to named text columns.
 
 Each input row carries one quoted CSV record in ``line`` together with the
-``file`` it came from and its 1-based ``line_no``.  The record is split into
-fields with a single regular expression (standard CSV: comma separator,
-double-quote quoting, a doubled quote inside quotes is one quote), so the
-field count, the width check and the field values all come from the same
-parse and run as JVM expressions.  An unterminated quote runs to the end of
-the line, which is how cut-short records are counted.
+``file`` it came from and its 1-based ``line_no``.  Spark's CSV reader splits
+records of the expected width.  It does not say how many fields any other line
+has, so those few go through a regular expression (standard CSV: comma
+separator, double-quote quoting, a doubled quote inside quotes is one quote).
+An unterminated quote runs to the end of the line, which is how cut-short
+records are counted.
 """
 
 from __future__ import annotations
@@ -91,26 +91,29 @@ def field(fields: Column, position: int) -> Column:
     return unquote(F.get(fields, position))
 
 
-def named_on_time_columns(fields: Column, offset: int = 0, names=None) -> list[Column]:
-    """The used on-time positions (or only ``names``) as named text columns.
-    ``offset`` shifts every position, for layouts with extra leading fields."""
-    wanted = ON_TIME_POSITIONS if names is None else {n: ON_TIME_POSITIONS[n] for n in names}
-    return [field(fields, pos + offset).alias(name) for name, pos in wanted.items()]
-
-
 def split_records(lines: DataFrame, keep: list[str], offset: int = 0, names=None) -> DataFrame:
     """Split each line once into ``width`` and the named on-time columns.
 
-    The split runs in a projection below a one-row generator, so every field
-    is extracted exactly once per line: the optimizer cannot copy the regular
-    expression into each rule that later filters on a field.  ``names``
-    limits the extracted positions.
+    ``names`` limits the columns; ``offset`` shifts every position, for layouts
+    with extra leading fields.  The one-row generator keeps the optimizer from
+    copying the split into each rule that later filters on a field.
     """
-    fields = F.col("fields")
-    cols = [F.size(fields).alias("width"), *named_on_time_columns(fields, offset, names)]
-    return lines.select(*keep, csv_fields("line").alias("fields")).select(
-        *keep, F.inline(F.array(F.struct(*cols)))
+    wanted = {name: ON_TIME_POSITIONS[name] + offset for name in names or ON_TIME_POSITIONS}
+    width = ON_TIME_WIDTH + offset
+    schema = ", ".join(f"f{k} string" for k in range(width)) + ", malformed string"
+    options = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "malformed"}
+    parsed = lines.select(*keep, "line", F.from_csv("line", schema, options).alias("parsed"))
+    # The reader ends a record at a line break, and may keep the quote of an open last field.
+    last = F.col(f"parsed.f{width - 1}")
+    odd = F.col("line").contains("\n") | F.col("line").contains("\r") | (F.col("line") == "") | F.coalesce(last.startswith('"'), F.lit(False))
+    regular = F.col("parsed.malformed").isNull() & F.coalesce(~odd, F.lit(False))
+    read = F.array(*[F.coalesce(f"parsed.f{k}", F.lit("")) for k in wanted.values()])
+    matched = F.transform(F.array(csv_fields("line")), lambda fields: F.array(*[field(fields, k) for k in wanted.values()]))[0]
+    found = parsed.select(
+        *keep, F.when(regular, width).otherwise(F.size(csv_fields("line"))).alias("width"), F.when(regular, read).otherwise(matched).alias("values")
     )
+    cols = ["width", *[F.get("values", F.lit(k)).alias(name) for k, name in enumerate(wanted)]]
+    return found.select(*keep, F.inline(F.array(F.struct(*cols))))
 
 
 def ingest_flight_records(flight_lines: DataFrame, width: int = ON_TIME_WIDTH) -> DataFrame:

@@ -18,16 +18,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import stored
+
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files under ``path`` with its file and 1-based
-    line number within that file."""
+    line number within that file.
+
+    The lines are written once, with their row ids, and numbered from that
+    table, so the source is read only once and numbers don't depend on how a
+    second reading would be split."""
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("rid"),
         F.col("value").alias("line"),
     )
+    raw = stored(raw, "scan-lines")
     splits = raw.groupBy("file", "block").agg(
         F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n")
     )

@@ -275,3 +275,19 @@ def test_clock_diff_matches_its_definition(spark):
     for a, b, d, i in got:
         assert d == _py_clock_diff(a, b), (a, b)
         assert i == _py_strict_int(a), a
+
+
+def test_split_records_agrees_with_the_field_pattern(spark):
+    """Lines that a CSV reader takes apart differently, ends and beginnings."""
+    from pyspark.sql import functions as F
+
+    from tarmac.sources.flights import csv_fields, field, split_records
+
+    ends = ['x', '"x"', '"x""y"', '"open', '"open""', '""', '', '"a\nb"', 'a\rb', 'a"b', '"x" ', ' x', '"a\\"', 'a\\', 'é', '"', '"""', '#c', '"a,b', 'a,b']
+    starts = ['', '#z', '"q""r"', ' "a"', '"a" ', '\\"']
+    lines = [",".join([a, *["m"] * 108, b]) for a in starts for b in ends] + [None, "", "a,b"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
+    got = {r.line_no: (r.width, r.year, r.avg_ticket_price) for r in split_records(df, ["line_no"]).collect()}
+    fields = F.col("fields")
+    plain = df.select("line_no", csv_fields("line").alias("fields")).select("line_no", F.size(fields), field(fields, 0), field(fields, 109))
+    assert got == {r[0]: tuple(r)[1:] for r in plain.collect()}
