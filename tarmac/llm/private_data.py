@@ -163,8 +163,17 @@ def train_classifier(counts: list[tuple[tuple[int, ...], tuple[str, ...], int]])
         for name in ("", *features):
             private[name] += n * private_chance(votes, share, reliabilities)
             total[name] += n
-    start = log((private[""] + 1) / (total[""] - private[""] + 1))
-    return start, {name: log((private[name] + 1) / (total[name] - private[name] + 1)) - start for name in total if name}
+    if not total[""]:
+        return 0.0, {}
+    other = {name: total[name] - private[name] for name in total}
+    start = log((private[""] + 0.5) / (other[""] + 0.5))
+
+    def share(name: str, among: dict[str, float]) -> float:
+        """How much of a class has a feature.  One more span, as spans are on
+        the whole, is added to the class: a rare feature alone says nothing."""
+        return (among[name] + total[name] / total[""]) / (among[""] + 1)
+
+    return start, {name: log(share(name, private) / share(name, other)) for name in total if name}
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:

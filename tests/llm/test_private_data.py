@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from tarmac.llm.private_data import BASE, estimate_reliabilities, find_private_data
 
 PATTERNS = {
@@ -62,6 +64,18 @@ def test_proposed_spans_are_accepted_where_labelers_agree(make_docs):
     assert not any(kinds[k] for k in range(60, 120))
 
 
+@pytest.mark.parametrize("times", [1, 30])
+def test_a_few_secrets_are_found_in_tables_of_any_size(make_docs, times):
+    # Made up for the test: few credentials, mail addresses and look-alikes.
+    texts = [f"My login: password=key{k}y{k * 7919}z" for k in range(3)] + ["set api_key=Zx81kkQ2"]
+    texts += [f"Please mail me{k}@example.org or call +49 30 12345{k}0." for k in range(12)]
+    texts += [f"See order 555-{k:03d}-0000 please" for k in range(100, 108)]
+    rows = find_private_data(make_docs(texts * times)).collect()
+    kinds = {r.doc_id: [s.kind for s in r.spans] for r in rows}
+    assert all("secret" in kinds[k] for k in kinds if k % len(texts) < 4)
+    assert not any(kinds[k] for k in kinds if k % len(texts) >= 16)
+
+
 def test_long_secrets_are_covered_whole(make_docs):
     # Made up for the test: long credentials, one with a valid card number inside.
     secrets = [("x7Kq" * 250)[k:] for k in range(60)] + ["x7Kq" * 100 + "4498907255849736" + "x7Kq" * 100]
