@@ -23,6 +23,7 @@ from tarmac.llm.batches import bytes_of, slices, take_ranges
 PASSAGE = 100
 ANCHOR = 20  # bytes of the short strings that decide on a window's shard
 BLOCK_BYTES = 2 << 20
+SHARD_BYTES = 16 << 20  # of text that a shard stands for
 FACTOR = 0x9E3779B97F4A7C15
 UNFACTOR = pow(FACTOR, -1, 1 << 64)
 LAST, BREAK, FIRST_BYTE = 0, 1, 2  # symbols: end of all text, end of a segment, bytes from here on
@@ -197,23 +198,31 @@ def repeats(text: np.ndarray, windows: np.ndarray, times: np.ndarray) -> np.ndar
     return late[windows]
 
 
-FIELDS = (("key", np.uint32), ("doc_id", np.int64), ("hash", np.int64), ("start", np.uint32), ("size", np.uint32), ("periodic", np.bool_))
+# What a segment carries on the way; its document is a number within the blob.
+FIELDS = (("key", np.uint32), ("doc", np.uint32), ("start", np.uint32), ("size", np.uint32), ("periodic", np.bool_))
+DOCUMENT = (("doc_id", np.int64), ("hash", np.int64))
 
 
 def pack_segments(columns: dict[str, np.ndarray], text: np.ndarray) -> bytes:
-    parts = [np.int64(len(text)).tobytes(), *(columns[name].astype(kind).tobytes() for name, kind in FIELDS), text.tobytes()]
+    """Segments (``key``, ``doc_id``, ``hash``, ``start``, ``size``,
+    ``periodic``), those of one document next to each other, and their bytes."""
+    new = np.append(True, (np.diff(columns["doc_id"]) != 0) | (np.diff(columns["hash"]) != 0))
+    documents = [columns[name][new].astype(kind).tobytes() for name, kind in DOCUMENT]
+    numbered = columns | {"doc": np.cumsum(new) - 1}
+    parts = [np.array([len(new), new.sum()], np.int64).tobytes(), *documents, *(numbered[name].astype(kind).tobytes() for name, kind in FIELDS), text.tobytes()]
     return zstandard.ZstdCompressor(level=3).compress(b"".join(parts))
 
 
 def unpack_segments(blob: bytes) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    data = zstandard.ZstdDecompressor().decompress(blob)
-    size = int(np.frombuffer(data, np.int64, 1)[0])
-    count = (len(data) - 8 - size) // sum(np.dtype(kind).itemsize for _, kind in FIELDS)
-    at, columns = 8, {}
-    for name, kind in FIELDS:
-        columns[name] = np.frombuffer(data, kind, count, at)
-        at += count * np.dtype(kind).itemsize
-    return columns, np.frombuffer(data, np.uint8, size, at)
+    data, columns = zstandard.ZstdDecompressor().decompress(blob), {}
+    count, documents = np.frombuffer(data, np.int64, 2).tolist()
+    at = 16
+    for fields, n in ((DOCUMENT, documents), (FIELDS, count)):
+        for name, kind in fields:
+            columns[name] = np.frombuffer(data, kind, n, at)
+            at += n * np.dtype(kind).itemsize
+    doc = columns.pop("doc")
+    return columns | {name: columns[name][doc] for name, _ in DOCUMENT}, np.frombuffer(data, np.uint8, -1, at)
 
 
 def repeated_in_block(columns: dict[str, np.ndarray], text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -293,7 +302,7 @@ def find_repeats(docs: DataFrame, shards: int) -> DataFrame:
             sizes = columns["size"].astype(np.int64)
             wanted = np.flatnonzero(np.isin(columns["key"], keys) | columns["periodic"])
             parts.append(({n: c[wanted] for n, c in columns.items()}, take_ranges(text, (np.cumsum(sizes) - sizes)[wanted], sizes[wanted])))
-        columns = {n: np.concatenate([p[0][n] for p in parts]) for n, _ in FIELDS}
+        columns = {n: np.concatenate([p[0][n] for p in parts]) for n in parts[0][0]}
         text = np.concatenate([p[1] for p in parts])
         del parts
         sizes = columns["size"].astype(np.int64)
@@ -325,7 +334,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     are judged on the input.  Null counts as empty.  Rows that repeat both
     ``doc_id`` and text count as one document; of different texts with one
     ``doc_id``, the order is fixed but arbitrary."""
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # As many shards as the texts need, so that none grows with the corpus.
+    n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // SHARD_BYTES)
     source = docs.select(
         F.col("doc_id").cast("long").alias("real_id"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
