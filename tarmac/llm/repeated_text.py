@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tarmac.llm.batches import bytes_of, slices, take_ranges
 
 PASSAGE = 100
-ANCHOR = 20  # bytes of the short strings that decide on a window's shard
+ANCHOR = 16  # bytes of the short strings that decide on a window's shard
 BLOCK_BYTES = 2 << 20
-SHARD_BYTES = 16 << 20  # of text that a shard stands for
+SHARD_BYTES = 32 << 20  # of text that a shard stands for
 FACTOR = 0x9E3779B97F4A7C15
 UNFACTOR = pow(FACTOR, -1, 1 << 64)
 LAST, BREAK, FIRST_BYTE = 0, 1, 2  # symbols: end of all text, end of a segment, bytes from here on
@@ -210,7 +210,7 @@ def pack_segments(columns: dict[str, np.ndarray], text: np.ndarray) -> bytes:
     documents = [columns[name][new].astype(kind).tobytes() for name, kind in DOCUMENT]
     numbered = columns | {"doc": np.cumsum(new) - 1}
     parts = [np.array([len(new), new.sum()], np.int64).tobytes(), *documents, *(numbered[name].astype(kind).tobytes() for name, kind in FIELDS), text.tobytes()]
-    return zstandard.ZstdCompressor(level=3).compress(b"".join(parts))
+    return zstandard.ZstdCompressor(level=6).compress(b"".join(parts))
 
 
 def unpack_segments(blob: bytes) -> tuple[dict[str, np.ndarray], np.ndarray]:
