@@ -6,7 +6,8 @@ of its smallest shingles: documents that share most of their shingles mostly
 choose a path in common.  At each level a node picks one hash, or two with a
 chance of 1 in 3.  A pair at the threshold shares 3 of 4 choices, so it meets
 in one child on average however deep the tree is.  Branching stops as soon as
-a node is small, or all its documents are known to hang together.
+a node is small, or almost all its documents are known to hang together: the
+few others are then compared with each of them.
 
 Inside a node, documents are compared by sketch.  Clear resemblance is
 confirmed on the texts first.  What is unclear after that is settled in the
@@ -34,16 +35,17 @@ from tarmac.session import stored
 SHINGLE = 5
 ALIKE_PERCENT = 75
 # Ten trees of one level miss a pair at the threshold once in a million times
-# (0.25 ** 10).  Texts of larger nodes go through ``DEEP_TREES`` trees, of which
-# each brings such a pair together with a chance of 0.56 after 3 levels, 0.45
-# after 5 and 0.36 after 8: at most 1 in 10,000 is missed.
-TREES, DEEP_TREES, DEPTH = 10, 25, 8
+# (0.25 ** 10).  In each tree, a large node branches on in ``REPEATS`` ways, of
+# which one keeps such a pair together with a chance of 0.60 after 3 levels,
+# 0.48 after 5 and 0.37 after 8: at most 1 in 20,000 is missed.
+TREES, REPEATS, DEPTH = 10, 4, 8
 SKETCH = 128
 # Similarity by sketch at which a pair is worth a closer look: 4 standard errors
 # of a sketch below the threshold.
 WORTH = ALIKE_PERCENT / 100 - 4 * (0.75 * 0.25 / SKETCH) ** 0.5
 CLEAR = (1 + ALIKE_PERCENT / 100) / 2
 NODE_SIZE = 128
+HALF = NODE_SIZE // 2
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = re.compile("[A-Z]+")
@@ -136,59 +138,74 @@ def _place(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return placed.where(F.col("size") <= NODE_SIZE), placed.where(F.col("size") > NODE_SIZE)
 
 
-def _deal(large: DataFrame) -> DataFrame:
-    """The texts of large nodes in small parts (``part``)."""
-    return large.withColumn("part", F.pmod(F.xxhash64("id", "node"), _parts("size")))
+def _parts(size: str) -> F.Column:
+    return F.ceil(F.col(size) / HALF)
 
 
-def _nodes(dealt: DataFrame) -> DataFrame:
-    """Each part as a node, to which the first text of all belongs too."""
-    part = F.xxhash64("node", "part").alias("node")
-    return dealt.select(part, "id").unionAll(dealt.select(part, F.col("first").alias("id"))).distinct()
+def _in_parts(large: DataFrame) -> DataFrame:
+    """Small parts of large nodes as nodes (``node``, ``id``); the first text
+    of all belongs to each part."""
+    part = F.xxhash64("node", F.pmod(F.xxhash64("id", "node"), _parts("size"))).alias("node")
+    return large.select(part, "id").unionAll(large.select(part, F.col("first").alias("id"))).distinct()
 
 
 def grow_trees(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes (``node``, ``id``) of trees of one level, and the rows of those
-    that are too large, which are dealt out in parts."""
+    """The nodes (``node``, ``id``) of trees of one level, in parts where they
+    are too large, and the rows (``tree``, ``node``, ``id``) of large ones."""
     trees = F.explode(F.array(*map(F.lit, range(TREES)))).alias("tree")
-    rows = texts.select("id", F.col("id").alias("root"), "path", trees).select(F.xxhash64("tree", _token(F.col("tree") * 37)).alias("node"), "id", "root")
+    rows = texts.select("id", F.col("id").alias("root"), "path", trees).select("tree", F.xxhash64("tree", _token(F.col("tree") * 37)).alias("node"), "id", "root")
     small, large = _place(rows)
-    return small.select("node", "id").unionAll(_nodes(_deal(large))), large
-
-
-def grow_deep_trees(texts: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes (``node``, ``id``) of trees that branch until nodes are small,
-    and the texts of those that are still too large after ``DEPTH`` levels."""
-    rows = with_roots(texts.select("id", "path"), roots).select("id", "root", "path", F.explode(F.array(*map(F.lit, range(DEEP_TREES)))).alias("tree"))
-    # Hashes that no other level of the same tree picks; 37 and 11 are odd, so they differ.
-    picks = [_token(F.col("tree") * 37 + (2 * level + second) * 11 + 1) for level in range(DEPTH) for second in range(2)]
-    rows = rows.select("id", "root", F.concat(*picks).alias("tokens"), F.xxhash64("tree", F.lit("deep")).alias("node"))
-    leaves = []
+    return small.select("node", "id").unionAll(_in_parts(large)), large.select("tree", "node", "id")
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    """``rows`` (``node``, ``id``, ``root``) with each node's ``size``, its
+    ``first`` text, its ``main`` group and the number of texts outside of that
+    (``loose``); nodes whose texts all hang together are left out."""
+    groups = rows.groupBy("node", "root").agg(F.count("*").alias("count"), F.min("id").alias("first"))
+    sizes = groups.groupBy("node").agg(F.sum("count").alias("size"), F.min("first").alias("first"), F.max(F.struct("count", "root")).alias("main"))
+    sizes = sizes.select("node", "size", "first", F.col("main.root").alias("main"), (F.col("size") - F.col("main.count")).alias("loose"))
+    return stored(rows.join(sizes.where("loose > 0"), "node"), "near-duplicates")
+
+
+def grow_on(large: DataFrame, texts: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Branches the ``large`` nodes of each tree until every node is small or
+    all but a few of its texts hang together.
+
+    Returns the nodes (``node``, ``id``) in which texts meet, and the rows of
+    nodes that are still too large after ``DEPTH`` levels."""
+    rows = _measured(with_roots(large, roots))
+    leaves, rows = [_loose_with_all(rows.where(F.col("loose") <= HALF))], rows.where(F.col("loose") > HALF)
+    # In one tree, every repeat and level picks hashes of its own: the step from one
+    # to the next is odd.  It differs by tree, so that trees pick different ones.
+    step, first = 2 * F.col("tree") + 1, F.col("repeat") + 1
+    picks = [_token((F.col("tree") + step * (first + REPEATS * (2 * level + second))) * 37) for level in range(DEPTH) for second in range(2)]
+    repeats = F.explode(F.array(*map(F.lit, range(REPEATS)))).alias("repeat")
+    rows = rows.join(texts.select("id", "path"), "id").select("id", "root", "node", "tree", "path", repeats)
+    rows = rows.select("id", "root", F.concat(*picks).alias("tokens"), F.xxhash64("node", "repeat").alias("node"))
     for level in range(DEPTH):
         one, two = (F.xxhash64("node", F.lit(second), F.substring("tokens", 8 * level + 4 * second + 1, 4)) for second in range(2))
         children = F.when(F.pmod(F.xxhash64("node", F.lit("fork")), F.lit(3)) == 0, F.array(one, two)).otherwise(F.array(one))
-        small, rows = _place(rows.select("id", "root", "tokens", F.explode(children).alias("node")))
-        leaves.append(small.select("node", "id"))
+        rows = _measured(rows.select("id", "root", "tokens", F.explode(children).alias("node")))
+        leaves.append(rows.where(F.col("size") <= NODE_SIZE).select("node", "id"))
+        rows = rows.where(F.col("size") > NODE_SIZE)
+        leaves.append(_loose_with_all(rows.where(F.col("loose") <= HALF)))
+        rows = rows.where(F.col("loose") > HALF)
         if rows.isEmpty():
             break
-        rows = rows if level == DEPTH - 1 else rows.drop("size", "first")
+        rows = rows if level == DEPTH - 1 else rows.select("id", "root", "tokens", "node")
     return reduce(DataFrame.unionAll, leaves), rows
 
 
-def _parts(size: str) -> F.Column:
-    return F.ceil(F.col(size) / (NODE_SIZE // 2))
-
-
-def compare_loose(dealt: DataFrame, roots: DataFrame) -> DataFrame:
-    """Nodes (``node``, ``id``) in which each text of a large node that is not
-    yet connected with most of it meets all others, part by part."""
-    placed = with_roots(dealt.drop("root"), roots)
-    main = placed.groupBy("node", "root").count().groupBy("node").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.sum("count").alias("all"), F.max("count").alias("joined"))
-    main = main.where("all > joined").withColumn("loose", F.col("all") - F.col("joined"))
-    placed = placed.join(main, "node")
-    turn = F.pmod(F.xxhash64("id"), _parts("loose"))
-    loose = placed.where("root <> main").select("node", "id", turn.alias("turn"), F.explode(F.sequence(F.lit(0).cast("long"), _parts("size") - 1)).alias("part"))
-    others = placed.select("node", "id", F.explode(F.sequence(F.lit(0).cast("long"), _parts("loose") - 1)).alias("turn"), "part")
+def _loose_with_all(rows: DataFrame) -> DataFrame:
+    """Nodes (``node``, ``id``) in which each text outside of the main group
+    of a large node meets all others of that node, part by part.  With up to
+    ``HALF`` such texts, a node makes at most twice its rows."""
+    turns, parts = _parts("loose"), _parts("size")
+    turn, part = F.pmod(F.xxhash64("id"), turns), F.pmod(F.xxhash64("id", "node"), parts)
+    all_of = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+    loose = rows.where("root <> main").select("node", "id", turn.alias("turn"), all_of(parts).alias("part"))
+    others = rows.select("node", "id", all_of(turns).alias("turn"), part.alias("part"))
     return loose.unionByName(others).select(F.xxhash64("node", "part", "turn", F.lit("loose")).alias("node"), "id").distinct()
 
 
@@ -378,14 +395,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nobody = docs.sparkSession.createDataFrame([], "id long, root long")
     roots = connect(docs, rows, texts, stored(nodes, job), nobody)
     if not large.isEmpty():
-        # Texts of large nodes that do not hang together yet.
-        apart = with_roots(large.drop("root"), roots)
-        apart = apart.join(apart.groupBy("node").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most"), "node")
-        nodes, large = grow_deep_trees(texts.join(apart.select("id").distinct(), "id"), roots)
-        dealt = _deal(large)
-        roots = connect(docs, rows, texts, stored(nodes.unionAll(_nodes(dealt)), job), roots)
-        if not dealt.isEmpty():
-            roots = connect(docs, rows, texts, stored(compare_loose(dealt, roots), job), roots)
+        nodes, large = grow_on(large, texts, roots)
+        roots = connect(docs, rows, texts, stored(nodes.unionAll(_in_parts(large)), job), roots)
+        if not large.isEmpty():
+            rest = _measured(with_roots(large.select("node", "id"), roots))
+            roots = connect(docs, rows, texts, stored(_loose_with_all(rest), job), roots)
 
     placed = texts.select("same", "id", "first").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     groups = placed.join(placed.groupBy("root").agg(F.min("first").alias("keep")), "root").select("same", "keep")
