@@ -182,6 +182,13 @@ def lookup_player(index: DataFrame, player_id: str) -> DataFrame:
     return index.filter(F.col("player_id") == player_id)
 
 
+def lookup_players(index: DataFrame, player_ids: DataFrame) -> DataFrame:
+    """The index rows of all players in ``player_ids`` (``player_id``), each
+    once (exact text).  Only the ids are shuffled or broadcast along with the
+    index; its lists stay as they are stored."""
+    return index.join(player_ids.select("player_id").distinct(), "player_id", "left_semi")
+
+
 def player_careers(players: DataFrame, batting: DataFrame, salaries: DataFrame, hall_of_fame: DataFrame) -> DataFrame:
     """One career summary per person: seasons, teams, batting sums and
     average, salary and whether a ballot inducted them.

@@ -268,9 +268,14 @@ def fare_history(valid: DataFrame, active_year: int = ACTIVE_YEAR) -> DataFrame:
     )
 
 
+def _mean(x: Column) -> Column:
+    """The mean, without rounding where all values are equal."""
+    return F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.avg(x))
+
+
 def _moments(x: Column, y: Column, tag: str) -> list[Column]:
     return [
-        F.avg(x).alias(f"{tag}_mean"),
+        _mean(x).alias(f"{tag}_mean"),
         (F.var_pop(x) * F.count(x)).alias(f"{tag}_sxx"),
         (F.covar_pop(x, y) * F.count(x)).alias(f"{tag}_sxy"),
     ]
@@ -284,10 +289,11 @@ def _fit_aggregates(use: Column) -> list[Column]:
     elapsed = F.when(use, F.col("elapsed").cast("double"))
     return [
         F.count(price).alias("n"),
-        F.avg(price).alias("y_mean"),
+        _mean(price).alias("y_mean"),
         (F.var_pop(price) * F.count(price)).alias("syy"),
         *_moments(dist, price, "distance"),
         *_moments(elapsed, price, "elapsed"),
+        (F.covar_pop(dist, elapsed) * F.count(price)).alias("distance_elapsed"),
     ]
 
 
@@ -325,12 +331,12 @@ def fit_statistics(history: DataFrame) -> DataFrame:
     return _unpivot_predictors(stats.filter(F.col("n") > 0))
 
 
-def fit_statistics_from_valid(valid: DataFrame, active_year: int = ACTIVE_YEAR) -> DataFrame:
-    """:func:`fit_statistics` of :func:`fare_history` in one aggregation over
-    the valid flights: the active-year flag and the moments of the other
-    years' complete rows are aggregated together, so the flights are read
-    once and no join is needed."""
+def carrier_moments(valid: DataFrame, active_year: int = ACTIVE_YEAR, by: tuple[str, ...] = ("carrier",)) -> DataFrame:
+    """Whether each carrier flew in the active year, and the moments of its
+    complete rows of other years.  Both come from one aggregation, so the
+    flights are read once and no join is needed."""
     rows = valid.select(
+        *(c for c in by if c != "carrier"),
         "carrier",
         "year",
         F.col("avg_ticket_price").alias("price"),
@@ -338,10 +344,74 @@ def fit_statistics_from_valid(valid: DataFrame, active_year: int = ACTIVE_YEAR)
         "distance",
     )
     in_year = F.coalesce(F.col("year") == active_year, F.lit(False))
-    stats = rows.groupBy("carrier").agg(
-        F.max(in_year).alias("active"), *_fit_aggregates(~in_year & _is_complete())
+    return rows.groupBy(*by).agg(F.max(in_year).alias("active"), *_fit_aggregates(~in_year & _is_complete()))
+
+
+def fit_statistics_from_valid(valid: DataFrame, active_year: int = ACTIVE_YEAR) -> DataFrame:
+    """:func:`fit_statistics` of :func:`fare_history` in one aggregation over
+    the valid flights."""
+    return active_statistics(carrier_moments(valid, active_year))
+
+
+def active_statistics(moments: DataFrame) -> DataFrame:
+    """:func:`fit_statistics` of the active carriers from their moments."""
+    return _unpivot_predictors(moments.filter(F.col("active") & (F.col("n") > 0)))
+
+
+def merge_moments(parts: DataFrame) -> DataFrame:
+    """The moments per carrier from those of parts of the flights, as if the
+    flights had been read together.
+
+    Sums of squares and products are moved from each part's means to the
+    common ones, which stays exact where plain sums of squares would cancel."""
+    carrier = Window.partitionBy("carrier")
+    # Measured from the least mean, so that equal means stay equal to the last bit.
+    mean = {
+        c: F.min(c).over(carrier) + F.sum(F.col("n") * F.col(f"{c}_above")).over(carrier) / F.nullif(F.sum("n").over(carrier), F.lit(0))
+        for c in ("y_mean", *(f"{p}_mean" for p in PREDICTORS))
+    }
+    parts = parts.select("*", *((F.col(c) - F.min(c).over(carrier)).alias(f"{c}_above") for c in mean))
+    parts = parts.select("*", *(m.alias(f"all_{c}") for c, m in mean.items()))
+
+    def moved(total: str, x: str, y: str) -> Column:
+        return F.sum(F.col(total) + F.col("n") * (F.col(x) - F.col(f"all_{x}")) * (F.col(y) - F.col(f"all_{y}"))).alias(total)
+
+    return parts.groupBy("carrier").agg(
+        F.max("active").alias("active"),
+        F.sum("n").alias("n"),
+        *(F.first(f"all_{c}").alias(c) for c in mean),
+        moved("syy", "y_mean", "y_mean"),
+        moved("distance_elapsed", "distance_mean", "elapsed_mean"),
+        *(moved(f"{p}_sxx", f"{p}_mean", f"{p}_mean") for p in PREDICTORS),
+        *(moved(f"{p}_sxy", f"{p}_mean", "y_mean") for p in PREDICTORS),
+    )
+
+
+def joint_fare_fits(moments: DataFrame) -> DataFrame:
+    """Per active carrier the least-squares plane ``price = intercept +
+    per_mile * distance + per_minute * elapsed`` and its r2.
+
+    The normal equations of two predictors are solved from the moments.  All
+    four values are null when the flights fit more than one plane equally
+    well: fewer than 3 rows, a constant distance or elapsed time, or points
+    on one line (but for a share of 1e-12 of their spread, the limit of
+    double precision).  r2 alone is null when only the price is constant."""
+    dd, ee, de = F.col("distance_sxx"), F.col("elapsed_sxx"), F.col("distance_elapsed")
+    dy, ey = F.col("distance_sxy"), F.col("elapsed_sxy")
+    spread = dd * ee - de * de
+    spread = F.when((F.col("n") >= 3) & (spread > dd * ee * 1e-12), spread)
+    fits = moments.filter(F.col("active") & (F.col("n") > 0)).select(
+        "*", ((dy * ee - ey * de) / spread).alias("per_mile"), ((ey * dd - dy * de) / spread).alias("per_minute")
+    )
+    explained = F.col("per_mile") * dy + F.col("per_minute") * ey
+    return fits.select(
+        "carrier",
+        "n",
+        (F.col("y_mean") - F.col("per_mile") * F.col("distance_mean") - F.col("per_minute") * F.col("elapsed_mean")).alias("intercept"),
+        "per_mile",
+        "per_minute",
+        F.when(F.col("per_mile").isNotNull() & (F.col("syy") > 0), F.least(explained / F.nullif("syy", F.lit(0.0)), F.lit(1.0))).alias("r2"),
     )
-    return _unpivot_predictors(stats.filter(F.col("active") & (F.col("n") > 0)).drop("active"))
 
 
 def fits_from_statistics(stats: DataFrame) -> DataFrame:

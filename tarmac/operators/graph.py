@@ -76,6 +76,31 @@ def hop_distances(edges: DataFrame, source: str, target: str | None = None) -> D
     return reached()
 
 
+def many_hop_distances(edges: DataFrame, sources: list[str]) -> DataFrame:
+    """Fewest hops from each of up to 63 ``sources`` to every node that it
+    reaches: ``source``, ``node``, ``dist``.
+
+    One search serves all sources: a node carries one bit per source that has
+    reached it, and only bits that are new to it travel on.  So a round costs
+    one join however many sources there are, and the number of rounds is that
+    of the longest single search."""
+    if len(set(sources)) != len(sources) or len(sources) > 63:
+        raise ValueError("sources must be at most 63 different nodes")
+    spark, schema = edges.sparkSession, "node string, bits bigint"
+    edges, path = stored(edges.select("src", "dst"), "many-hop-distances"), run_dir(spark, "many-hop-distances")
+    spark.createDataFrame([(s, 1 << k) for k, s in enumerate(sources)], schema).write.parquet(f"{path}/dist=0")
+    dist = 0
+    while not (frontier := spark.read.schema(schema).parquet(f"{path}/dist={dist}")).isEmpty():
+        offers = edges.join(frontier.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(F.bit_or("bits").alias("bits"))
+        known = spark.read.schema(schema).parquet(path).groupBy("node").agg(F.bit_or("bits").alias("known"))
+        new = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0).cast("bigint"))))
+        offers.join(known, "node", "left").select("node", new.alias("bits")).filter("bits <> 0").write.parquet(f"{path}/dist={dist + 1}")
+        dist += 1
+    reached = spark.read.schema(f"{schema}, dist int").parquet(path)
+    names = F.array(*(F.struct(F.lit(s).alias("source"), F.lit(1 << k).cast("bigint").alias("bit")) for k, s in enumerate(sources)))
+    return reached.select("node", "bits", "dist", F.inline(names)).filter(F.col("bits").bitwiseAND(F.col("bit")) != 0).select("source", "node", "dist")
+
+
 def shortest_path(distances: DataFrame, source: str, target: str) -> DataFrame:
     """The hop path from ``source`` to ``target`` as (step, node) rows.
 

@@ -90,6 +90,14 @@ def lookup_player_index(spark: SparkSession, data_dir: str, player_id: str | Non
     return bb.lookup_player(index, player_id)
 
 
+def lookup_ballot_players(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+    """Seasons and teams of all hall-of-fame candidates from a stored player
+    index; without ``index_path`` the index is stored first."""
+    index = load_keyed(spark, index_path or store_player_index(spark, data_dir))
+    ballots = bb.drop_header_rows(_t(spark, data_dir, "hall_of_fame"))
+    return bb.lookup_players(index, ballots.select(F.col("playerID").alias("player_id")))
+
+
 def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One career summary per player from batting, salaries and ballots."""
     return bb.player_careers(*[_t(spark, data_dir, name) for name in ("players", "batting", "salaries", "hall_of_fame")])

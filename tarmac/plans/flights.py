@@ -216,6 +216,12 @@ def fare_model_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.model_fits(fares.fit_statistics_from_valid(valid(spark, data_dir)))
 
 
+def joint_fare_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price per carrier fitted to distance and elapsed time together: what a
+    mile and a minute each add."""
+    return fares.joint_fare_fits(fares.carrier_moments(valid(spark, data_dir)))
+
+
 def fare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted price with a 95% prediction interval at 100, 500 and 1000 miles."""
     return fares.predictions(fares.fit_statistics_from_valid(valid(spark, data_dir)))

@@ -9,6 +9,7 @@ from tarmac.session import read_table
 
 DEFAULT_SOURCE = "hub00"
 DEFAULT_TARGET = "hub05"
+HUBS = [f"hub{k:02d}" for k in range(12)]
 
 
 def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,11 @@ def hop_distances(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOUR
     return g.hop_distances(graph_edges(spark, data_dir), source)
 
 
+def hub_distances(spark: SparkSession, data_dir: str, hubs: list[str] = HUBS) -> DataFrame:
+    """Fewest hops from each hub to every node that it reaches."""
+    return g.many_hop_distances(graph_edges(spark, data_dir), hubs).withColumnRenamed("source", "hub")
+
+
 def shortest_path(
     spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE, target: str = DEFAULT_TARGET
 ) -> DataFrame:

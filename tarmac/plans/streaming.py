@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators import fares
 from tarmac.session import read_table, run_dir
 from tarmac.streaming import flights as sf
+from tarmac.streaming import labels as sl
 from tarmac.streaming import text as st
 from tarmac.streaming.common import file_stream
 
@@ -20,6 +22,8 @@ from tarmac.streaming.common import file_stream
 FILES_PER_LOAD = 64
 # Part files that a stream over a folder takes into one micro-batch.
 FILES_PER_BATCH = 16
+# Batches in which the labels of a table are merged.
+LABEL_BATCHES = 3
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -69,3 +73,24 @@ def incremental_flight_load(spark: SparkSession, data_dir: str, target: str | No
         for i in range(0, len(files), FILES_PER_LOAD):
             sf.load_files(lines, files[i : i + FILES_PER_LOAD], target)
     return sf.loaded_valid(spark, target)
+
+
+def incremental_fare_fits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The carriers' fare models, kept current from stored statistics while
+    on-time files are offered, ``FILES_PER_LOAD`` per job."""
+    target = target or run_dir(spark, "incremental_fare_fits")
+    lines = read_table(spark, data_dir, "flight_lines")
+    files = [r[0] for r in lines.select("file").distinct().orderBy(F.desc("file")).collect()]
+    for i in range(0, len(files), FILES_PER_LOAD):
+        sf.count_fares(lines, files[i : i + FILES_PER_LOAD], target)
+    return fares.model_fits(fares.active_statistics(sf.fare_moments(spark, target)))
+
+
+def delay_label_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each flight's newest and first delay label, from a stored table into
+    which the labels are merged batch by batch."""
+    target = target or run_dir(spark, "delay_label_merge")
+    labels = read_table(spark, data_dir, "delay_labels")
+    for batch in range(LABEL_BATCHES):
+        sl.merge_labels(labels.filter(F.pmod("label_seq", F.lit(LABEL_BATCHES)) == batch), target)
+    return sl.merged_labels(spark, target)

@@ -140,6 +140,16 @@ def missed_connections_result(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def _logged(spark: SparkSession, log: str) -> set[str]:
+    """The files recorded in a load log; none where there is no log yet."""
+    try:
+        return {r[0] for r in spark.read.parquet(log).select("file").collect()}
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+
+
 def load_files(flight_lines: DataFrame, files: list[str], target: str) -> list[str]:
     """Load the offered on-time files into ``target`` exactly once.
 
@@ -149,13 +159,7 @@ def load_files(flight_lines: DataFrame, files: list[str], target: str) -> list[s
     then are they recorded in the log.  Returns the files loaded now."""
     spark = flight_lines.sparkSession
     log = f"{target}/_loaded"
-    try:
-        done = {r[0] for r in spark.read.parquet(log).select("file").collect()}
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        done = set()
-    todo = sorted(set(files) - done)
+    todo = sorted(set(files) - _logged(spark, log))
     if not todo:
         return []
     wanted = spark.createDataFrame([(f,) for f in todo], "file string")
@@ -177,3 +181,27 @@ def load_files(flight_lines: DataFrame, files: list[str], target: str) -> list[s
 def loaded_valid(spark: SparkSession, target: str) -> DataFrame:
     cols = [c.split(" ")[0] for c in VALID_SCHEMA.split(", ")]
     return spark.read.parquet(f"{target}/records").filter(F.col("status") == "valid").select(*cols)
+
+
+def count_fares(flight_lines: DataFrame, files: list[str], target: str) -> list[str]:
+    """Add the offered on-time files to the stored fare statistics, each
+    once; returns the files added now.
+
+    What is stored are a few numbers per file and carrier, so files counted
+    before are never read again.  A file is recorded in the log after its
+    numbers are written.  What a stopped attempt left is written once more
+    then, and :func:`fare_moments` takes each file's numbers once."""
+    spark = flight_lines.sparkSession
+    todo = sorted(set(files) - _logged(spark, f"{target}/_counted"))
+    if todo:
+        valid = quality.validate_flights(src.ingest_flight_records(flight_lines.filter(F.col("file").isin(todo))))
+        fares.carrier_moments(valid, by=("file", "carrier")).write.mode("append").parquet(f"{target}/moments")
+        spark.createDataFrame([(f,) for f in todo], "file string").write.mode("append").parquet(f"{target}/_counted")
+    return todo
+
+
+def fare_moments(spark: SparkSession, target: str) -> DataFrame:
+    """The moments per carrier over all files that :func:`count_fares` counted."""
+    counted = spark.read.parquet(f"{target}/_counted").distinct()
+    parts = spark.read.parquet(f"{target}/moments").join(counted, "file", "left_semi")
+    return fares.merge_moments(parts.dropDuplicates(["file", "carrier"]))
