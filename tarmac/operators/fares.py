@@ -226,6 +226,46 @@ def carrier_route_share(valid: DataFrame) -> DataFrame:
     return counts.withColumn("route_flights", total).withColumn("share", F.col("flights") / F.col("route_flights"))
 
 
+def route_service_periods(valid: DataFrame) -> DataFrame:
+    """The unbroken runs of months in which each carrier served a route
+    (ordered pair of airport ids), by the date of its flights; cancelled
+    flights are no service.
+
+    Flights are counted per month first, so the windows see one row per month
+    of a carrier's route.  In an unbroken run, a month's number less its
+    place among the months served stays the same."""
+    keys = ["carrier", "origin_airport_id", "dest_airport_id"]
+    flown = valid.filter(~F.coalesce(F.col("cancelled") == 1, F.lit(False)) & F.col("fl_date").isNotNull())
+    monthly = flown.groupBy(*keys, F.trunc("fl_date", "month").alias("served")).agg(F.count(F.lit(1)).alias("flights"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("served"))
+    runs = monthly.withColumn("run", F.year("served") * 12 + F.month("served") - place)
+    return runs.groupBy(*keys, "run").agg(
+        F.min("served").alias("first_month"),
+        F.max("served").alias("last_month"),
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.sum("flights").alias("flights"),
+    ).drop("run")
+
+
+def fare_restatements(valid: DataFrame) -> DataFrame:
+    """Monthly mean fares that changed after they were first known: per
+    carrier, year and month with late records, the flights and mean price
+    without them (``first_``) and with them (``final_``).
+
+    A record is on time when it arrived in the file folder of its own month,
+    ``ontime/<year>/<month>/``."""
+    home = F.format_string("ontime/%04d/%02d/", "year", "month")
+    on_time = F.coalesce(F.startswith("file", home), F.lit(False))
+    rows = valid.filter(is_fare_row() & F.col("year").isNotNull())
+    monthly = rows.groupBy("carrier", "year", "month").agg(
+        F.count_if(on_time).alias("first_flights"),
+        F.avg(F.when(on_time, F.col("avg_ticket_price"))).alias("first_mean"),
+        F.count(F.lit(1)).alias("final_flights"),
+        F.avg("avg_ticket_price").alias("final_mean"),
+    )
+    return monthly.filter("final_flights > first_flights")
+
+
 def route_fare_trend(valid: DataFrame) -> DataFrame:
     """Mean fare per origin-destination pair and year, with the change from
     the route's previous year that has fares.  The fare rows are partially

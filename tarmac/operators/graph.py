@@ -123,6 +123,36 @@ def search_rounds(distances: DataFrame, target: str) -> DataFrame:
     return distances.groupBy("dist").agg(F.count(F.lit(1)).alias("new_nodes"), F.max(F.col("node") == target).alias("found"))
 
 
+def connected_parts(adjacency_lines: DataFrame) -> DataFrame:
+    """The part of the graph that each node named in the lines belongs to:
+    ``node``, ``component`` (the smallest name in the part) and ``size``.
+    Edges connect in both directions.
+
+    Each round links the neighbours of every node to the least of them, first
+    the larger ones, then the smaller ones, until each node has one link, to
+    the smallest name of its part.  A long chain shrinks with every round, and
+    the neighbours of a hub are aggregated, never gathered."""
+    job = "connected-parts"
+    names = F.explode(F.regexp_extract_all(F.col("line"), F.lit(NAME_PATTERN), 0)).alias("node")
+    ends = parse_edges(adjacency_lines).select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("near"))
+    links, before = stored(ends.filter("node > near").distinct(), job), None
+    while True:
+        both = links.unionAll(links.select(F.col("near").alias("node"), F.col("node").alias("near")))
+        least = both.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("least"))
+        up = both.join(least, "node").filter("near > node").select(F.col("near").alias("node"), F.col("least").alias("near"))
+        up = stored(up.distinct(), job)
+        least = up.groupBy("node").agg(F.min("near").alias("least"))
+        down = up.join(least, "node").filter("near > least").select(F.col("near").alias("node"), F.col("least").alias("near"))
+        links = stored(down.unionAll(least.withColumnRenamed("least", "near")).distinct(), job)
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    nodes = adjacency_lines.select(names).distinct().join(links, "node", "left")
+    parts = nodes.select("node", F.coalesce("near", "node").alias("component"))
+    return parts.join(parts.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").select("node", "component", "size")
+
+
 def node_ranks(adjacency_lines: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
     """PageRank of every node named in the lines; the ranks add up to 1.
 

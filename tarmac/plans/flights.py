@@ -115,6 +115,11 @@ def flight_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_failure_counts(flight_lines(spark, data_dir))
 
 
+def flight_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every position of the raw records holds: name, filled values, numbers and their range."""
+    return src.field_profile(flight_lines(spark, data_dir))
+
+
 def ingest_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines read, lines of the right width, valid records."""
     return quality.stage_counts(flight_lines(spark, data_dir))
@@ -312,6 +317,16 @@ def carrier_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.carrier_route_share(valid(spark, data_dir))
 
 
+def route_service_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each carrier began, interrupted and ended its service on every route."""
+    return fares.route_service_periods(valid(spark, data_dir))
+
+
+def fare_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean fares that late records changed, before and after."""
+    return fares.fare_restatements(valid(spark, data_dir))
+
+
 def route_fare_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fare per route and year with the change from the year before."""
     return fares.route_fare_trend(valid(spark, data_dir))

@@ -421,6 +421,27 @@ SELECT carrier, year, count(*)::BIGINT AS missed, count(next_dep)::BIGINT AS reb
 FROM waits GROUP BY carrier, year"""
 
 # Scheduled flights: scoring lines hold on-time position i in field i + 1 (1-based: i + 2).
+ROUTE_SERVICE_PERIODS = f"""WITH {VALID_FLIGHTS_CTE}, monthly AS (
+  SELECT carrier, origin_airport_id AS o, dest_airport_id AS d, date_trunc('month', fl_date)::DATE AS m, count(*) AS n
+  FROM valid WHERE NOT coalesce(cancelled = 1, false) AND fl_date IS NOT NULL GROUP BY ALL
+), starts AS (
+  SELECT a.*, NOT EXISTS (FROM monthly b WHERE b.carrier IS NOT DISTINCT FROM a.carrier AND b.o = a.o AND b.d = a.d
+    AND b.m = a.m - INTERVAL 1 MONTH) AS starts
+  FROM monthly a
+), runs AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY carrier, o, d ORDER BY m) AS run FROM starts
+)
+SELECT carrier, o, d, min(m), max(m), (date_diff('month', min(m), max(m)) + 1)::INT, sum(n)::BIGINT
+FROM runs GROUP BY carrier, o, d, run"""
+
+FARE_RESTATEMENTS = f"""WITH {VALID_FLIGHTS_CTE}, fares AS (
+  SELECT carrier, year, month, avg_ticket_price AS price,
+    starts_with(file, printf('ontime/%04d/%02d/', year, month)) AS on_time
+  FROM valid WHERE avg_ticket_price >= 0 AND month BETWEEN 1 AND 12 AND year IS NOT NULL
+)
+SELECT carrier, year, month, count(*) FILTER (on_time), avg(price) FILTER (on_time), count(*), avg(price)
+FROM fares GROUP BY carrier, year, month HAVING NOT bool_and(on_time)"""
+
 _PLANNED_NAMES = ("fl_date", "carrier", "origin_airport_id", "dest_airport_id", "crs_dep_time", "crs_arr_time", "crs_elapsed_time")
 _PLANNED_FIELDS = ", ".join(f"{_unq(f'f[{_POSITIONS[name] + 2}]')} AS {name}" for name in _PLANNED_NAMES)
 
@@ -457,6 +478,8 @@ QUALIFY row_number() OVER (PARTITION BY org, dst, day ORDER BY risk NULLS LAST,
 
 # Query name to reference SQL.
 FLIGHT_REFERENCE_SQL = {
+    "route_service_periods": ROUTE_SERVICE_PERIODS,
+    "fare_restatements": FARE_RESTATEMENTS,
     "planned_itineraries": PLANNED_ITINERARIES,
     "current_flights": CURRENT_FLIGHTS,
     "connection_record_lines": CONNECTION_RECORD_LINES,

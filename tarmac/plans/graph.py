@@ -42,6 +42,11 @@ def target_search_rounds(
     return g.search_rounds(g.hop_distances(graph_edges(spark, data_dir), source, target), target)
 
 
+def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate parts of the graph: each node with its part and the part's size."""
+    return g.connected_parts(read_table(spark, data_dir, "adjacency_lines"))
+
+
 def node_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of every node by the links that lead to it."""
     return g.node_ranks(read_table(spark, data_dir, "adjacency_lines"))

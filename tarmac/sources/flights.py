@@ -128,6 +128,33 @@ def ingest_flight_records(flight_lines: DataFrame, width: int = ON_TIME_WIDTH) -
     ).drop("width")
 
 
+def field_profile(flight_lines: DataFrame, width: int = ON_TIME_WIDTH) -> DataFrame:
+    """What each position of the records holds, one row per position: its name
+    in the first header line, filled and numeric values, their range, the
+    longest text and about how many different texts there are (within 5%).
+
+    Lines are split once; values are reduced per position within each task
+    before they are shuffled."""
+    fields = F.transform(csv_fields("line"), unquote)
+    is_header = F.coalesce(F.col("fields")[0] == HEADER_FIRST_FIELD, F.lit(False))
+    split = flight_lines.select("file", "line_no", fields.alias("fields")).filter(F.size("fields") == width)
+    values = split.select("file", "line_no", is_header.alias("header"), F.posexplode("fields").alias("position", "value"))
+    text = F.when(~F.col("header") & (F.col("value") != ""), F.col("value"))
+    number = F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
+    name = F.when(F.col("header"), F.struct("file", "line_no", "value"))
+    found = values.groupBy("position").agg(
+        F.min(name)["value"].alias("name"),
+        F.count(text).alias("filled"),
+        F.count(number).alias("numbers"),
+        F.min(number).alias("min_number"),
+        F.max(number).alias("max_number"),
+        F.max(F.length(text)).alias("longest"),
+        F.approx_count_distinct(text, 0.01).alias("distinct_values"),
+    )
+    positions = flight_lines.sparkSession.range(width).select(F.col("id").cast("int").alias("position"))
+    return positions.join(found, "position", "left").fillna(0, ["filled", "numbers", "longest", "distinct_values"])
+
+
 def width_counts(flight_lines: DataFrame, width: int = ON_TIME_WIDTH) -> DataFrame:
     """One row: all lines and the lines rejected for having the wrong width."""
     parsed = flight_lines.select(F.size(csv_fields("line")).alias("width"))
