@@ -380,3 +380,51 @@ def missed_connection_rebooking(timeline: DataFrame, min_gap: int = MIN_GAP, max
     return waits.groupBy("carrier", "year").agg(
         F.sum("missed").alias("missed"), rebooked.alias("rebooked"), F.try_divide(waited, rebooked).alias("mean_wait")
     )
+
+
+def aircraft_delay_carryover(timeline: DataFrame, max_ground: int = MINUTES_PER_DAY) -> DataFrame:
+    """How often aircraft carry a late landing on into a late departure, per
+    carrier and year of the departure.
+
+    A flight's feeder is the last other flight that was due to bring its
+    aircraft (``tail_num``) to the airport, up to ``max_ground`` minutes
+    before; of several due at once, the one that landed last.
+
+    Landings and departures are counted per minute first, then one window in
+    order of time shows each departure the last landing before it."""
+    flights = timeline.filter(F.col("tail_num") != "")
+    is_late = lambda planned, actual: F.coalesce(F.col(actual) > F.col(planned), F.lit(False))
+    arrival = F.struct(F.col("sched_arr").alias("due"), F.col("actual_arr").alias("landed"))
+    landings = (
+        flights.filter("sched_arr is not null")
+        .groupBy("tail_num", F.col("dest_airport_id").alias("airport"), arrival.alias("arrival"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    before = F.lag("arrival").over(Window.partitionBy("tail_num", "airport").orderBy("arrival"))
+    landings = landings.select(
+        "tail_num", "airport", F.col("arrival.due").alias("minute"), F.lit(0).alias("leaves"), "arrival", F.struct("arrival", "n", before.alias("before")).alias("last")
+    )
+    # A flight back to its own airport must not be taken for its own feeder.
+    own = F.when(F.col("origin_airport_id") == F.col("dest_airport_id"), arrival)
+    departures = (
+        flights.groupBy(
+            "tail_num", F.col("origin_airport_id").alias("airport"), F.col("sched_dep").alias("minute"), "carrier", "year",
+            is_late("sched_dep", "actual_dep").alias("late_out"), own.alias("own"),
+        )
+        .agg(F.count(F.lit(1)).alias("flights"))
+        .withColumn("leaves", F.lit(1))
+    )
+    so_far = Window.partitionBy("tail_num", "airport").orderBy("minute", "leaves", "arrival").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = landings.unionByName(departures, allowMissingColumns=True).withColumn("last", F.last("last", ignorenulls=True).over(so_far)).filter("leaves = 1")
+    itself = F.coalesce((F.col("own") == F.col("last.arrival")) & (F.col("last.n") == 1), F.lit(False))
+    fed = joined.withColumn("feeder", F.when(itself, F.col("last.before")).otherwise(F.col("last.arrival")))
+    turned = F.coalesce(F.col("minute") - F.col("feeder.due") <= max_ground, F.lit(False))
+    late_in = turned & is_late("feeder.due", "feeder.landed")
+    total = lambda condition: F.sum(F.when(condition, F.col("flights")).otherwise(0))
+    return fed.groupBy("carrier", "year").agg(
+        F.sum("flights").alias("flights"),
+        total(turned).alias("turnarounds"),
+        total(late_in).alias("late_in"),
+        total(late_in & F.col("late_out")).alias("late_in_late_out"),
+        total(turned & ~late_in & F.col("late_out")).alias("on_time_in_late_out"),
+    )

@@ -170,9 +170,10 @@ def typed_projection() -> list[Column]:
     return [F.col(name) if kind is None else _t(name).alias(name) for name, kind in VALID_COLUMNS]
 
 
-def validate_flights(records: DataFrame) -> DataFrame:
-    """Self-consistent records as typed columns (cancelled flights pass)."""
-    return with_typed_values(records).filter(is_valid()).select(*typed_projection())
+def validate_flights(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Self-consistent records as typed columns (cancelled flights pass), with
+    the text columns named in ``keep``."""
+    return with_typed_values(records).filter(is_valid()).select(*typed_projection(), *keep)
 
 
 def classify_lines(flight_lines: DataFrame, width: int = ON_TIME_WIDTH) -> DataFrame:

@@ -349,3 +349,15 @@ def missed_connection_rebooking(spark: SparkSession, data_dir: str) -> DataFrame
     """How long the carrier's next flight to the same destination lets
     travellers wait who missed a connection, per carrier and year."""
     return conn.missed_connection_rebooking(checkpointed(flight_timeline(spark, data_dir)))
+
+
+def aircraft_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight timeline with the aircraft's tail number."""
+    rows = src.ingest_flight_records(flight_lines(spark, data_dir), more=("tail_num",))
+    return conn.flight_timeline(quality.connectable_flights(quality.validate_flights(rows, ("tail_num",))), ("tail_num",))
+
+
+def aircraft_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a late landing is followed by a late departure of the same
+    aircraft, per carrier and year."""
+    return conn.aircraft_delay_carryover(aircraft_timeline(spark, data_dir))

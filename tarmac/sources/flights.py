@@ -68,6 +68,9 @@ ON_TIME_POSITIONS = {
     "avg_ticket_price": 109,
 }
 
+# Further positions, read only by jobs that name them.
+MORE_POSITIONS = {"tail_num": 9}
+
 # Text of field 0 on the header line that starts every on-time file.
 HEADER_FIRST_FIELD = "Year"
 
@@ -98,7 +101,8 @@ def split_records(lines: DataFrame, keep: list[str], offset: int = 0, names=None
     with extra leading fields.  The one-row generator keeps the optimizer from
     copying the split into each rule that later filters on a field.
     """
-    wanted = {name: ON_TIME_POSITIONS[name] + offset for name in names or ON_TIME_POSITIONS}
+    positions = ON_TIME_POSITIONS | MORE_POSITIONS
+    wanted = {name: positions[name] + offset for name in names or ON_TIME_POSITIONS}
     width = ON_TIME_WIDTH + offset
     schema = ", ".join(f"f{k} string" for k in range(width)) + ", malformed string"
     options = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "malformed"}
@@ -116,13 +120,14 @@ def split_records(lines: DataFrame, keep: list[str], offset: int = 0, names=None
     return found.select(*keep, F.inline(F.array(F.struct(*cols))))
 
 
-def ingest_flight_records(flight_lines: DataFrame, width: int = ON_TIME_WIDTH) -> DataFrame:
+def ingest_flight_records(flight_lines: DataFrame, width: int = ON_TIME_WIDTH, more: tuple[str, ...] = ()) -> DataFrame:
     """Records of exactly ``width`` fields, file headers removed, with the used
-    positions exposed as named text columns plus ``file`` and ``line_no``.
+    positions, and ``more`` of the others, exposed as named text columns plus
+    ``file`` and ``line_no``.
 
     A record delivered twice stays twice: nothing here deduplicates.
     """
-    parsed = split_records(flight_lines, ["file", "line_no"])
+    parsed = split_records(flight_lines, ["file", "line_no"], names=[*ON_TIME_POSITIONS, *more])
     return parsed.filter(
         (F.col("width") == width) & ~F.coalesce(F.col("year") == HEADER_FIRST_FIELD, F.lit(False))
     ).drop("width")
