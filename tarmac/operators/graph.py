@@ -39,10 +39,13 @@ def parse_edges(adjacency_lines: DataFrame) -> DataFrame:
 def relax_distances(frontier: DataFrame, edges: DataFrame, reached: DataFrame) -> DataFrame:
     """One hop of a breadth-first search: the nodes (``node``, ``prev``) that
     an edge leads to from the ``frontier`` and that are not ``reached`` yet,
-    each with its smallest predecessor."""
-    offers = edges.join(frontier.select(F.col("node").alias("src")), "src")
+    each with its smallest predecessor.
+
+    Both joins are merge joins: a broadcast would send the edges or the nodes
+    reached through the driver again in every round."""
+    offers = edges.join(frontier.select(F.col("node").alias("src")).hint("merge"), "src")
     fresh = offers.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("prev"))
-    return fresh.join(reached.select("node"), "node", "left_anti")
+    return fresh.join(reached.select("node").hint("merge"), "node", "left_anti")
 
 
 def hop_distances(edges: DataFrame, source: str, target: str | None = None) -> DataFrame:
@@ -91,10 +94,10 @@ def many_hop_distances(edges: DataFrame, sources: list[str]) -> DataFrame:
     spark.createDataFrame([(s, 1 << k) for k, s in enumerate(sources)], schema).write.parquet(f"{path}/dist=0")
     dist = 0
     while not (frontier := spark.read.schema(schema).parquet(f"{path}/dist={dist}")).isEmpty():
-        offers = edges.join(frontier.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(F.bit_or("bits").alias("bits"))
+        offers = edges.join(frontier.withColumnRenamed("node", "src").hint("merge"), "src").groupBy(F.col("dst").alias("node")).agg(F.bit_or("bits").alias("bits"))
         known = spark.read.schema(schema).parquet(path).groupBy("node").agg(F.bit_or("bits").alias("known"))
         new = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0).cast("bigint"))))
-        offers.join(known, "node", "left").select("node", new.alias("bits")).filter("bits <> 0").write.parquet(f"{path}/dist={dist + 1}")
+        offers.join(known.hint("merge"), "node", "left").select("node", new.alias("bits")).filter("bits <> 0").write.parquet(f"{path}/dist={dist + 1}")
         dist += 1
     reached = spark.read.schema(f"{schema}, dist int").parquet(path)
     names = F.array(*(F.struct(F.lit(s).alias("source"), F.lit(1 << k).cast("bigint").alias("bit")) for k, s in enumerate(sources)))

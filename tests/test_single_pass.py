@@ -21,3 +21,11 @@ def plan(df, capsys, mode="simple"):
 
 def test_field_profile_does_not_sort_to_aggregate(spark, capsys):
     assert "SortAggregate(key=[position" not in plan(src.field_profile(flights.flight_lines(spark, SMALL)), capsys)
+
+
+def test_search_rounds_broadcast_nothing(spark, capsys):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c")], "src string, dst string")
+    nodes = spark.createDataFrame([("a", None)], "node string, prev string")
+    step = graph.relax_distances(nodes, edges, nodes)
+    assert [tuple(r) for r in step.collect()] == [("b", "a")]
+    assert "Broadcast" not in plan(step, capsys)
