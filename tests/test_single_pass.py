@@ -29,3 +29,10 @@ def test_search_rounds_broadcast_nothing(spark, capsys):
     step = graph.relax_distances(nodes, edges, nodes)
     assert [tuple(r) for r in step.collect()] == [("b", "a")]
     assert "Broadcast" not in plan(step, capsys)
+
+
+def test_movements_are_written_before_they_are_sorted(spark, monkeypatch):
+    seen, log = [], flights.conn.airport_movement_log
+    monkeypatch.setattr(flights.conn, "airport_movement_log", lambda moves: seen.extend(moves.inputFiles()) or log(moves))
+    flights.airport_movement_log(spark, SMALL)
+    assert seen and not [f for f in seen if "flight_lines" in f]
