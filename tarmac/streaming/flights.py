@@ -169,7 +169,8 @@ def load_files(flight_lines: DataFrame, files: list[str], target: str) -> list[s
         "status", F.when(F.col("rule") == "valid", "valid").otherwise("rejected")
     )
     (
-        out.write.mode("overwrite")
+        # Rebalanced by file, so that tasks don't each write a small part of every file.
+        out.hint("rebalance", F.col("status"), F.col("file")).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("status", "file")
         .parquet(f"{target}/records")

@@ -36,3 +36,11 @@ def test_movements_are_written_before_they_are_sorted(spark, monkeypatch):
     monkeypatch.setattr(flights.conn, "airport_movement_log", lambda moves: seen.extend(moves.inputFiles()) or log(moves))
     flights.airport_movement_log(spark, SMALL)
     assert seen and not [f for f in seen if "flight_lines" in f]
+
+
+def test_load_writes_one_part_per_file(spark, tmp_path):
+    rows = [(f"f{k % 3}", k, "too,short") for k in range(60)]
+    lines = spark.createDataFrame(rows, "file string, line_no long, line string").repartition(6)
+    load_files(lines, ["f0", "f1", "f2"], str(tmp_path))
+    parts = list(Path(tmp_path, "records").glob("status=*/file=*/*.parquet"))
+    assert len(parts) == 3
