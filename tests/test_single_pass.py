@@ -44,3 +44,7 @@ def test_load_writes_one_part_per_file(spark, tmp_path):
     load_files(lines, ["f0", "f1", "f2"], str(tmp_path))
     parts = list(Path(tmp_path, "records").glob("status=*/file=*/*.parquet"))
     assert len(parts) == 3
+
+
+def test_carryover_does_not_parse_the_flights_again(spark):
+    assert not [f for f in flights.aircraft_delay_carryover(spark, SMALL).inputFiles() if "flight_lines" in f]
