@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.parsing import iso_date, strict_int
 from tarmac.operators.connections import MAX_GAP, MIN_GAP, connection_pairs, flight_movements, flight_timeline
+from tarmac.session import stored
 
 
 def planned_flights(records: DataFrame) -> DataFrame:
@@ -41,10 +42,13 @@ def planned_flights(records: DataFrame) -> DataFrame:
 
 def late_arrival_shares(movements: DataFrame, most: int = MAX_GAP - MIN_GAP) -> DataFrame:
     """For each carrier and airport, the share of past arrivals that were more
-    than ``spare`` minutes late, for every ``spare`` from 0 to ``most``."""
+    than ``spare`` minutes late, for every ``spare`` from 0 to ``most``.
+
+    The arrivals are counted once and the counts written, as several steps
+    start from them."""
     late = F.greatest(F.lit(0), F.least(F.lit(most + 1), F.col("actual") - F.col("scheduled")))
     arrivals = movements.where("kind = 'arr' AND actual IS NOT NULL AND scheduled IS NOT NULL")
-    counts = arrivals.groupBy("carrier", "airport", late.cast("int").alias("late")).agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(arrivals.groupBy("carrier", "airport", late.cast("int").alias("late")).agg(F.count(F.lit(1)).alias("n")), "late-arrivals")
     ends = counts.select("carrier", "airport").distinct().select("*", F.lit(most + 1).alias("late"), F.lit(0).cast("long").alias("n"))
     counts = counts.unionByName(ends).groupBy("carrier", "airport", "late").agg(F.sum("n").alias("n"))
     by_late = Window.partitionBy("carrier", "airport").orderBy("late")

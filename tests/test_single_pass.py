@@ -48,3 +48,7 @@ def test_load_writes_one_part_per_file(spark, tmp_path):
 
 def test_carryover_does_not_parse_the_flights_again(spark):
     assert not [f for f in flights.aircraft_delay_carryover(spark, SMALL).inputFiles() if "flight_lines" in f]
+
+
+def test_itineraries_do_not_parse_the_flights_again(spark):
+    assert not [f for f in flights.planned_itineraries(spark, SMALL).inputFiles() if "flight_lines" in f]
