@@ -52,3 +52,7 @@ def test_carryover_does_not_parse_the_flights_again(spark):
 
 def test_itineraries_do_not_parse_the_flights_again(spark):
     assert not [f for f in flights.planned_itineraries(spark, SMALL).inputFiles() if "flight_lines" in f]
+
+
+def test_current_flights_do_not_sort_to_aggregate(spark, capsys):
+    assert "SortAggregate" not in plan(quality.current_flights(flights.valid(spark, SMALL)), capsys)
