@@ -56,3 +56,9 @@ def test_itineraries_do_not_parse_the_flights_again(spark):
 
 def test_current_flights_do_not_sort_to_aggregate(spark, capsys):
     assert "SortAggregate" not in plan(quality.current_flights(flights.valid(spark, SMALL)), capsys)
+
+
+def test_validation_is_small_enough_to_be_compiled(spark, capsys):
+    # The JVM only interprets methods of more than 8000 bytes.
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(flights.valid(spark, SMALL), capsys, "codegen"))
+    assert sizes and max(map(int, sizes)) < 8000
