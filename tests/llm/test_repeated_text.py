@@ -54,6 +54,28 @@ def test_removal_equals_trying_every_window(make_docs, monkeypatch):
     check(make_docs(texts))
 
 
+def test_only_segments_that_may_match_are_sorted(monkeypatch):
+    """Texts that share a phrase, but no passage, never reach the suffix sort."""
+    rng = np.random.default_rng(3)
+    phrase, passage = rng.integers(97, 123, 30, np.uint8), rng.integers(97, 123, 100, np.uint8)
+
+    def symbols_sorted(shared):
+        sizes, sort = [], repeated_text.suffix_array
+        monkeypatch.setattr(repeated_text, "suffix_array", lambda text: sizes.append(len(text)) or sort(text))
+        texts = [np.concatenate([rng.integers(97, 123, 150, np.uint8), shared, rng.integers(97, 123, 150, np.uint8)]) for _ in range(40)]
+        offsets = np.cumsum([0, *map(len, texts)])
+        raw = np.concatenate(texts)
+        keys, starts, ends, periodic = repeated_text.cut_segments(raw, offsets)
+        doc = np.searchsorted(offsets, starts, side="right") - 1
+        columns = {"key": (keys >> np.uint64(32)).astype(np.uint32), "start": starts - offsets[doc], "size": ends - starts, "periodic": periodic, "doc_id": doc, "hash": doc}
+        found = list(repeated_text.repeated_in_block(columns, repeated_text.take_ranges(raw, starts, ends - starts)))
+        monkeypatch.undo()
+        return sum(sizes), len({d for who, _, _ in found for d in doc[who].tolist()})
+
+    assert symbols_sorted(phrase) == (0, 0)
+    assert symbols_sorted(passage)[1] == 39
+
+
 def test_short_periodic_texts_lose_their_own_repeats(make_docs):
     rng = random.Random(4)
     units = [chr(0x21 + k) for k in range(60)] + ["".join(rng.choices("abcdefgh", k=k)) for k in range(2, 62)]
