@@ -7,8 +7,8 @@
   carrier that becomes active through a late record is picked up because the
   active flag is aggregated, not decided per batch.
 * :func:`missed_connections_stream` counts connections as flights arrive,
-  including records that arrive after later flights: each pair is counted in
-  the batch of its later-arriving leg, against the movements already stored.
+  including records that arrive after later flights: pairs within a batch at
+  once, pairs between batches when a block of batches is whole.
 * :func:`load_files` loads whole on-time files into the valid-flights table,
   each file exactly once however often it is offered.
 """
@@ -16,7 +16,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import connections as conn
@@ -24,6 +24,9 @@ from tarmac.operators import fares, quality
 from tarmac.sources import flights as src
 from tarmac.streaming.common import read_batches, run_to_end, write_batch
 
+# Batches, and then blocks of batches, that are searched together for connections.
+BLOCK = 8
+
 VALID_SCHEMA = (
     "file string, line_no bigint, year int, month int, day_of_month int, day_of_week int, "
     "fl_date date, carrier string, fl_num string, origin_airport_id int, origin string, "
@@ -99,10 +102,34 @@ def monthly_fares_result(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def _block(done: int) -> Column:
+    """The first batch of the block that a stored movement's batch is part of
+    after ``done`` batches: ``BLOCK`` whole blocks of a size form a larger one."""
+    sizes = [1]
+    while sizes[-1] * BLOCK <= done:
+        sizes.append(sizes[-1] * BLOCK)
+    first = {size: F.col("batch_id") - F.pmod("batch_id", F.lit(size)) for size in reversed(sizes)}
+    return F.coalesce(*(F.when(start + size <= done, start) for size, start in first.items()), "batch_id")
+
+
+def _between_blocks(movements: DataFrame, done: int, new: int | None = None) -> DataFrame:
+    """Connections per carrier and year whose legs are in different blocks
+    after ``done`` batches, or both in the batch ``new``."""
+    pairs, _ = conn.connection_counts(movements.withColumn("block", _block(done)), by=("block",))
+    first, second = F.col("first_block"), F.col("second_block")
+    missed = F.when(F.col("missed"), F.col("connections")).otherwise(0)
+    return pairs.filter((first != second) | (first == F.lit(new)) if new is not None else first != second).groupBy("carrier", "year").agg(
+        F.sum(missed).alias("missed"), F.sum("connections").alias("connections")
+    )
+
+
 def missed_connections_stream(stream: DataFrame, out_dir: str, checkpoint: str, every: str | None = None):
-    """Per batch: store the batch's movements, then count the connections
-    whose later leg (by batch) is in this batch, against stored movements
-    within reach in time.  Also records the batch's carrier-years."""
+    """Per batch: store the batch's movements and count the connections within
+    the batch.  Also records the batch's carrier-years.
+
+    Connections between batches are counted when a block of batches is whole,
+    and those between blocks by :func:`missed_connections_result`.  So a stored
+    movement is read again once per block size, not with every later batch."""
     moves_root, counts_root = f"{out_dir}/movements", f"{out_dir}/counts"
     spark = stream.sparkSession
 
@@ -110,31 +137,30 @@ def missed_connections_stream(stream: DataFrame, out_dir: str, checkpoint: str,
         valid = quality.validate_flights(src.ingest_flight_records(batch))
         moves = conn.flight_movements(conn.flight_timeline(quality.connectable_flights(valid)))
         write_batch(moves, moves_root, batch_id)
-        new = spark.read.parquet(f"{moves_root}/batch_id={batch_id}").withColumn("batch_id", F.lit(batch_id))
-        span = new.agg(F.min("scheduled"), F.max("scheduled")).first()
-        years = new.filter(F.col("kind") == "dep").select("carrier", "year").distinct()
-        zero = years.select("carrier", "year", F.lit(0).cast("bigint").alias("missed"),
-                            F.lit(0).cast("bigint").alias("connections"))
-        if span[0] is None:
-            write_batch(zero, counts_root, batch_id)
-            return
-        lo, hi = span[0] - conn.MAX_GAP, span[1] + conn.MAX_GAP
-        earlier = (
-            spark.read.parquet(moves_root)
-            .filter((F.col("batch_id") < batch_id) & F.col("scheduled").between(lo, hi))
-        )
-        pool = earlier.unionByName(new)
-        pairs, _ = conn.connection_counts(pool, by=("batch_id",))
-        counted = pairs.filter(F.greatest("first_batch_id", "second_batch_id") == batch_id)
-        missed = F.when(F.col("missed"), F.col("connections")).otherwise(0)
-        counts = counted.groupBy("carrier", "year").agg(F.sum(missed).alias("missed"), F.sum("connections").alias("connections"))
-        write_batch(counts.unionByName(zero), counts_root, batch_id)
+        size = 1
+        while (batch_id + 1) % (size * BLOCK) == 0:
+            size *= BLOCK
+        stored = spark.read.parquet(moves_root)
+        zero = F.lit(0).cast("bigint")
+        years = stored.filter((F.col("batch_id") == batch_id) & (F.col("kind") == "dep")).select("carrier", "year").distinct()
+        counts = _between_blocks(stored.filter(F.col("batch_id").between(batch_id + 1 - size, batch_id)), batch_id, batch_id)
+        write_batch(counts.unionByName(years.select("*", zero.alias("missed"), zero.alias("connections"))), counts_root, batch_id)
 
     return run_to_end(stream, handle, checkpoint, every)
 
 
 def missed_connections_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Connections and missed connections per carrier and year of all batches
+    so far."""
     counts = read_batches(spark, f"{out_dir}/counts")
+    done = (counts.agg(F.max("batch_id")).first()[0] or 0) + 1
+    counts = counts.select("carrier", "year", "missed", "connections")
+    size = 1
+    while size < done:
+        size *= BLOCK
+    if size > done:  # else all batches are one block
+        stored = spark.read.parquet(f"{out_dir}/movements").filter(F.col("batch_id") < done)
+        counts = counts.unionByName(_between_blocks(stored, done))
     return counts.groupBy("carrier", "year").agg(
         F.sum("missed").cast("bigint").alias("missed"), F.sum("connections").cast("bigint").alias("connections")
     )

@@ -3,6 +3,7 @@ exactly-once file load."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -159,6 +160,36 @@ def test_connection_and_fare_streams_equal_batch(spark, tmp_path):
     assert_same_rows(sf.monthly_fares_result(spark, out), fplans.monthly_mean_fares(spark, data_dir).collect())
 
 
+def _made_up_line(number, origin, dest, leaves, lands):
+    """An on-time record of a flight made up for this test."""
+    fields = [""] * 110
+    named = {"year": 2014, "month": 5, "day_of_month": 6, "day_of_week": 2, "fl_date": "2014-05-06", "carrier": "AA", "fl_num": number,
+             "crs_dep_time": f"{leaves:04}", "dep_time": f"{leaves:04}", "crs_arr_time": f"{lands:04}", "arr_time": f"{lands:04}", "dep_delay": 0, "arr_delay": 0,
+             "arr_delay_minutes": 0, "arr_del15": 0, "cancelled": 0, "crs_elapsed_time": 60, "actual_elapsed_time": 60, "distance": 300, "distance_group": 2, "avg_ticket_price": 90}
+    for end, airport in (("origin", origin), ("dest", dest)):
+        named |= {f"{end}_{c}": airport for c in ("airport_id", "airport_seq_id", "city_market_id", "state_fips", "wac")}
+        named |= {end: "XYZ", f"{end}_city_name": "Town", f"{end}_state_abr": "ST", f"{end}_state_name": "State"}
+    for name, value in named.items():
+        fields[src.ON_TIME_POSITIONS[name]] = str(value)
+    return ",".join(fields)
+
+
+def test_connection_stream_reads_stored_movements_by_block(spark, tmp_path, monkeypatch):
+    searched, count = [], sf.conn.connection_counts
+    monkeypatch.setattr(sf, "BLOCK", 2, raising=False)
+    monkeypatch.setattr(sf.conn, "connection_counts", lambda moves, *a, **k: searched.append(moves.count()) or count(moves, *a, **k))
+    landing, out, ckpt = tmp_path / "lines", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    landing.mkdir()
+    for done, parts in ((3, range(3)), (4, range(3, 4))):  # the second run resumes the first
+        for k in parts:
+            lines = [_made_up_line(k, 1, 2, 800, 900), _made_up_line(k, 2, 3, 1000, 1100)]
+            pq.write_table(pa.table({"file": ["f"] * 2, "line_no": [2 * k, 2 * k + 1], "line": lines}), landing / f"part-{k}.parquet")
+        sf.missed_connections_stream(file_stream(spark, str(landing)), out, ckpt)
+        assert [tuple(r) for r in sf.missed_connections_result(spark, out).collect()] == [("AA", 2014, 0, done * done)]
+    # Four movements a batch; the fourth search is that of the first result.
+    assert [n // 4 for n in searched] == [1, 2, 1, 3, 4]
+
+
 def test_word_count_stream_keeps_running(spark, tmp_path):
     landing = tmp_path / "landing"
     _split_table(f"{SMALL}/documents.parquet", landing, 2, which=[0])
