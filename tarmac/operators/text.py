@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tarmac.functions.text import initial, initial_class, split_lines, tokens
 from tarmac.session import stored
 
+# A word is common if more than one of so many documents has it.
+RARE = 1000
+
 
 def document_lines(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per line: ``doc_id``, 1-based ``line_no``, ``line`` and any
@@ -160,14 +163,21 @@ def document_keywords(documents: DataFrame, top: int = 5) -> DataFrame:
     ``ln(documents / documents with the word)``, ties by word.
 
     Words that every document has weigh nothing and are left out; documents
-    without words give no rows.  The occurrences and the words' document
-    counts are written as tables first: joining plain files lets adaptive
-    execution split the rows of a frequent word over many tasks."""
-    words = documents.select("doc_id", F.explode(tokens("text", "words")).alias("word"))
+    without words give no rows.
+
+    Texts are brought together by document before they are split, as they are
+    smaller than their counted words.  Words in more than one of ``RARE``
+    documents are most of all occurrences, but there can't be many of them:
+    their counts go to every task, and only rare words are shuffled to be joined."""
+    by_document = documents.select("doc_id", "text").repartition("doc_id")
+    words = by_document.select("doc_id", F.explode(tokens("text", "words")).alias("word"))
     pairs = stored(words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n")), "document-words")
     spread = stored(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("documents")), "word-documents")
     total = documents.filter(F.size(tokens("text", "words")) > 0).count()
     weight = F.round(F.col("n") * F.log(F.lit(float(total)) / F.col("documents")), 6)
+    is_common = F.col("documents") * RARE > total
+    common = F.broadcast(spread.filter(is_common))
+    weighed = pairs.join(common, "word").unionByName(pairs.join(common, "word", "left_anti").join(spread.filter(~is_common), "word"))
+    weighed = weighed.select("doc_id", "word", "n", weight.alias("weight")).filter("weight > 0")
     best = Window.partitionBy("doc_id").orderBy(F.desc("weight"), "word")
-    weighed = pairs.join(spread, "word").withColumn("weight", weight).filter("weight > 0")
     return weighed.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top).select("doc_id", "rank", "word", "n", "weight")

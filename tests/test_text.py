@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 
@@ -91,3 +92,25 @@ def test_word_postings_sum_to_word_counts(spark):
     totals = postings.groupBy("word").agg({"n": "sum", "total": "max"}).collect()
     counts = {r["word"]: r["n"] for r in plans.shell_word_count(spark, ODD).collect()}
     assert {r[0]: (r[1], r[2]) for r in totals} == {w: (n, n) for w, n in counts.items()}
+
+
+def test_keywords_of_common_and_rare_words(spark, monkeypatch):
+    """Common words reach the documents' words by broadcast; only the rare
+    ones are shuffled.  The results are those of counting by hand."""
+    monkeypatch.setattr(tx, "RARE", 4, raising=False)
+    texts = {k: " ".join(["all"] + ["half"] * (k % 2) + ["third"] * (2 * (k % 3 == 0)) + [f"own{k}"]) for k in range(12)} | {20: None, 21: " "}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    words = {k: Counter((t or "").split()) for k, t in texts.items()}
+    having = Counter(w for found in words.values() for w in found)
+    expected = []
+    for k, found in words.items():
+        weights = sorted((-round(n * math.log(12 / having[w]), 6), w, n) for w, n in found.items() if having[w] < 12)
+        expected += [(k, rank, w, n, -weight) for rank, (weight, w, n) in enumerate(weights[:2], 1)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = tx.document_keywords(docs, top=2)
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
