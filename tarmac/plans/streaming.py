@@ -18,8 +18,10 @@ from tarmac.streaming import labels as sl
 from tarmac.streaming import text as st
 from tarmac.streaming.common import file_stream
 
-# Number of on-time files loaded per job by the incremental load.
-FILES_PER_LOAD = 64
+# On-time files that an incremental job takes into one load, and the number of
+# loads from which on they take more files instead: every load is a pass over the
+# table for its files, so passes must not grow with the table.
+FILES_PER_LOAD, MOST_LOADS = 64, 8
 # Part files that a stream over a folder takes into one micro-batch.
 FILES_PER_BATCH = 16
 # Batches in which the labels of a table are merged.
@@ -62,27 +64,31 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.word_count_result(spark, out)
 
 
+def _loads(lines: DataFrame) -> list[list[str]]:
+    """The on-time files of the table, newest first, in the loads that offer them."""
+    files = [r[0] for r in lines.select("file").distinct().orderBy(F.desc("file")).collect()]
+    size = max(FILES_PER_LOAD, -(-len(files) // MOST_LOADS))
+    return [files[i : i + size] for i in range(0, len(files), size)]
+
+
 def incremental_flight_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load every on-time file of the table into the valid-flights table,
-    ``FILES_PER_LOAD`` files per job, each exactly once; a rerun (here: a
-    second pass over all files) loads nothing again."""
+    load by load, each exactly once; a rerun (here: a second pass over all
+    files) loads nothing again."""
     target = target or run_dir(spark, "incremental_flight_load")
     lines = read_table(spark, data_dir, "flight_lines")
-    files = [r[0] for r in lines.select("file").distinct().orderBy(F.desc("file")).collect()]
-    for _ in range(2):
-        for i in range(0, len(files), FILES_PER_LOAD):
-            sf.load_files(lines, files[i : i + FILES_PER_LOAD], target)
+    for load in _loads(lines) * 2:
+        sf.load_files(lines, load, target)
     return sf.loaded_valid(spark, target)
 
 
 def incremental_fare_fits(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The carriers' fare models, kept current from stored statistics while
-    on-time files are offered, ``FILES_PER_LOAD`` per job."""
+    on-time files are offered load by load."""
     target = target or run_dir(spark, "incremental_fare_fits")
     lines = read_table(spark, data_dir, "flight_lines")
-    files = [r[0] for r in lines.select("file").distinct().orderBy(F.desc("file")).collect()]
-    for i in range(0, len(files), FILES_PER_LOAD):
-        sf.count_fares(lines, files[i : i + FILES_PER_LOAD], target)
+    for load in _loads(lines):
+        sf.count_fares(lines, load, target)
     return fares.model_fits(fares.active_statistics(sf.fare_moments(spark, target)))
 
 

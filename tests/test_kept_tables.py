@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tarmac.operators import baseball as bb
@@ -67,6 +68,19 @@ def test_fits_from_stored_statistics_equal_a_full_fit(spark, data_dir, tmp_path)
     assert_same_rows(fits, [tuple(r) for r in flights.fare_model_fits(spark, data_dir).collect()])
 
 
+def test_many_files_are_offered_in_few_loads(spark, tmp_path, monkeypatch):
+    # Made-up lines: each file holds one that is too short to be a record.
+    lines = spark.range(1500).selectExpr("concat('f', id) AS file", "1L AS line_no", "'short' AS line")
+    lines.write.parquet(f"{tmp_path}/flight_lines.parquet")
+    for name, job in ("count_fares", streaming.incremental_fare_fits), ("load_files", streaming.incremental_flight_load):
+        offered = []
+        monkeypatch.setattr(sf, name, lambda lines, files, target: offered.append(files))
+        with pytest.raises(AnalysisException):  # nothing was stored
+            job(spark, str(tmp_path)).collect()
+        assert len({tuple(files) for files in offered}) <= 8
+        assert {f for files in offered for f in files} == {f"f{k}" for k in range(1500)}
+
+
 def test_merged_moments_keep_constant_prices_constant(spark):
     rows = [("f%d" % (k % 7), "AA", 2014, 99.99, 10 + k, 0.1) for k in range(40)] + [("f0", "AA", 2015, 1.0, 1, 1.0)]
     valid = spark.createDataFrame(rows, f"file string, {FLIGHTS}")
