@@ -19,6 +19,7 @@ large, cost one path.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -40,12 +41,13 @@ ALIKE_PERCENT = 75
 # 0.48 after 5 and 0.37 after 8: at most 1 in 20,000 is missed.
 TREES, REPEATS, DEPTH = 10, 4, 8
 SKETCH = 128
-# Similarity by sketch at which a pair is worth a closer look: 4 standard errors
-# of a sketch below the threshold.
-WORTH = ALIKE_PERCENT / 100 - 4 * (0.75 * 0.25 / SKETCH) ** 0.5
-CLEAR = (1 + ALIKE_PERCENT / 100) / 2
-NODE_SIZE = 128
-HALF = NODE_SIZE // 2
+# Equal values of two sketches at which a pair is worth a closer look: 4 standard
+# errors of a sketch below the threshold.
+WORTH = math.ceil(SKETCH * (ALIKE_PERCENT / 100 - 4 * (0.75 * 0.25 / SKETCH) ** 0.5))
+CLEAR = math.ceil(SKETCH * (1 + ALIKE_PERCENT / 100) / 2)
+# Up to this size, comparing all sketches of a node costs less than branching on,
+# which gives each of its texts a place in dozens of further nodes.
+NODE_SIZE = 4096
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = re.compile("[A-Z]+")
@@ -139,7 +141,7 @@ def _place(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _parts(size: str) -> F.Column:
-    return F.ceil(F.col(size) / HALF)
+    return F.ceil(F.col(size) / (NODE_SIZE // 2))
 
 
 def _in_parts(large: DataFrame) -> DataFrame:
@@ -175,7 +177,7 @@ def grow_on(large: DataFrame, texts: DataFrame, roots: DataFrame) -> tuple[DataF
     Returns the nodes (``node``, ``id``) in which texts meet, and the rows of
     nodes that are still too large after ``DEPTH`` levels."""
     rows = _measured(with_roots(large, roots))
-    leaves, rows = [_loose_with_all(rows.where(F.col("loose") <= HALF))], rows.where(F.col("loose") > HALF)
+    leaves, rows = [_loose_with_all(rows.where(F.col("loose") <= NODE_SIZE // 2))], rows.where(F.col("loose") > NODE_SIZE // 2)
     # In one tree, every repeat and level picks hashes of its own: the step from one
     # to the next is odd.  It differs by tree, so that trees pick different ones.
     step, first = 2 * F.col("tree") + 1, F.col("repeat") + 1
@@ -189,8 +191,8 @@ def grow_on(large: DataFrame, texts: DataFrame, roots: DataFrame) -> tuple[DataF
         rows = _measured(rows.select("id", "root", "tokens", F.explode(children).alias("node")))
         leaves.append(rows.where(F.col("size") <= NODE_SIZE).select("node", "id"))
         rows = rows.where(F.col("size") > NODE_SIZE)
-        leaves.append(_loose_with_all(rows.where(F.col("loose") <= HALF)))
-        rows = rows.where(F.col("loose") > HALF)
+        leaves.append(_loose_with_all(rows.where(F.col("loose") <= NODE_SIZE // 2)))
+        rows = rows.where(F.col("loose") > NODE_SIZE // 2)
         if rows.isEmpty():
             break
         rows = rows if level == DEPTH - 1 else rows.select("id", "root", "tokens", "node")
@@ -200,7 +202,7 @@ def grow_on(large: DataFrame, texts: DataFrame, roots: DataFrame) -> tuple[DataF
 def _loose_with_all(rows: DataFrame) -> DataFrame:
     """Nodes (``node``, ``id``) in which each text outside of the main group
     of a large node meets all others of that node, part by part.  With up to
-    ``HALF`` such texts, a node makes at most twice its rows."""
+    half of ``NODE_SIZE`` such texts, a node makes at most twice its rows."""
     turns, parts = _parts("loose"), _parts("size")
     turn, part = F.pmod(F.xxhash64("id"), turns), F.pmod(F.xxhash64("id", "node"), parts)
     all_of = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
@@ -231,9 +233,10 @@ def whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _resemblance(node: pa.Table) -> np.ndarray:
-    """How alike the texts of a node are by sketch."""
+    """The number of equal values in the sketches of each two texts of a node."""
     sketches = np.frombuffer(b"".join(node.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
-    return np.stack([(sketches == one).mean(1, dtype=np.float32) for one in sketches])
+    values = np.ascontiguousarray(sketches.T)
+    return np.stack([(values == one[:, None]).view(np.uint8).sum(0, dtype=np.uint8) for one in sketches])
 
 
 def clear_links(nodes: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
@@ -288,13 +291,27 @@ def settle(unclear: DataFrame, texts: DataFrame, whole: DataFrame, roots: DataFr
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in range(4)), pa.array(sets, pa.binary())], names=["node", "id", "root", "sketch", "set"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.zeros(1 << 20, np.uint8)
         for node in whole_nodes(measure(batches)):
             ids, group, found = node.column("id").to_numpy(), node.column("root").to_numpy().copy(), []
             sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in node.column("set")]
+            low = [(x & np.uint64(len(marks) - 1)).astype(np.int32) for x in sets]
+            sizes = np.array([len(x) for x in sets])
             worth = _resemblance(node) >= WORTH
-            for k in range(1, len(ids)):
-                for m in np.flatnonzero(worth[k, :k] & (group[:k] != group[k])).tolist():
-                    if group[m] != group[k] and enough(len(np.intersect1d(sets[m], sets[k], assume_unique=True)), len(sets[m]), len(sets[k])):
+            _, of, members = np.unique(group, return_inverse=True, return_counts=True)
+            # A few texts outside of a large group are compared with it, not it with them.
+            for k in np.argsort(members[of], kind="stable").tolist():
+                others = np.flatnonzero(worth[k] & (group != group[k]))
+                worth[:, k] = False
+                if not len(others):
+                    continue
+                # The low bits of shingles count too much at most, never too little.
+                marks[low[k]] = 1
+                starts = np.cumsum(sizes[others]) - sizes[others]
+                common = np.add.reduceat(marks[np.concatenate([low[m] for m in others])], starts, dtype=np.int64)
+                marks[low[k]] = 0
+                for m in others[enough(common, sizes[others], sizes[k])].tolist():
+                    if group[m] != group[k] and enough(len(np.intersect1d(sets[m], sets[k], assume_unique=True)), sizes[m], sizes[k]):
                         found.append((ids[m], ids[k]))
                         group[group == group[k]] = group[m]
             if found:
@@ -305,7 +322,7 @@ def settle(unclear: DataFrame, texts: DataFrame, whole: DataFrame, roots: DataFr
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
-def enough(common: int, left: int, right: int) -> bool:
+def enough(common: int | np.ndarray, left: int | np.ndarray, right: int) -> bool | np.ndarray:
     """Whether two sets of these sizes with so much in common are linked."""
     return 100 * common >= ALIKE_PERCENT * (left + right - common)
 

@@ -98,3 +98,20 @@ def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(200) if k != 100], "a long, b long")
     roots = {r.id: r.root for r in near_dedup.components(links).collect()}
     assert roots == {k: 0 if k <= 100 else 101 for k in range(1, 201) if k != 101}
+
+
+def test_versions_just_below_the_threshold_are_looked_at_once_a_tree(make_docs, monkeypatch):
+    rng = random.Random(3)
+    words = [f"w{k}" for k in range(150)]
+    texts = [" ".join(edited(rng, words, 1)) for _ in range(200)] + [" ".join(edited(rng, words, 7)) for _ in range(200)]
+    looked = []
+    unclear_texts = near_dedup.unclear_texts
+
+    def counted(*args):
+        found = unclear_texts(*args)
+        looked.append(found.count())
+        return found
+
+    monkeypatch.setattr(near_dedup, "unclear_texts", counted)
+    check(make_docs(texts))
+    assert 0 < sum(looked) <= near_dedup.TREES * len(texts)
